@@ -91,3 +91,30 @@ FROM dependency_manifest
 ALL_UPSTREAMS_SQL = """
 SELECT DISTINCT unnest(requires) AS job_name FROM dependency_manifest ORDER BY job_name
 """
+
+SLA_BREACH_REPORT_SQL = GATE_CTES + """
+SELECT CAST(count(*) AS INTEGER) AS n_breaches,
+       coalesce(string_agg(silver_job || ' batch=' || CAST(batch_date AS VARCHAR) || ' missing=['
+                || array_to_string(list_transform(missing, lambda x: CASE WHEN contains(x, '''')
+                     THEN '"' || x || '"' ELSE '''' || x || '''' END), ', ') || ']',
+                '; ' ORDER BY silver_job, batch_date), '') AS message
+FROM decisions WHERE decision = 'breached'
+"""
+
+SLA_ALERT_REPORT_SQL = GATE_CTES + """
+SELECT silver_job, CAST(count(*) AS INTEGER) AS n_dates, min(batch_date) AS first_date,
+       max(batch_date) AS last_date, list_sort(list_distinct(flatten(list(missing)))) AS missing_jobs,
+       min(deadline) AS earliest_deadline
+FROM decisions WHERE decision = 'breached' GROUP BY silver_job
+"""
+
+BLOCKING_UPSTREAMS_SQL = GATE_CTES + """,
+blocked AS (
+  SELECT unnest(missing) AS job_name, decision, deadline FROM decisions
+  WHERE decision IN ('breached', 'waiting')
+)
+SELECT job_name, CAST(count(*) AS INTEGER) AS n_pairs,
+       CAST(sum(CASE WHEN decision = 'breached' THEN 1 ELSE 0 END) AS INTEGER) AS n_breached,
+       min(deadline) AS earliest_deadline
+FROM blocked GROUP BY job_name
+"""

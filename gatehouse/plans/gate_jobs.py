@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.operators import gate
+from gatehouse.operators import gate, sla
 from gatehouse.plans.inputs import LoadAuditInputs
 
 
@@ -98,3 +98,25 @@ def dependency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_upstreams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every required bronze job name, ascending."""
     return gate.all_upstreams(LoadAuditInputs(spark, data_dir).manifest)
+
+
+def sla_breach_report(spark: SparkSession, data_dir: str, as_of=None,
+                      lookback_days: int = gate.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """The gate's alert message over all breached pairs."""
+    return sla.sla_breach_report(
+        gate.sla_breaches(_decisions(LoadAuditInputs(spark, data_dir), as_of, lookback_days))
+    )
+
+
+def sla_alert_report(spark: SparkSession, data_dir: str, as_of=None,
+                     lookback_days: int = gate.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Per silver job, a summary of its current breaches for the on-call notice."""
+    return sla.sla_alert_report(
+        gate.sla_breaches(_decisions(LoadAuditInputs(spark, data_dir), as_of, lookback_days))
+    )
+
+
+def blocking_upstreams(spark: SparkSession, data_dir: str, as_of=None,
+                       lookback_days: int = gate.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Bronze jobs ranked by the unreleased pairs they hold back."""
+    return sla.blocking_upstreams(_decisions(LoadAuditInputs(spark, data_dir), as_of, lookback_days))
