@@ -169,3 +169,27 @@ def test_refresh_reaches_derived_table(spark, scratch):
     assert spark.read.table("t_second").count() == 4
     again = refresh_jobs.materialize_chain(trips.where("pickup_zip = 10024"), "t_first", "t_zones", scratch)
     assert [tuple(r) for r in again.collect()] == [(10024, None)]
+
+
+def test_audited_ingest_records_each_date(spark, scratch):
+    from gatehouse.plans.load_jobs import LoadFailed, audited_ingest
+
+    header = "tpep_pickup_datetime,tpep_dropoff_datetime,trip_distance,fare_amount,pickup_zip,dropoff_zip,notes"
+    good = header + "\r\n2026-09-01 10:00:00,2026-09-01 10:10:00,1.5,7.25,10023,10001,\r\n"
+    bad_row = header + "\r\n2026-09-02 10:00:00,2026-09-02 10:10:00,abc,7.25,10023,10001,\r\n" + good.split("\r\n", 1)[1]
+    # Made-up uploads for the test: a good date, a date with one bad record, a date with an unsupported file.
+    files = spark.createDataFrame([
+        (1, "landing/trips/2026-09-01/a.csv", ts("2026-09-02 00:00:00"), good),
+        (2, "landing/trips/2026-09-02/b.csv", ts("2026-09-03 00:00:00"), bad_row),
+        (3, "landing/trips/2026-09-03/c.xlsx", ts("2026-09-04 00:00:00"), good),
+        (4, "landing/trips/2026-09-03/d.csv", ts("2026-09-04 00:00:00"), good),
+    ], "file_id bigint, path string, arrived_at timestamp, body string")
+    store = ControlStore(spark, scratch + "/store")
+    store.init()
+    with pytest.raises(LoadFailed):
+        audited_ingest(store, files, scratch + "/bronze", "run-1", "2026-09-05 00:00:00")
+    calls = sorted((r.batch_date.isoformat(), r.status, r.row_count, r.run_id) for r in store.completion().collect())
+    assert calls == [("2026-09-01", "success", 1, "run-1"), ("2026-09-02", "success", 1, "run-1"),
+                     ("2026-09-03", "failed", None, "run-1")]
+    bronze = spark.read.parquet(scratch + "/bronze")
+    assert sorted(r.batch_date.isoformat() for r in bronze.select("batch_date").collect()) == ["2026-09-01", "2026-09-02"]
