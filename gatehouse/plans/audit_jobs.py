@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.operators import audits, completion
+from gatehouse.operators import audits, bursts, completion
 from gatehouse.plans.inputs import LoadAuditInputs
 
 
@@ -105,3 +105,8 @@ def control_state_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored completion rows that disagree with the log on shared dates."""
     i = LoadAuditInputs(spark, data_dir)
     return audits.control_state_drift(i.stored, i.log, completion.latest_completions(i.log))
+
+
+def update_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 120) -> DataFrame:
+    """Bursts of completion updates over the whole log."""
+    return bursts.update_bursts(LoadAuditInputs(spark, data_dir).log, gap_seconds)
