@@ -17,7 +17,7 @@ from gatehouse.plans.inputs import LoadAuditInputs
 def _decisions(inputs: LoadAuditInputs, as_of, lookback_days: int) -> DataFrame:
     now = inputs.clock(as_of)
     start = gate.lookback_start(now, lookback_days)
-    dates = gate.date_list(inputs.completion_dates(start))
+    dates = inputs.dates_since(start)
     return gate.gate_decisions(
         inputs.completion(start), inputs.ledger, inputs.manifest, now, lookback_days, dates
     )
@@ -47,7 +47,7 @@ def gate_candidates(
     """Every gated silver job paired with every candidate date."""
     inputs = LoadAuditInputs(spark, data_dir)
     start = gate.lookback_start(inputs.clock(as_of), lookback_days)
-    return gate.gate_candidates(inputs.manifest, gate.date_list(inputs.completion_dates(start)))
+    return gate.gate_candidates(inputs.manifest, inputs.dates_since(start))
 
 
 def untriggered_batches(
@@ -56,7 +56,7 @@ def untriggered_batches(
     """Candidate pairs the release ledger does not hold yet."""
     inputs = LoadAuditInputs(spark, data_dir)
     start = gate.lookback_start(inputs.clock(as_of), lookback_days)
-    dates = gate.date_list(inputs.completion_dates(start))
+    dates = inputs.dates_since(start)
     return gate.untriggered_batches(gate.gate_candidates(inputs.manifest, dates), inputs.ledger)
 
 
@@ -87,7 +87,7 @@ def successful_upstreams(spark: SparkSession, data_dir: str) -> DataFrame:
 def sla_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver job's deadline on every business date of the completion table."""
     inputs = LoadAuditInputs(spark, data_dir)
-    return gate.sla_deadlines(inputs.manifest, gate.date_list(inputs.completion_dates()))
+    return gate.sla_deadlines(inputs.manifest, inputs.business_dates())
 
 
 def dependency_edges(spark: SparkSession, data_dir: str) -> DataFrame:

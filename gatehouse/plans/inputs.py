@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from gatehouse.functions.dates import instant
 from gatehouse.operators.completion import apply_calls, completion_dates
+from gatehouse.operators.gate import date_list
 from gatehouse.sources.warehouse import read_table
 
 
@@ -17,6 +16,7 @@ from gatehouse.sources.warehouse import read_table
 class LoadAuditInputs:
     spark: SparkSession
     data_dir: str
+    _dates: list[dt.date] | None = field(default=None, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -57,14 +57,25 @@ class LoadAuditInputs:
     def completion_dates(self, since: dt.date | None = None) -> DataFrame:
         return completion_dates(self.stored, self.log, since.isoformat() if since else None)
 
+    def business_dates(self) -> list[dt.date]:
+        """Every business date of the completion table, gathered once per job.
+        The list is bounded by the calendar, not by the data volume."""
+        if self._dates is None:
+            self._dates = date_list(self.completion_dates())
+        return self._dates
+
+    def dates_since(self, start: dt.date) -> list[dt.date]:
+        return [d for d in self.business_dates() if d >= start]
+
     def snapshot_clock(self) -> dt.datetime:
         """The instant a snapshot of the tables is evaluated at when the caller
         gives none: 00:00 UTC after the newest business date of the completion
         table, the close of the latest business day. Re-running a job over the
         same tables then gives the same answer, which the wall clock would not."""
-        newest = self.completion_dates().agg(F.max("batch_date")).first()[0]
-        if newest is None:
+        dates = self.business_dates()
+        if not dates:
             return dt.datetime.now(dt.timezone.utc)
+        newest = dates[-1]
         close = newest + dt.timedelta(days=1)
         return dt.datetime(close.year, close.month, close.day, tzinfo=dt.timezone.utc)
 

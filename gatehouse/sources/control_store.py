@@ -160,13 +160,12 @@ class ControlStore:
     def quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
-    def quarantine(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+    def quarantine(self, name: str, rows: DataFrame, key: str) -> None:
         """Append rows to a quarantine table, skipping keys it already holds,
-        so a rerun adds nothing. Returns the rows appended."""
+        so a rerun adds nothing. The table's file list is fixed when the
+        append is planned, so the append never reads its own output."""
         path = self.quarantine_path(name)
         new = rows.dropDuplicates([key])
         if path_exists(self.spark, path):
             new = new.join(self.spark.read.parquet(path).select(key), key, "left_anti")
-        new = frozen(new)
         new.write.mode("append").parquet(path)
-        return new
