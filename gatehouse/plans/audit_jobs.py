@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.operators import audits, bursts, completion
+from gatehouse.operators import audits, bursts, completion, sketches
 from gatehouse.plans.inputs import LoadAuditInputs
 
 
@@ -110,3 +110,13 @@ def control_state_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 120) -> DataFrame:
     """Bursts of completion updates over the whole log."""
     return bursts.update_bursts(LoadAuditInputs(spark, data_dir).log, gap_seconds)
+
+
+def completion_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50 and p95 of how long after its business date began each job reports success."""
+    return sketches.completion_latency_quantiles(LoadAuditInputs(spark, data_dir).log)
+
+
+def approx_distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct run ids per bronze job."""
+    return sketches.approx_distinct_runs(LoadAuditInputs(spark, data_dir).log)

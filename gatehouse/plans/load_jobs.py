@@ -12,7 +12,7 @@ from gatehouse.functions.dates import instant, instant_column
 from gatehouse.operators.gate import date_list
 from gatehouse.plans.inputs import LoadAuditInputs
 from gatehouse.sources import landing
-from gatehouse.sources.control_store import ControlStore
+from gatehouse.sources.control_store import ControlStore, by_date
 from gatehouse.sources.warehouse import frozen, scratch_path
 
 DEFAULT_JOB = "bronze_taxi_trips"
@@ -31,7 +31,7 @@ def write_bronze(loaded: DataFrame, bronze_path: str) -> int:
     """Write loaded records partitioned by business date, replacing only the
     dates present; returns the rows written, counted during the write."""
     seen = Observation("bronze_rows")
-    observed = loaded.observe(seen, F.count(F.lit(1)).alias("n"))
+    observed = by_date(loaded).observe(seen, F.count(F.lit(1)).alias("n"))
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators import trips
+from gatehouse.operators import sketches, trips
 from gatehouse.operators.gate import date_list
 from gatehouse.plans.inputs import LoadAuditInputs
 from gatehouse.sources.warehouse import LOAD_AUDIT_TABLES
@@ -63,3 +63,8 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def approx_zip_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile fare per pickup ZIP."""
+    return sketches.approx_zip_fare_quantiles(LoadAuditInputs(spark, data_dir).trips)

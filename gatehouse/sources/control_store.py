@@ -44,6 +44,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def by_date(df: DataFrame) -> DataFrame:
+    """Cluster rows by business date before a partitioned write, so each date
+    is written as few files; adaptive execution still splits a hot date."""
+    return df.hint("rebalance", "batch_date")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return fs.exists(p)
@@ -79,10 +85,10 @@ class ControlStore:
 
     def seed(self, completion_rows: DataFrame, ledger_rows: DataFrame) -> None:
         """Fill new, empty tables from existing rows (a migration or a copy)."""
-        completion_rows.select(*COMPLETION_COLUMNS).write.mode("errorifexists").partitionBy("batch_date").parquet(
+        by_date(completion_rows.select(*COMPLETION_COLUMNS)).write.mode("errorifexists").partitionBy("batch_date").parquet(
             self.completion_path
         )
-        ledger_rows.select(*LEDGER_COLUMNS).write.mode("errorifexists").partitionBy("batch_date").parquet(
+        by_date(ledger_rows.select(*LEDGER_COLUMNS)).write.mode("errorifexists").partitionBy("batch_date").parquet(
             self.ledger_path
         )
 
@@ -113,7 +119,7 @@ class ControlStore:
 
     def _overwrite_dates(self, rows: DataFrame, path: str) -> None:
         (
-            rows.write.mode("overwrite")
+            by_date(rows).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_date")
             .parquet(path)
@@ -134,7 +140,7 @@ class ControlStore:
     def rebuild(self, log: DataFrame) -> DataFrame:
         """Replace the whole completion table with the one the log alone gives."""
         rebuilt = frozen(rebuild_completions(log).select(*COMPLETION_COLUMNS))
-        rebuilt.write.mode("overwrite").partitionBy("batch_date").parquet(self.completion_path)
+        by_date(rebuilt).write.mode("overwrite").partitionBy("batch_date").parquet(self.completion_path)
         return rebuilt
 
     def append_releases(
@@ -154,7 +160,7 @@ class ControlStore:
                 F.lit(run_id).cast("string").alias("trigger_run_id"),
             )
         )
-        rows.write.mode("append").partitionBy("batch_date").parquet(self.ledger_path)
+        by_date(rows).write.mode("append").partitionBy("batch_date").parquet(self.ledger_path)
         return rows
 
     def quarantine_path(self, name: str) -> str:
