@@ -234,3 +234,11 @@ def sla_deadlines(manifest: DataFrame, dates: list[dt.date]) -> DataFrame:
         "silver_job", "batch_date", deadline_at("batch_date", "sla_hour_jst", "sla_minute_jst").alias("deadline")
     )
 
+
+
+def decision_summary(decisions: DataFrame) -> DataFrame:
+    """Per candidate date: how many gated silver jobs are in each decision."""
+    return decisions.groupBy("batch_date").agg(
+        *[F.sum((F.col("decision") == F.lit(d)).cast("int")).cast("int").alias(f"n_{d}") for d in DECISIONS],
+        F.sum("n_missing").cast("long").alias("n_missing_inputs"),
+    )

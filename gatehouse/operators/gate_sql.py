@@ -118,3 +118,13 @@ SELECT job_name, CAST(count(*) AS INTEGER) AS n_pairs,
        min(deadline) AS earliest_deadline
 FROM blocked GROUP BY job_name
 """
+
+GATE_DECISION_SUMMARY_SQL = GATE_CTES + """
+SELECT batch_date,
+       CAST(count(*) FILTER (WHERE decision = 'already_triggered') AS INTEGER) AS n_already_triggered,
+       CAST(count(*) FILTER (WHERE decision = 'ready') AS INTEGER) AS n_ready,
+       CAST(count(*) FILTER (WHERE decision = 'breached') AS INTEGER) AS n_breached,
+       CAST(count(*) FILTER (WHERE decision = 'waiting') AS INTEGER) AS n_waiting,
+       CAST(sum(n_missing) AS BIGINT) AS n_missing_inputs
+FROM decisions GROUP BY batch_date
+"""

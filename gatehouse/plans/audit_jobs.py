@@ -120,3 +120,8 @@ def completion_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct run ids per bronze job."""
     return sketches.approx_distinct_runs(LoadAuditInputs(spark, data_dir).log)
+
+
+def update_bursts_by_job(spark: SparkSession, data_dir: str, gap_seconds: int = 120) -> DataFrame:
+    """Bursts of completion calls per bronze job, in batch."""
+    return bursts.update_bursts_by_job(LoadAuditInputs(spark, data_dir).log, gap_seconds)

@@ -120,3 +120,9 @@ def blocking_upstreams(spark: SparkSession, data_dir: str, as_of=None,
                        lookback_days: int = gate.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Bronze jobs ranked by the unreleased pairs they hold back."""
     return sla.blocking_upstreams(_decisions(LoadAuditInputs(spark, data_dir), as_of, lookback_days))
+
+
+def gate_decision_summary(spark: SparkSession, data_dir: str, as_of=None,
+                          lookback_days: int = gate.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Per candidate date, the count of silver jobs per decision."""
+    return gate.decision_summary(_decisions(LoadAuditInputs(spark, data_dir), as_of, lookback_days))

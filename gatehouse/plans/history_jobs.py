@@ -15,6 +15,10 @@ from gatehouse.plans.inputs import LoadAuditInputs
 
 HOUR = dt.timedelta(hours=1)
 
+# The replay window of the shipped history; pass None to replay the log's span.
+REPLAY_FIRST_CUT = "2026-08-03 00:00:00+00:00"
+REPLAY_LAST_CUT = "2026-11-02 00:00:00+00:00"
+
 
 def sla_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each batch first became ready while calls arrived, and whether in time."""
@@ -28,11 +32,12 @@ def _hour_floor(t: dt.datetime) -> dt.datetime:
 
 
 def gate_history_replay(
-    spark: SparkSession, data_dir: str, first_cut=None, last_cut=None, lookback_days: int = 3
+    spark: SparkSession, data_dir: str, first_cut=REPLAY_FIRST_CUT, last_cut=REPLAY_LAST_CUT,
+    lookback_days: int = 3,
 ) -> DataFrame:
-    """Hourly replay of the gate from an empty ledger. Without explicit cuts
-    the replay covers the log's span: from the hour of its first valid call
-    to the first whole hour at or after its last one."""
+    """Hourly replay of the gate from an empty ledger. A cut given as None is
+    taken from the log's span: the hour of its first valid call, or the first
+    whole hour at or after its last one."""
     i = LoadAuditInputs(spark, data_dir)
     if first_cut is None or last_cut is None:
         lo, hi = valid_calls(i.log).agg(F.min(F.unix_micros("completed_at")), F.max(F.unix_micros("completed_at"))).first()

@@ -14,6 +14,12 @@ def test_update_bursts_match_reference_sql(spark, folder):
     assert_same(audit_jobs.update_bursts(spark, data), duck(data), bursts_sql.UPDATE_BURSTS_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_bursts_by_job_match_reference_sql(spark, folder):
+    data = sf_dir(folder)
+    assert_same(audit_jobs.update_bursts_by_job(spark, data), duck(data), bursts_sql.UPDATE_BURSTS_BY_JOB_SQL)
+
+
 def test_gap_boundaries(spark):
     base = dt.datetime(2024, 1, 1)
     times = [0, 120, 241, 241, 361, 481.000001]

@@ -17,6 +17,7 @@ CASES = [
     (gate_jobs.sla_deadlines, gate_sql.SLA_DEADLINES_SQL, False),
     (gate_jobs.dependency_edges, gate_sql.DEPENDENCY_EDGES_SQL, False),
     (gate_jobs.all_upstreams, gate_sql.ALL_UPSTREAMS_SQL, True),
+    (gate_jobs.gate_decision_summary, gate_sql.GATE_DECISION_SUMMARY_SQL, False),
 ]
 
 
