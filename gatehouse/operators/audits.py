@@ -251,37 +251,32 @@ def run_id_trace(log: DataFrame) -> DataFrame:
 
 def constraint_violations(stored: DataFrame, ledger: DataFrame) -> DataFrame:
     """What the control tables' keys and NOT NULL columns forbid but Parquet
-    storage does not enforce, as five counts (zeros included)."""
-
-    def duplicates(df: DataFrame, key: list[str]) -> DataFrame:
-        return (
-            df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("n_rows"))
+    storage does not enforce, as five counts (zeros included). Each table is
+    read once: one grouped pass per key collects every count."""
+
+    def any_null(cols: list[str]) -> Column:
+        return F.greatest(*[F.col(c).isNull() for c in cols])
+
+    def checks(df: DataFrame, table: str, key: list[str], required: list[str], status: bool) -> DataFrame:
+        per_key = df.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("n"),
+            _count_if(any_null(required)).alias("nulls"),
+            _count_if(~F.col("status").isin(SUCCESS, FAILED) | F.col("status").isNull()).alias("odd")
+            if status else F.lit(0).cast("long").alias("odd"),
         )
+        totals = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("duplicate_key"),
+            F.coalesce(F.sum("nulls"), F.lit(0)).cast("long").alias("null_required"),
+            F.coalesce(F.sum("odd"), F.lit(0)).cast("long").alias("unknown_status"),
+        )
+        names = ["duplicate_key", "null_required"] + (["unknown_status"] if status else [])
+        stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("n_rows")) for n in names]))
+        return totals.select(F.lit(table).alias("table"), stacked.alias("c")).select("table", "c.check", "c.n_rows")
 
-    def nulls(df: DataFrame, cols: list[str]) -> DataFrame:
-        any_null = F.greatest(*[F.col(c).isNull() for c in cols]) if len(cols) > 1 else F.col(cols[0]).isNull()
-        return df.agg(_count_if(any_null).alias("n_rows")).select(F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
-
-    unknown = stored.agg(
-        F.coalesce(_count_if(~F.col("status").isin(SUCCESS, FAILED) | F.col("status").isNull()), F.lit(0)).alias("n_rows")
+    return checks(stored, "control_state", KEY, KEY + ["status", "completed_at"], True).unionByName(
+        checks(ledger, "release_ledger", ["silver_job", "batch_date"], ["silver_job", "batch_date", "triggered_at"], False)
     )
 
-    def tag(df: DataFrame, table: str, check: str) -> DataFrame:
-        return df.select(F.lit(table).alias("table"), F.lit(check).alias("check"), F.col("n_rows").cast("long"))
-
-    parts = [
-        tag(duplicates(stored, KEY), "control_state", "duplicate_key"),
-        tag(nulls(stored, KEY + ["status", "completed_at"]), "control_state", "null_required"),
-        tag(unknown, "control_state", "unknown_status"),
-        tag(duplicates(ledger, ["silver_job", "batch_date"]), "release_ledger", "duplicate_key"),
-        tag(nulls(ledger, ["silver_job", "batch_date", "triggered_at"]), "release_ledger", "null_required"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 QUALITY_REASONS = (
     "bad_batch_date",
