@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators import gate
+from gatehouse.operators.audits import call_reasons
 from gatehouse.operators.completion import parsed_calls
 from gatehouse.plans.gate_run import GateRunResult, run_gate
 from gatehouse.sources.control_store import ControlStore
@@ -29,6 +30,15 @@ def record_completions(store: ControlStore, log: DataFrame) -> DataFrame:
     return store.completion()
 
 
+def screen_calls(store: ControlStore, log: DataFrame) -> DataFrame:
+    """Screen calls before they are applied: calls breaking a completion-table
+    rule go to the 'call_audit' quarantine table with all their reasons (once
+    per seq); the other calls are returned unchanged."""
+    flagged = call_reasons(log)
+    store.quarantine("call_audit", flagged.where(F.size("reasons") > 0), "seq")
+    return flagged.where(F.size("reasons") == 0).drop("reasons")
+
+
 def rebuild_control_table(store: ControlStore, log: DataFrame) -> DataFrame:
     """Replace the whole completion table with the one the log alone gives."""
     with store.writer():

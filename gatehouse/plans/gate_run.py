@@ -25,7 +25,12 @@ from gatehouse.sources.warehouse import frozen
 
 
 class SlaBreach(RuntimeError):
-    """Raised after the append when some pairs missed their deadline."""
+    """Raised after the append when some pairs missed their deadline; carries
+    the per-job alert summary for the failure notification."""
+
+    def __init__(self, message: str, summary: list[dict]):
+        super().__init__(message)
+        self.summary = summary
 
 
 class UnusableJobIds(RuntimeError):
@@ -38,6 +43,7 @@ class GateRunResult:
     n_breaches: int
     message: str
     held_back: list[str]
+    alert_summary: list[dict]
 
 
 def run_gate(
@@ -70,7 +76,12 @@ def run_gate(
             gate.gate_decisions(store.completion(), store.ledger(), manifest, now, lookback_days)
         )
         released = store.append_releases(gate.ready_batches(decisions), now, run_id)
-        report = sla.sla_breach_report(gate.sla_breaches(decisions)).first()
+        breaches = gate.sla_breaches(decisions)
+        report = sla.sla_breach_report(breaches).first()
+        summary = []
+        if report["n_breaches"]:
+            # One row per breached silver job: bounded by the manifest, sent with the alert.
+            summary = [r.asDict() for r in sla.sla_alert_report(breaches).orderBy("silver_job").collect()]
     if report["n_breaches"] and fail_on_breach:
-        raise SlaBreach("SLA breach: " + report["message"])
-    return GateRunResult(released, report["n_breaches"], report["message"], held)
+        raise SlaBreach("SLA breach: " + report["message"], summary)
+    return GateRunResult(released, report["n_breaches"], report["message"], held, summary)

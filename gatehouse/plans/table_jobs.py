@@ -68,3 +68,11 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_zip_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile fare per pickup ZIP."""
     return sketches.approx_zip_fare_quantiles(LoadAuditInputs(spark, data_dir).trips)
+
+
+def quarantine_flagged_trips(trips_df: DataFrame, target: str) -> DataFrame:
+    """Write the trips failing a quality check, with their reasons, to the
+    quarantine table at `target` (replacing it) and return what was written."""
+    flagged = trips.trips_quality_audit(trips_df)
+    flagged.write.mode("overwrite").parquet(target)
+    return trips_df.sparkSession.read.parquet(target)

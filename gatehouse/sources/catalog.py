@@ -16,7 +16,7 @@ def attach_folder(spark: SparkSession, data_dir: str, schema: str, tables: list[
     `schema.name` of the session catalog; existing registrations are kept."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
     for name in tables:
-        if not spark.catalog.tableExists(name, schema):
+        if not spark.catalog.tableExists(f"`{schema}`.`{name}`"):
             spark.catalog.createTable(f"`{schema}`.`{name}`", path=table_path(data_dir, name), source="parquet")
 
 

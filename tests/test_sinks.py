@@ -193,3 +193,27 @@ def test_audited_ingest_records_each_date(spark, scratch):
                      ("2026-09-03", "failed", None, "run-1")]
     bronze = spark.read.parquet(scratch + "/bronze")
     assert sorted(r.batch_date.isoformat() for r in bronze.select("batch_date").collect()) == ["2026-09-01", "2026-09-02"]
+
+
+def test_screened_calls_split_into_quarantine_and_pass(spark, scratch):
+    log = spark.createDataFrame([
+        (1, "2024-01-10", "a", "t", "success", 5, 1, "r", ts("2024-01-10 10:00:00")),
+        (2, "2024-01-10", "a ", "t", "failed", 3, 1, "r", ts("2024-01-10 10:00:00")),
+        (2, "2024-01-10", "a ", "t", "failed", 3, 1, "r", ts("2024-01-10 10:00:00")),
+        (3, "2024-1-10", "a", "t", "ok", -1, 1, "r", ts("2024-01-10 10:00:00")),
+    ], LOG_SCHEMA)
+    store = new_store(spark, scratch)
+    passed = control_jobs.screen_calls(store, log)
+    assert [r.seq for r in passed.collect()] == [1]
+    control_jobs.screen_calls(store, log)
+    q = sorted((r.seq, tuple(r.reasons)) for r in spark.read.parquet(store.quarantine_path("call_audit")).collect())
+    assert q == [(2, ("failure_with_row_count", "padded_name")),
+                 (3, ("bad_batch_date", "negative_row_count", "unknown_status"))]
+
+
+def test_breach_carries_alert_summary(spark, scratch):
+    store = new_store(spark, scratch)
+    manifest = _gate_inputs(spark, store)
+    with pytest.raises(SlaBreach) as err:
+        control_jobs.gate_run(store, manifest, "2024-01-12 00:00:01+00:00", "run-1")
+    assert [(s["silver_job"], s["n_dates"], s["missing_jobs"]) for s in err.value.summary] == [("s", 1, ["b"])]
