@@ -1,5 +1,5 @@
-"""A plain-Python reading of uploaded trip files, used as the brute-force
-reference for the Spark landing readers."""
+"""A plain-Python reading of uploaded trip files, the brute-force check of
+the Spark landing readers."""
 
 from __future__ import annotations
 

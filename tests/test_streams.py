@@ -116,3 +116,18 @@ def test_burst_stream_equals_batch(spark, tmp_path, inputs):
     table_streams.update_bursts_stream(stream, target, ckpt, available_now=True).awaitTermination()
     got = spark.read.parquet(target).select("job_name", "burst_start", "burst_end", "n_updates")
     assert bag(got) == bag(update_bursts_by_job(log))
+
+
+def test_breach_watch_alerts_each_pair_once(spark, tmp_path, inputs):
+    log = inputs["load_outcomes"]
+    src, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    store = seeded(spark, str(tmp_path / "store"), inputs)
+    write_chunks(log, src, "seq", 4)
+    stream = sources.completion_log_stream(spark, src, files_per_batch=1)
+    control_streams.breach_watch(store, stream, inputs["dependency_manifest"], ckpt, available_now=True).awaitTermination()
+    alerts = spark.read.parquet(f"{store.root}/alerts")
+    pairs = [(r.silver_job, r.batch_date) for r in alerts.collect()]
+    assert pairs and len(pairs) == len(set(pairs))
+    assert alerts.where("alerted_at <= deadline").count() == 0
+    control_streams.breach_watch(store, stream, inputs["dependency_manifest"], ckpt, available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{store.root}/alerts").count() == len(pairs)
