@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from gatehouse.functions.dates import deadline_at, iso_date, midnight_utc, utc_date
 from gatehouse.operators.completion import FAILED, KEY, SUCCESS, valid_calls
 from gatehouse.operators.gate import dependency_edges, gated_jobs
+from gatehouse.operators.sequences import with_previous
+
+# Arrivals ordered together in one task when a table's calls are ordered.
+SEQ_RANGE = 1 << 20
 
 # Characters that count as padding around a job or table name.
 PADDING = "[ \\t\\n\\r\\f\\x0B]"
@@ -226,14 +230,13 @@ def row_count_drift(latest: DataFrame) -> DataFrame:
 def source_version_regressions(log: DataFrame) -> DataFrame:
     """Calls that loaded an older source version than the same table's
     previous versioned call, in arrival order."""
-    calls = distinct_calls(log).where(F.col("source_version").isNotNull())
-    order = Window.partitionBy("job_name", "table_name").orderBy("seq")
-    steps = calls.select(
-        "seq", "job_name", "table_name", "batch_date", "source_version",
-        F.lag("seq").over(order).alias("prev_seq"),
-        F.lag("source_version").over(order).alias("prev_source_version"),
+    calls = distinct_calls(log).where(F.col("source_version").isNotNull()).select(
+        "seq", "job_name", "table_name", "batch_date", "source_version"
+    )
+    steps = with_previous(calls, ["job_name", "table_name"], ["seq"], ["seq", "source_version"], SEQ_RANGE)
+    return steps.where(F.col("source_version") < F.col("prev_source_version")).select(
+        "seq", "job_name", "table_name", "batch_date", "source_version", "prev_seq", "prev_source_version"
     )
-    return steps.where(F.col("source_version") < F.col("prev_source_version"))
 
 
 def run_id_trace(log: DataFrame) -> DataFrame:

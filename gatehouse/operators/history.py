@@ -22,17 +22,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.dates import deadline_at, midnight_utc
 from gatehouse.operators.audits import distinct_calls
 from gatehouse.operators.completion import KEY, SUCCESS, valid_calls
 from gatehouse.operators.gate import for_each_date, gated_jobs
+from gatehouse.operators.sequences import with_previous, with_running
 
 # The position of the stored table's state, before every call.
 START = -(2**62)
 HOUR_US = 3_600 * 1_000_000
+# Positions ordered together in one task: a million arrivals, or one day.
+SEQ_RANGE = 1 << 20
+TIME_RANGE = 24 * HOUR_US
 
 
 def initial_states(stored: DataFrame) -> DataFrame:
@@ -42,46 +46,44 @@ def initial_states(stored: DataFrame) -> DataFrame:
     ).select(*KEY, F.lit(START).cast("long").alias("pos"), "success")
 
 
-def readiness_changes(states: DataFrame, manifest: DataFrame) -> DataFrame:
+def readiness_changes(states: DataFrame, manifest: DataFrame, width: int) -> DataFrame:
     """(silver_job, batch_date, pos, ready) at every position where a gated
-    silver job's readiness on a date flips."""
-    by_key = Window.partitionBy(*KEY).orderBy("pos")
+    silver job's readiness on a date flips. `width` is the range of positions
+    ordered together in one task (see `gatehouse.operators.sequences`)."""
+    keyed = with_previous(states, KEY, ["pos"], ["success"], width)
     key_flips = (
-        states.withColumn("d", F.col("success") - F.coalesce(F.lag("success").over(by_key), F.lit(0)))
+        keyed.withColumn("d", F.col("success") - F.coalesce("prev_success", F.lit(0)))
         .where(F.col("d") != 0)
         .groupBy("batch_date", "job_name", "pos")
         .agg(F.sum("d").alias("d"))
     )
-    by_job = Window.partitionBy("batch_date", "job_name").orderBy("pos")
-    tables_ok = key_flips.withColumn("n", F.sum("d").over(by_job.rowsBetween(Window.unboundedPreceding, 0)))
-    done = (F.col("n") > 0).cast("int")
-    job_flips = tables_ok.withColumn("jd", done - F.coalesce(F.lag(done).over(by_job), F.lit(0))).where(
-        F.col("jd") != 0
-    )
+    tables_ok = with_running(key_flips, ["batch_date", "job_name"], ["pos"], "d", "n", width)
+    job_flips = tables_ok.withColumn(
+        "jd", (F.col("n") > 0).cast("int") - (F.col("n") - F.col("d") > 0).cast("int")
+    ).where(F.col("jd") != 0)
     edges = gated_jobs(manifest).select("silver_job", "n_required", F.explode("requires").alias("job_name"))
-    by_pair = Window.partitionBy("silver_job", "batch_date").orderBy("pos")
-    pair_counts = (
+    per_pair = (
         job_flips.join(edges, "job_name")
         .groupBy("silver_job", "n_required", "batch_date", "pos")
         .agg(F.sum("jd").alias("jd"))
-        .withColumn("n_done", F.sum("jd").over(by_pair.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    ready = (F.col("n_done") == F.col("n_required")).cast("int")
+    counted = with_running(per_pair, ["silver_job", "batch_date"], ["pos"], "jd", "n_done", width)
+    after = (F.col("n_done") == F.col("n_required")).cast("int")
+    before = (F.col("n_done") - F.col("jd") == F.col("n_required")).cast("int")
     return (
-        pair_counts.withColumn("flip", ready - F.coalesce(F.lag(ready).over(by_pair), F.lit(0)))
+        counted.withColumn("flip", after - before)
         .where(F.col("flip") != 0)
         .select("silver_job", "batch_date", "pos", (F.col("flip") == 1).alias("ready"))
     )
 
 
-def ready_intervals(changes: DataFrame) -> DataFrame:
+def ready_intervals(changes: DataFrame, width: int) -> DataFrame:
     """(silver_job, batch_date, start, end) for every stretch of readiness;
     `end` is null while it lasts."""
-    by_pair = Window.partitionBy("silver_job", "batch_date").orderBy("pos")
-    return (
-        changes.withColumn("end", F.lead("pos").over(by_pair))
-        .where(F.col("ready"))
-        .select("silver_job", "batch_date", F.col("pos").alias("start"), "end")
+    flipped = changes.withColumn("_rev", -F.col("pos"))
+    nxt = with_previous(flipped, ["silver_job", "batch_date"], ["_rev"], ["pos"], width)
+    return nxt.where(F.col("ready")).select(
+        "silver_job", "batch_date", F.col("pos").alias("start"), F.col("prev_pos").alias("end")
     )
 
 
@@ -95,7 +97,7 @@ def sla_attainment(stored: DataFrame, log: DataFrame, manifest: DataFrame, dates
     changes = calls.select(*KEY, F.col("seq").alias("pos"), (F.col("status") == F.lit(SUCCESS)).cast("int").alias("success"))
     states = initial_states(stored).unionByName(changes)
     first_ready = (
-        readiness_changes(states, manifest).where(F.col("ready"))
+        readiness_changes(states, manifest, SEQ_RANGE).where(F.col("ready"))
         .groupBy("silver_job", "batch_date").agg(F.min("pos").alias("pos"))
         .select("silver_job", "batch_date", F.when(F.col("pos") == START, F.lit(0)).otherwise(F.col("pos")).alias("ready_seq"))
     )
@@ -119,10 +121,8 @@ def effective_changes(log: DataFrame) -> DataFrame:
     the state only when its seq is higher than every earlier-visible call of
     the key."""
     calls = valid_calls(log).select(*KEY, "seq", "status", F.unix_micros("completed_at").alias("t")).dropDuplicates(["seq"])
-    before = Window.partitionBy(*KEY).orderBy("t", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    newest = calls.withColumn("_prev", F.max("seq").over(before)).where(
-        F.col("_prev").isNull() | (F.col("seq") > F.col("_prev"))
-    )
+    seen = with_running(calls, KEY, ["t", "seq"], "seq", "_prev", TIME_RANGE, how="max", inclusive=False)
+    newest = seen.where(F.col("_prev").isNull() | (F.col("seq") > F.col("_prev")))
     return newest.groupBy(*KEY, "t").agg(F.max(F.struct("seq", "status")).alias("_c")).select(
         *KEY, F.col("t").alias("pos"), (F.col("_c.status") == F.lit(SUCCESS)).cast("int").alias("success")
     )
@@ -148,7 +148,7 @@ def gate_history_replay(
     lo_us = (first_cut - epoch) // dt.timedelta(microseconds=1)
     hi_us = (last_cut - epoch) // dt.timedelta(microseconds=1)
     states = initial_states(stored).unionByName(effective_changes(log))
-    intervals = ready_intervals(readiness_changes(states, manifest))
+    intervals = ready_intervals(readiness_changes(states, manifest, TIME_RANGE), TIME_RANGE)
     visible = (
         valid_calls(log).groupBy("batch_date").agg(F.min(F.unix_micros("completed_at")).alias("seen"))
         .unionByName(stored.select("batch_date").distinct().select("batch_date", F.lit(START).cast("long").alias("seen")))
