@@ -27,7 +27,8 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[s
     ranged = ranged.withColumn("_first", F.lag(F.lit(1)).over(in_range).isNull())
     for c in cols:
         ranged = ranged.withColumn(f"_lag_{c}", F.lag(c).over(in_range))
-    last = ranged.groupBy(*keys, _B).agg(F.max(F.struct(*order, *cols)).alias("_last"))
+    ordering = [F.col(o).alias(f"_order{i}") for i, o in enumerate(order)]
+    last = ranged.groupBy(*keys, _B).agg(F.max(F.struct(*ordering, *cols)).alias("_last"))
     across = Window.partitionBy(*keys).orderBy(_B)
     carry = last.select(*keys, _B, F.lag("_last").over(across).alias("_carry"))
     joined = ranged.join(carry, [*keys, _B])
