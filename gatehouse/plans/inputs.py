@@ -65,7 +65,11 @@ class LoadAuditInputs:
         return self._dates
 
     def dates_since(self, start: dt.date) -> list[dt.date]:
-        return [d for d in self.business_dates() if d >= start]
+        """Business dates on or after `start`. Unless every date is gathered
+        already, only the recent ones are read: the start reaches both scans."""
+        if self._dates is not None:
+            return [d for d in self._dates if d >= start]
+        return date_list(self.completion_dates(start))
 
     def snapshot_clock(self) -> dt.datetime:
         """The instant a snapshot of the tables is evaluated at when the caller
