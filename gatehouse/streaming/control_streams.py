@@ -89,18 +89,23 @@ def breach_watch(
 ) -> StreamingQuery:
     """Emit each silver job and date once, when its deadline has passed with
     inputs still missing. The clock is the event time of the log: the latest
-    `completed_at` seen so far, so a replay of history raises the same alerts
-    at the same points. Alerts go to `<store>/alerts`, each pair once."""
+    `completed_at` seen so far, kept in the one-row table `<store>/watch_clock`
+    (a maximum, so a replayed batch leaves it unchanged). A replay of history
+    raises the same alerts at the same points. Alerts go to `<store>/alerts`,
+    each pair once."""
     manifest = frozen(manifest)
     alerts_path = f"{store.root}/alerts"
+    clock_path = f"{store.root}/watch_clock"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        seen = batch.agg(F.max(F.unix_micros("completed_at"))).first()[0]
+        if seen is None:
             return
+        if path_exists(store.spark, clock_path):
+            seen = max(seen, store.spark.read.parquet(clock_path).first()["clock_us"])
+        clock = EPOCH + dt.timedelta(microseconds=seen)
         with store.writer():
             _apply_batch(store, batch)
-            clock_us = store.completion().agg(F.max(F.unix_micros("completed_at"))).first()[0]
-            clock = EPOCH + dt.timedelta(microseconds=clock_us)
             decisions = gate.gate_decisions(store.completion(), store.ledger(), manifest, clock, lookback_days)
             breached = gate.sla_breaches(decisions)
             if path_exists(store.spark, alerts_path):
@@ -110,6 +115,7 @@ def breach_watch(
                 )
             new = frozen(breached.withColumn("alerted_at", instant_column(clock)))
             new.write.mode("append").parquet(alerts_path)
+            store.spark.createDataFrame([(seen,)], "clock_us long").write.mode("overwrite").parquet(clock_path)
 
     return _start(calls, handle, checkpoint, available_now, interval)
 

@@ -56,9 +56,8 @@ def landing_file_stream(
 
 
 def loaded_trips(bronze_path: str, spark) -> DataFrame:
-    return spark.read.schema(landing.LOADED_SCHEMA).parquet(bronze_path).select(
-        *[c.split(" ")[0] for c in landing.LOADED_SCHEMA.split(", ")]
-    )
+    """The records the landing stream has loaded so far."""
+    return spark.read.schema(landing.LOADED_SCHEMA).parquet(bronze_path).select(*landing.LOADED_COLUMNS)
 
 
 def update_bursts_stream(
