@@ -131,3 +131,22 @@ def test_breach_watch_alerts_each_pair_once(spark, tmp_path, inputs):
     assert alerts.where("alerted_at <= deadline").count() == 0
     control_streams.breach_watch(store, stream, inputs["dependency_manifest"], ckpt, available_now=True).awaitTermination()
     assert spark.read.parquet(f"{store.root}/alerts").count() == len(pairs)
+
+
+def test_gate_on_update_restart_releases_nothing_twice(spark, tmp_path, inputs):
+    log, manifest, ledger0 = inputs["load_outcomes"], inputs["dependency_manifest"], inputs["release_ledger"]
+    src, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    store = seeded(spark, str(tmp_path / "store"), inputs)
+    as_of = "2026-11-01 00:00:00"
+    write_chunks(log.where("seq <= 2500"), src, "seq", 2)
+    stream = sources.completion_log_stream(spark, src, files_per_batch=1)
+    control_streams.gate_on_update(store, stream, manifest, ckpt, as_of, available_now=True).awaitTermination()
+    early = set(bag(control_streams.stream_releases(store)))
+    write_chunks(log.where("seq > 2500"), src, "seq", 2)
+    control_streams.gate_on_update(store, stream, manifest, ckpt, as_of, available_now=True).awaitTermination()
+    released = bag(control_streams.stream_releases(store))
+    assert len(released) == len(set(released)) and early <= set(released)
+    final = gate.gate_decisions(apply_calls(inputs["control_state"], log), ledger0, manifest, as_of)
+    initial = set(bag(ledger0.select("silver_job", "batch_date")))
+    assert set(bag(gate.ready_batches(final))) - initial <= set(released)
+    assert bag(store.completion()) == bag(apply_calls(inputs["control_state"], log))
