@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators import gate
 from gatehouse.operators.audits import call_reasons
-from gatehouse.operators.completion import parsed_calls
+from gatehouse.functions.dates import iso_date
 from gatehouse.plans.gate_run import GateRunResult, run_gate
 from gatehouse.sources.control_store import ControlStore
 
@@ -22,9 +22,7 @@ def record_completions(store: ControlStore, log: DataFrame) -> DataFrame:
     call replaces the stored rows. Only dates that received valid calls are
     rewritten, and a rerun changes nothing. Returns the completion table."""
     with store.writer():
-        invalid = log.join(
-            parsed_calls(log).where(F.col("batch_date").isNull()).select("seq"), "seq", "left_semi"
-        )
+        invalid = log.where(iso_date(F.col("batch_date")).isNull())
         store.quarantine("calls", invalid, "seq")
         store.apply_calls(log)
     return store.completion()

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatehouse.functions.dates import instant_column
 from gatehouse.operators import gate, sla
-from gatehouse.operators.completion import parsed_calls
+from gatehouse.functions.dates import instant_column, iso_date
 from gatehouse.sources.control_store import ControlStore, path_exists
 from gatehouse.sources.warehouse import frozen
 
@@ -19,7 +18,7 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _apply_batch(store: ControlStore, calls: DataFrame) -> None:
-    invalid = calls.join(parsed_calls(calls).where(F.col("batch_date").isNull()).select("seq"), "seq", "left_semi")
+    invalid = calls.where(iso_date(F.col("batch_date")).isNull())
     store.quarantine("calls", invalid, "seq")
     store.apply_calls(calls)
 
