@@ -242,3 +242,15 @@ def decision_summary(decisions: DataFrame) -> DataFrame:
         *[F.sum((F.col("decision") == F.lit(d)).cast("int")).cast("int").alias(f"n_{d}") for d in DECISIONS],
         F.sum("n_missing").cast("long").alias("n_missing_inputs"),
     )
+
+
+def upstream_fanout(manifest: DataFrame) -> DataFrame:
+    """Per required bronze job: how many gated silver jobs wait for it and
+    the earliest deadline time of day among them (hour, minute at +09:00),
+    the loads whose delay holds back the most, soonest."""
+    edges = dependency_edges(manifest)
+    return edges.groupBy("job_name").agg(
+        F.count(F.lit(1)).cast("int").alias("n_silver_jobs"),
+        F.min(F.struct("sla_hour", "sla_minute")).alias("_first"),
+    ).select("job_name", "n_silver_jobs", F.col("_first.sla_hour").alias("earliest_sla_hour"),
+             F.col("_first.sla_minute").alias("earliest_sla_minute"))

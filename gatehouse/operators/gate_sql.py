@@ -128,3 +128,15 @@ SELECT batch_date,
        CAST(sum(n_missing) AS BIGINT) AS n_missing_inputs
 FROM decisions GROUP BY batch_date
 """
+
+UPSTREAM_FANOUT_SQL = """
+WITH edges AS (
+  SELECT DISTINCT silver_job, unnest(list_distinct(requires)) AS job_name,
+         coalesce(sla_hour_jst, 9) AS h, coalesce(sla_minute_jst, 0) AS m
+  FROM dependency_manifest
+)
+SELECT job_name, CAST(count(*) AS INTEGER) AS n_silver_jobs,
+       CAST(min({'h': h, 'm': m}).h AS INTEGER) AS earliest_sla_hour,
+       CAST(min({'h': h, 'm': m}).m AS INTEGER) AS earliest_sla_minute
+FROM edges GROUP BY job_name
+"""

@@ -126,3 +126,8 @@ def gate_decision_summary(spark: SparkSession, data_dir: str, as_of=None,
                           lookback_days: int = gate.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Per candidate date, the count of silver jobs per decision."""
     return gate.decision_summary(_decisions(LoadAuditInputs(spark, data_dir), as_of, lookback_days))
+
+
+def upstream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bronze job, the silver jobs waiting for it and their earliest deadline time."""
+    return gate.upstream_fanout(LoadAuditInputs(spark, data_dir).manifest)

@@ -18,6 +18,7 @@ CASES = [
     (gate_jobs.dependency_edges, gate_sql.DEPENDENCY_EDGES_SQL, False),
     (gate_jobs.all_upstreams, gate_sql.ALL_UPSTREAMS_SQL, True),
     (gate_jobs.gate_decision_summary, gate_sql.GATE_DECISION_SUMMARY_SQL, False),
+    (gate_jobs.upstream_fanout, gate_sql.UPSTREAM_FANOUT_SQL, False),
 ]
 
 
