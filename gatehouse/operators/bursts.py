@@ -3,11 +3,14 @@
 equal times stay together).
 
 A burst boundary depends on the previous call in time order, which a plain
-window would compute in one task for the whole log. Instead instants are cut
-into buckets one gap wide: the previous instant of a call lies in its own
-bucket or, for a bucket's first instant, is the last instant of an earlier
-bucket. Windows then run per bucket, and only the small per-bucket summary
-(one row per gap-wide slice of time) is ordered as a whole."""
+window would compute in one task for the whole log. Instead time is cut into
+buckets exactly one gap wide. Two calls in one bucket are less than a gap
+apart, so a burst can only begin at the first call of a bucket: it does when
+the previous non-empty bucket ended more than a gap earlier. Bursts therefore
+follow from each bucket's first and last instant and its count -- a hash
+aggregate with a map-side partial phase, so a hot bucket costs one partial
+row per task -- and one ordered pass over the bucket summary, which has a row
+per gap-wide slice of time that holds calls, not a row per call."""
 
 from __future__ import annotations
 
@@ -25,30 +28,17 @@ def bursts(events: DataFrame, time_col: str, gap_seconds: int = DEFAULT_GAP_SECO
     grouped separately per value of `keys`."""
     keys = list(keys or [])
     gap_us = gap_seconds * 1_000_000
-    instants = events.groupBy(*keys, F.unix_micros(time_col).alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    instants = instants.withColumn("b", F.floor(F.col("t") / F.lit(gap_us)))
-    in_bucket = Window.partitionBy(*keys, "b").orderBy("t")
-    across = Window.partitionBy(*keys).orderBy("b")
-    instants = instants.withColumn("prev_in", F.lag("t").over(in_bucket))
-    edges = instants.groupBy(*keys, "b").agg(F.max("t").alias("last")).withColumn(
-        "prev_last", F.lag("last").over(across)
+    t = F.unix_micros(time_col)
+    buckets = events.groupBy(*keys, F.floor(t / F.lit(gap_us)).alias("b")).agg(
+        F.min(t).alias("first"), F.max(t).alias("last"), F.count(F.lit(1)).alias("n")
     )
-    prev = F.coalesce("prev_in", "prev_last")
-    flagged = instants.join(edges.select(*keys, "b", "prev_last"), [*keys, "b"]).withColumn(
-        "is_start", prev.isNull() | (F.col("t") - prev > F.lit(gap_us))
-    )
-    start_t = F.when(F.col("is_start"), F.col("t"))
-    flagged = flagged.withColumn(
-        "start_in", F.max(start_t).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    carried = flagged.groupBy(*keys, "b").agg(F.max(start_t).alias("last_start")).withColumn(
-        "carried", F.max("last_start").over(across.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    assigned = flagged.join(carried.select(*keys, "b", "carried"), [*keys, "b"]).withColumn(
-        "start", F.coalesce("start_in", "carried")
-    )
-    return assigned.groupBy(*keys, "start").agg(
-        F.max("t").alias("end"), F.sum("n").alias("n_updates")
+    order = Window.partitionBy(*keys).orderBy("b")
+    prev_last = F.lag("last").over(order)
+    starts = buckets.withColumn(
+        "_start", (prev_last.isNull() | (F.col("first") - prev_last > F.lit(gap_us))).cast("int")
+    ).withColumn("_burst", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return starts.groupBy(*keys, "_burst").agg(
+        F.min("first").alias("start"), F.max("last").alias("end"), F.sum("n").alias("n_updates")
     ).select(
         *keys,
         F.timestamp_micros("start").alias("burst_start"),
