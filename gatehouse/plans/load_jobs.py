@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.dates import instant, instant_column
@@ -96,9 +96,12 @@ def audited_ingest(
     store.quarantine(
         "trip_records", bad_records.withColumn("_id", F.concat_ws("#", "file_id", "record_no")), "_id"
     )
+    # Arrival numbers: the run's clock in microseconds, plus the call's rank by
+    # date. The outcome has one row per business date, so the ranking is small.
     micros = (now - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    by_date = Window.orderBy("batch_date")
     calls = outcome.select(
-        F.lit(micros).cast("long").alias("seq"),
+        (F.lit(micros) + F.row_number().over(by_date) - 1).cast("long").alias("seq"),
         F.col("batch_date").cast("string").alias("batch_date"),
         "job_name", "table_name", "status", "row_count",
         F.lit(None).cast("long").alias("source_version"),
