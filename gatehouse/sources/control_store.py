@@ -66,7 +66,7 @@ class ControlStore:
     # -- creation -----------------------------------------------------------
 
     def _create_if_absent(self, path: str, schema: str) -> bool:
-        if path_exists(self.spark, f"{path}/_SUCCESS") or path_exists(self.spark, path):
+        if path_exists(self.spark, path):
             return False
         empty = self.spark.createDataFrame([], schema)
         empty.write.mode("errorifexists").partitionBy("batch_date").parquet(path)
@@ -85,12 +85,11 @@ class ControlStore:
 
     def seed(self, completion_rows: DataFrame, ledger_rows: DataFrame) -> None:
         """Fill new, empty tables from existing rows (a migration or a copy)."""
-        by_date(completion_rows.select(*COMPLETION_COLUMNS)).write.mode("errorifexists").partitionBy("batch_date").parquet(
-            self.completion_path
-        )
-        by_date(ledger_rows.select(*LEDGER_COLUMNS)).write.mode("errorifexists").partitionBy("batch_date").parquet(
-            self.ledger_path
-        )
+        for rows, columns, path in (
+            (completion_rows, COMPLETION_COLUMNS, self.completion_path),
+            (ledger_rows, LEDGER_COLUMNS, self.ledger_path),
+        ):
+            by_date(rows.select(*columns)).write.mode("errorifexists").partitionBy("batch_date").parquet(path)
 
     # -- reading ------------------------------------------------------------
 
@@ -105,7 +104,8 @@ class ControlStore:
     @contextlib.contextmanager
     def writer(self) -> Iterator[None]:
         """Hold the store's lock for one writer; the lock file is removed
-        when the block ends."""
+        when the block ends. A writer killed inside the block leaves the file
+        behind; remove it by hand once no writer is running."""
         p, fs = _hadoop_path(self.spark, self.lock_path)
         try:
             stream = fs.create(p, False)
