@@ -11,13 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from gatehouse.sources.warehouse import table_path
 
 
+def _location(spark: SparkSession, qualified: str) -> tuple[str | None, str | None]:
+    """(location, table type) of a catalog table."""
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+    return info.get("Location"), info.get("Type")
+
+
+def _same_place(a: str | None, b: str) -> bool:
+    norm = lambda p: (p or "").removeprefix("file:").rstrip("/")
+    return norm(a) == norm(b)
+
+
 def attach_folder(spark: SparkSession, data_dir: str, schema: str, tables: list[str]) -> None:
     """Register each `<name>.parquet` of a folder as an external table
-    `schema.name` of the session catalog; existing registrations are kept."""
+    `schema.name` of the session catalog. A registration already pointing at
+    the folder is kept; an external one pointing elsewhere is re-pointed
+    (only catalog metadata changes, no file is touched); a managed table of
+    that name is an error."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
     for name in tables:
-        if not spark.catalog.tableExists(f"`{schema}`.`{name}`"):
-            spark.catalog.createTable(f"`{schema}`.`{name}`", path=table_path(data_dir, name), source="parquet")
+        qualified, path = f"`{schema}`.`{name}`", table_path(data_dir, name)
+        if spark.catalog.tableExists(qualified):
+            location, kind = _location(spark, qualified)
+            if _same_place(location, path):
+                continue
+            if (kind or "").upper() != "EXTERNAL":
+                raise ValueError(f"{schema}.{name} is a managed table; not re-pointing it to {path}")
+            spark.sql(f"DROP TABLE {qualified}")
+        spark.catalog.createTable(qualified, path=path, source="parquet")
 
 
 def use_defaults(spark: SparkSession, catalog: str | None = None, schema: str | None = None) -> None:

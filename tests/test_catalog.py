@@ -35,3 +35,11 @@ def test_storing_twice_gives_the_same_table(spark, scratch):
     second = materialize(trips, "stored_trips", scratch + "/stored_trips")
     assert bag(second) == first == bag(trips)
     assert second.schema == trips.schema
+
+
+def test_attaching_another_folder_repoints_the_table(spark):
+    attach_folder(spark, sf_dir("sf0.001"), "switch_db", ["taxi_trips"])
+    attach_folder(spark, sf_dir("sf0.001"), "switch_db", ["taxi_trips"])
+    assert spark.read.table("switch_db.taxi_trips").count() == spark.read.parquet(sf_dir("sf0.001") + "/taxi_trips.parquet").count()
+    attach_folder(spark, sf_dir("sf0.01"), "switch_db", ["taxi_trips"])
+    assert spark.read.table("switch_db.taxi_trips").count() == spark.read.parquet(sf_dir("sf0.01") + "/taxi_trips.parquet").count()
