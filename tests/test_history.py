@@ -111,3 +111,12 @@ def test_gate_history_replay_matches_hourly_replay(spark, folder):
     expected = sorted((tuple(norm(v) for v in (s, d, at, dl, at <= dl)) for (s, d), (at, dl) in released.items()), key=str)
     got = history_jobs.gate_history_replay(spark, sf_dir(folder), first_cut, last_cut)
     assert sorted((tuple(norm(v) for v in r) for r in got.collect()), key=str) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sla_attainment_matches_reference_sql(spark, folder):
+    from gatehouse.operators.history_sql import SLA_ATTAINMENT_SQL
+    from tests.compare import assert_same
+
+    data = sf_dir(folder)
+    assert_same(history_jobs.sla_attainment(spark, data), duck(data), SLA_ATTAINMENT_SQL)
