@@ -96,11 +96,13 @@ def orphan_jobs(log: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def duplicate_calls(log: DataFrame) -> DataFrame:
     """Seqs delivered more than once, and whether all copies are identical
-    (every column equal, nulls equal)."""
-    whole = F.struct(*[F.col(c) for c in log.columns])
+    (every column equal, nulls equal). Two hash aggregates: copies of one
+    whole row are counted first (grouping treats nulls as equal), then the
+    variants of each seq."""
+    variants = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        log.groupBy("seq")
-        .agg(F.count(F.lit(1)).cast("int").alias("n_copies"), F.count_distinct(whole).alias("_variants"))
+        variants.groupBy("seq")
+        .agg(F.sum("_n").cast("int").alias("n_copies"), F.count(F.lit(1)).alias("_variants"))
         .where(F.col("n_copies") > 1)
         .select("seq", "n_copies", (F.col("_variants") == 1).alias("identical"))
     )

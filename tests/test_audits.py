@@ -40,3 +40,20 @@ CASES = [
 def test_audit_matches_reference_sql(spark, folder, job, sql):
     data = sf_dir(folder)
     assert_same(job(spark, data), duck(data), sql)
+
+
+def test_duplicate_calls_compare_whole_rows(spark):
+    import datetime as dt
+
+    at = dt.datetime(2024, 1, 10)
+    log = spark.createDataFrame([
+        (1, "2024-01-10", "a", "t", "success", None, None, None, at),
+        (1, "2024-01-10", "a", "t", "success", None, None, None, at),
+        (2, "2024-01-10", "a", "t", "success", 5, None, None, at),
+        (2, "2024-01-10", "a", "t", "failed", 5, None, None, at),
+        (3, "2024-01-10", "a", "t", "success", 5, None, None, at),
+    ], "seq bigint, batch_date string, job_name string, table_name string, status string, "
+       "row_count bigint, source_version bigint, run_id string, completed_at timestamp")
+    from gatehouse.operators.audits import duplicate_calls
+
+    assert sorted(tuple(r) for r in duplicate_calls(log).collect()) == [(1, 2, True), (2, 2, False)]
