@@ -163,14 +163,15 @@ def release_latency(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def daily_ingest_summary(completion: DataFrame) -> DataFrame:
     """Per business date: jobs and tables reported, successes, failures, other
-    statuses and rows loaded. Counted in stages (table, job, date) so that each
-    shuffle carries pre-aggregated rows instead of expanding distinct counts."""
+    statuses and rows loaded. Counted in stages (table, job, date) instead of
+    expanding distinct counts; the per-table rows, one per table and date, are
+    hashed by date once, and both later stages reuse that partitioning."""
     per_table = completion.groupBy("batch_date", "job_name", "table_name").agg(
         _count_if(_is("status", SUCCESS)).alias("s"),
         _count_if(_is("status", FAILED)).alias("f"),
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(_is("status", SUCCESS), F.col("row_count"))).alias("rows"),
-    )
+    ).repartition("batch_date")
     per_job = per_table.groupBy("batch_date", "job_name").agg(
         F.count(F.lit(1)).alias("tables"), F.sum("s").alias("s"), F.sum("f").alias("f"),
         F.sum("n").alias("n"), F.sum("rows").alias("rows"),
