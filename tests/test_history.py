@@ -120,3 +120,12 @@ def test_sla_attainment_matches_reference_sql(spark, folder):
 
     data = sf_dir(folder)
     assert_same(history_jobs.sla_attainment(spark, data), duck(data), SLA_ATTAINMENT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_gate_history_replay_matches_reference_sql(spark, folder):
+    from gatehouse.operators.history_sql import GATE_HISTORY_REPLAY_SQL
+    from tests.compare import assert_same
+
+    data = sf_dir(folder)
+    assert_same(history_jobs.gate_history_replay(spark, data), duck(data), GATE_HISTORY_REPLAY_SQL)
