@@ -76,3 +76,12 @@ def test_breach_scores_follow_history(spark):
         assert 0 < r.breach_probability < 1
         assert r.n_late <= r.n_history <= len([a for a in attain[r.silver_job] if a.batch_date < r.batch_date])
         assert abs(r.breach_probability - (r.n_late + 1) / (r.n_history + 2)) < 1e-12
+
+
+def test_volume_forecast_matches_reference_sql(spark):
+    from gatehouse.operators.forecast_sql import LOAD_VOLUME_FORECAST_SQL
+    from tests.compare import assert_same
+
+    for folder in ("sf0.001", "odd"):
+        data = sf_dir(folder)
+        assert_same(forecast_jobs.load_volume_forecast(spark, data), duck(data), LOAD_VOLUME_FORECAST_SQL)
