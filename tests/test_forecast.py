@@ -85,3 +85,12 @@ def test_volume_forecast_matches_reference_sql(spark):
     for folder in ("sf0.001", "odd"):
         data = sf_dir(folder)
         assert_same(forecast_jobs.load_volume_forecast(spark, data), duck(data), LOAD_VOLUME_FORECAST_SQL)
+
+
+def test_breach_scores_match_reference_sql(spark):
+    from gatehouse.operators.forecast_sql import BREACH_RISK_SCORES_SQL
+    from tests.compare import assert_same
+
+    for folder in ("sf0.001", "odd"):
+        data = sf_dir(folder)
+        assert_same(forecast_jobs.breach_risk_scores(spark, data), duck(data), BREACH_RISK_SCORES_SQL)
