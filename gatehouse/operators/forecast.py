@@ -70,9 +70,10 @@ def completion_time_forecast(log: DataFrame, manifest: DataFrame, window: int =
         F.percentile("latency_s", 0.9).alias("_p90"),
         F.count(F.lit(1)).cast("int").alias("n_history"),
     )
-    start = F.unix_micros(midnight_utc("next_batch_date"))
-    expected = F.timestamp_micros((start + F.col("_p50") * 1e6).cast("long"))
-    late = F.timestamp_micros((start + F.col("_p90") * 1e6).cast("long"))
+    # Forecast times are given to the whole second.
+    start = F.unix_date("next_batch_date").cast("long") * 86_400
+    expected = F.timestamp_seconds(start + F.round("_p50").cast("long"))
+    late = F.timestamp_seconds(start + F.round("_p90").cast("long"))
     edges = dependency_edges(manifest)
     deadlines = (
         per_job.select("job_name", "next_batch_date")

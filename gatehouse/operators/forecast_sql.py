@@ -79,3 +79,45 @@ SELECT w.silver_job, w.batch_date, w.deadline, CAST(coalesce(c.n, 0) AS INTEGER)
        (coalesce(c.late, 0) + 1) / (coalesce(c.n, 0) + 2) AS breach_probability
 FROM waiting w LEFT JOIN counts c ON c.silver_job = w.silver_job AND c.batch_date = w.batch_date
 """
+
+# Expected and pessimistic first-success times for each job's next business
+# date (median and 90th percentile of its last 14 latencies, to the second).
+COMPLETION_TIME_FORECAST_SQL = "WITH" + VALID_CALLS + """,
+first_success AS (
+  SELECT batch_date, job_name, min(completed_at) AS first_at FROM calls WHERE status = 'success'
+  GROUP BY batch_date, job_name
+),
+latency AS (
+  SELECT batch_date, job_name,
+         (epoch_us(first_at) - CAST(batch_date - DATE '1970-01-01' AS BIGINT) * 86400000000) / 1e6 AS s,
+         row_number() OVER (PARTITION BY job_name ORDER BY batch_date DESC) AS rk
+  FROM first_success
+),
+per_job AS (
+  SELECT job_name, max(batch_date) + 1 AS next_batch_date, quantile_cont(s, 0.5) AS p50,
+         quantile_cont(s, 0.9) AS p90, CAST(count(*) AS INTEGER) AS n_history
+  FROM latency WHERE rk <= 14 GROUP BY job_name
+),
+edges AS (
+  SELECT DISTINCT silver_job, unnest(list_distinct(requires)) AS job_name,
+         coalesce(sla_hour_jst, 9) AS h, coalesce(sla_minute_jst, 0) AS m
+  FROM dependency_manifest
+),
+deadlines AS (
+  SELECT p.job_name,
+         min(to_timestamp(CAST(p.next_batch_date - DATE '1970-01-01' + 1 AS BIGINT) * 86400
+                          + e.h * 3600 + e.m * 60 - 32400)) AS earliest_deadline
+  FROM per_job p JOIN edges e ON e.job_name = p.job_name GROUP BY p.job_name
+),
+timed AS (
+  SELECT p.*, d.earliest_deadline,
+         to_timestamp(CAST(p.next_batch_date - DATE '1970-01-01' AS BIGINT) * 86400 + CAST(round(p.p50) AS BIGINT))
+           AS expected_at,
+         to_timestamp(CAST(p.next_batch_date - DATE '1970-01-01' AS BIGINT) * 86400 + CAST(round(p.p90) AS BIGINT))
+           AS late_at
+  FROM per_job p LEFT JOIN deadlines d ON d.job_name = p.job_name
+)
+SELECT job_name, next_batch_date, expected_at, late_at, n_history, earliest_deadline,
+       coalesce(late_at > earliest_deadline, false) AS at_risk
+FROM timed
+"""

@@ -94,3 +94,12 @@ def test_breach_scores_match_reference_sql(spark):
     for folder in ("sf0.001", "odd"):
         data = sf_dir(folder)
         assert_same(forecast_jobs.breach_risk_scores(spark, data), duck(data), BREACH_RISK_SCORES_SQL)
+
+
+def test_completion_time_forecast_matches_reference_sql(spark):
+    from gatehouse.operators.forecast_sql import COMPLETION_TIME_FORECAST_SQL
+    from tests.compare import assert_same
+
+    for folder in ("sf0.001", "odd"):
+        data = sf_dir(folder)
+        assert_same(forecast_jobs.completion_time_forecast(spark, data), duck(data), COMPLETION_TIME_FORECAST_SQL)
