@@ -175,18 +175,23 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> Network | float:
     return train(chunks, good[order])
 
 
-def score_quality(docs: DataFrame, model: Network | float) -> DataFrame:
-    """The documents with `score`, the probability of good quality from the
-    whole text. Null counts as the empty text, which gets a score like any other.
-    A column of that name is replaced."""
+def quality_score(model: Network | float) -> Column:
+    """The probability that the whole text in the column `text` is good. Null
+    counts as the empty text, which gets a score like any other."""
     if isinstance(model, float):
-        return docs.withColumn("score", F.lit(model))
+        return F.lit(model)
 
     @F.pandas_udf(DoubleType())
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(scores(model, texts), dtype="float64")
 
-    return docs.withColumn("score", score(whole_text()))
+    return score(whole_text())
+
+
+def good_documents(docs: DataFrame, model: Network | float) -> DataFrame:
+    """The documents that the network accepts, all columns unchanged; all of
+    them where there were no labels to learn from."""
+    return docs if isinstance(model, float) else docs.filter(quality_score(model) >= GOOD_SCORE)
 
 
 def held_out() -> Column:
@@ -198,6 +203,5 @@ def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents, learned from the labels that aren't held out."""
     docs = read_table(spark, data_dir, "documents")
     model = learn_quality(docs, read_table(spark, data_dir, "labels").filter(~held_out()))
-    return score_quality(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
-    )
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))

@@ -48,9 +48,11 @@ def test_the_end_of_a_long_text_counts():
 def test_odd_tables(spark):
     docs = documents(spark, {1: None, 2: "", 3: "é"}, quality=F.lit("clash"), score=F.lit("clash"))
     none = spark.createDataFrame([(None, 1), (1, None), (2, 5)], "doc_id long, quality int")
-    assert {r.score for r in quality.score_quality(docs, quality.learn_quality(docs, none)).collect()} == {0.5}
+    model = quality.learn_quality(docs, none)
+    assert {r[0] for r in docs.select(quality.quality_score(model)).collect()} == {0.5}
+    assert quality.good_documents(docs, model).count() == 3
     both = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (3, 1)], "doc_id long, quality int")
     model = quality.learn_quality(docs, both)
-    got = quality.score_quality(docs, model)
-    assert got.count() == 3 and got.columns == docs.columns
-    assert quality.score_quality(docs.limit(0), model).count() == 0
+    assert all(0 < r[0] < 1 for r in docs.select(quality.quality_score(model)).collect())
+    assert quality.good_documents(docs.limit(0), model).count() == 0
+    assert quality.good_documents(docs, model).columns == docs.columns
