@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> None:
     gate_cmd.add_argument("--as-of", dest="as_of")
     gate_cmd.add_argument("--lookback-days", type=int, default=3)
     gate_cmd.add_argument("--env", default="prod")
-    gate_cmd.add_argument("--hold-unusable-ids", action="store_true")
+    gate_cmd.add_argument("--allow-unusable-ids", action="store_true")
     args = parser.parse_args(argv)
 
     jobs = read_only_jobs()
@@ -99,7 +99,7 @@ def main(argv: list[str] | None = None) -> None:
         try:
             result = control_jobs.gate_run(
                 store, inputs.manifest, as_of, args.run_id, args.lookback_days, inputs.registry, args.env,
-                "hold" if args.hold_unusable_ids else "stop",
+                strict_ids=not args.allow_unusable_ids,
             )
         except UnusableJobIds as err:
             print(err)

@@ -111,8 +111,9 @@ def duplicate_calls(log: DataFrame) -> DataFrame:
 def late_completions(log: DataFrame) -> DataFrame:
     """Valid calls reported at or after 00:00 UTC two days after their business
     date; `days_late` is the UTC date of the report minus the date minus one."""
-    calls = distinct_calls(log)
-    late = calls.where(F.col("completed_at") >= midnight_utc(F.date_add("batch_date", 2)))
+    # Copies of a call are equal, so the few late ones are picked before copies are removed.
+    late = valid_calls(log).where(F.col("completed_at") >= midnight_utc(F.date_add("batch_date", 2)))
+    late = late.dropDuplicates(["seq"])
     return late.select(
         "seq", "batch_date", "job_name", "table_name", "status", "completed_at",
         (F.datediff(utc_date("completed_at"), F.col("batch_date")) - 1).cast("int").alias("days_late"),
@@ -164,14 +165,14 @@ def release_latency(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
 def daily_ingest_summary(completion: DataFrame) -> DataFrame:
     """Per business date: jobs and tables reported, successes, failures, other
     statuses and rows loaded. Counted in stages (table, job, date) instead of
-    expanding distinct counts; the per-table rows, one per table and date, are
-    hashed by date once, and both later stages reuse that partitioning."""
+    expanding distinct counts, each summed up before its shuffle, so that a
+    heavy date is never gathered in one task."""
     per_table = completion.groupBy("batch_date", "job_name", "table_name").agg(
         _count_if(_is("status", SUCCESS)).alias("s"),
         _count_if(_is("status", FAILED)).alias("f"),
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(_is("status", SUCCESS), F.col("row_count"))).alias("rows"),
-    ).repartition("batch_date")
+    )
     per_job = per_table.groupBy("batch_date", "job_name").agg(
         F.count(F.lit(1)).alias("tables"), F.sum("s").alias("s"), F.sum("f").alias("f"),
         F.sum("n").alias("n"), F.sum("rows").alias("rows"),
@@ -314,11 +315,10 @@ def call_reasons(log: DataFrame) -> DataFrame:
 def control_quality_audit(log: DataFrame) -> DataFrame:
     """Calls that break the completion table's rules, one row per seq, with
     all reasons and the number of copies delivered."""
-    flagged = call_reasons(log)
-    return (
-        flagged.groupBy("seq")
-        .agg(F.first("reasons").alias("reasons"), F.count(F.lit(1)).cast("int").alias("n_copies"))
-        .where(F.size("reasons") > 0)
+    # Copies of a call are equal and break the same rules.
+    flagged = call_reasons(log).where(F.size("reasons") > 0)
+    return flagged.groupBy("seq").agg(
+        F.first("reasons").alias("reasons"), F.count(F.lit(1)).cast("int").alias("n_copies")
     )
 
 

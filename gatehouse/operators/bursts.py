@@ -10,16 +10,20 @@ the previous non-empty bucket ended more than a gap earlier. Bursts therefore
 follow from each bucket's first and last instant and its count -- a hash
 aggregate with a map-side partial phase, so a hot bucket costs one partial
 row per task -- and one ordered pass over the bucket summary, which has a row
-per gap-wide slice of time that holds calls, not a row per call."""
+per gap-wide slice of time that holds calls, not a row per call. That pass runs
+in ranges of buckets, so that a long log isn't ordered in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.audits import distinct_calls
+from gatehouse.operators.sequences import with_previous, with_running
 
 DEFAULT_GAP_SECONDS = 120
+# Buckets ordered together in one task.
+BUCKET_RANGE = 1 << 16
 
 
 def bursts(events: DataFrame, time_col: str, gap_seconds: int = DEFAULT_GAP_SECONDS,
@@ -32,11 +36,11 @@ def bursts(events: DataFrame, time_col: str, gap_seconds: int = DEFAULT_GAP_SECO
     buckets = events.groupBy(*keys, F.floor(t / F.lit(gap_us)).alias("b")).agg(
         F.min(t).alias("first"), F.max(t).alias("last"), F.count(F.lit(1)).alias("n")
     )
-    order = Window.partitionBy(*keys).orderBy("b")
-    prev_last = F.lag("last").over(order)
-    starts = buckets.withColumn(
+    prev_last = F.col("prev_last")
+    marked = with_previous(buckets, keys, ["b"], ["last"], BUCKET_RANGE).withColumn(
         "_start", (prev_last.isNull() | (F.col("first") - prev_last > F.lit(gap_us))).cast("int")
-    ).withColumn("_burst", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    starts = with_running(marked, keys, ["b"], "_start", "_burst", BUCKET_RANGE)
     return starts.groupBy(*keys, "_burst").agg(
         F.min("first").alias("start"), F.max("last").alias("end"), F.sum("n").alias("n_updates")
     ).select(

@@ -134,6 +134,12 @@ def apply_calls(stored: DataFrame, log: DataFrame, since: str | None = None) ->
     return upsert_actions(stored, log, since).drop("action")
 
 
+def replace_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The completion table with `rows` in place of all stored rows of their keys."""
+    others = stored.select(*COMPLETION_COLUMNS).join(rows.select(*KEY).distinct(), KEY, "left_anti")
+    return others.select(*COMPLETION_COLUMNS).unionByName(rows.select(*COMPLETION_COLUMNS))
+
+
 def rebuild_completions(log: DataFrame) -> DataFrame:
     """The completion table from the whole log alone, one row per called key."""
     return _latest_rows(log, None)

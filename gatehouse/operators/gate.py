@@ -36,10 +36,6 @@ from gatehouse.operators.completion import SUCCESS
 
 DEFAULT_LOOKBACK_DAYS = 3
 
-# A guard, not a cap: more distinct candidate dates than this would mean the
-# date column holds garbage, and the gate refuses to run rather than explode.
-MAX_CANDIDATE_DATES = 100_000
-
 DECISIONS = ("already_triggered", "ready", "breached", "waiting")
 
 
@@ -98,11 +94,8 @@ def candidate_batches(
 
 
 def date_list(dates: DataFrame) -> list[dt.date]:
-    """Gather a calendar-bounded set of dates, checking its size first."""
-    bounded = dates.select("batch_date").distinct()
-    rows = bounded.limit(MAX_CANDIDATE_DATES + 1).collect()
-    if len(rows) > MAX_CANDIDATE_DATES:
-        raise ValueError(f"more than {MAX_CANDIDATE_DATES} distinct business dates to evaluate")
+    """The distinct dates in order; the calendar bounds their number."""
+    rows = dates.select("batch_date").where(F.col("batch_date").isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.dates import iso_date
+from gatehouse.functions.dates import instant, iso_date
 from gatehouse.operators import gate
 from gatehouse.operators.audits import call_reasons
+from gatehouse.operators.completion import COMPLETION_SCHEMA
 from gatehouse.plans.gate_run import GateRunResult, run_gate
 from gatehouse.sources.control_store import ControlStore
 
@@ -28,6 +30,33 @@ def record_completions(store: ControlStore, log: DataFrame) -> DataFrame:
     return store.completion()
 
 
+def record_completion(
+    store: ControlStore,
+    job_name: str,
+    table_name: str,
+    batch_date: str,
+    status: str,
+    row_count: int | None = None,
+    source_version: int | None = None,
+    run_id: str | None = None,
+    completed_at: dt.datetime | str | None = None,
+) -> DataFrame:
+    """Record one load's outcome, as the last task of a bronze job does.
+
+    The row replaces all stored rows of its business date, job and table,
+    whatever their outcome or time; arguments left out are stored as null, the
+    time as now. `batch_date` must be YYYY-MM-DD naming a real date, else
+    ValueError is raised and nothing is written. Returns the completion table."""
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", batch_date):
+        raise ValueError(f"not a YYYY-MM-DD date: {batch_date!r}")
+    day = dt.date.fromisoformat(batch_date)
+    when = instant(completed_at) if completed_at is not None else dt.datetime.now(dt.timezone.utc)
+    row = (day, job_name, table_name, status, row_count, source_version, run_id, when)
+    with store.writer():
+        store.replace(store.spark.createDataFrame([row], COMPLETION_SCHEMA))
+    return store.completion()
+
+
 def screen_calls(store: ControlStore, log: DataFrame) -> DataFrame:
     """Screen calls before they are applied: calls breaking a completion-table
     rule go to the 'call_audit' quarantine table with all their reasons (once
@@ -71,8 +100,8 @@ def gate_run(
     lookback_days: int = gate.DEFAULT_LOOKBACK_DAYS,
     job_registry: DataFrame | None = None,
     env: str = "prod",
-    unusable_ids: str = "stop",
+    strict_ids: bool = True,
     fail_on_breach: bool = True,
 ) -> GateRunResult:
     """The scheduled gate run; see `gatehouse.plans.gate_run`."""
-    return run_gate(store, manifest, as_of, run_id, lookback_days, job_registry, env, unusable_ids, fail_on_breach)
+    return run_gate(store, manifest, as_of, run_id, lookback_days, job_registry, env, strict_ids, fail_on_breach)

@@ -1,7 +1,7 @@
 """The scheduled gate run against a control store.
 
-1. Check the deployed job ids (`registry_check`); by default any unusable id
-   stops the run before anything is evaluated.
+1. Check the deployed job ids (`registry_check`) and report the jobs without a
+   usable one; by default they stop the run before anything is evaluated.
 2. Under the store's writer lock, decide every recent pair and freeze the
    decisions in the checkpoint folder, so the append below cannot change them.
 3. Append the 'ready' pairs to the ledger, stamped with `as_of` and `run_id`.
@@ -42,7 +42,7 @@ class GateRunResult:
     released: DataFrame
     n_breaches: int
     message: str
-    held_back: list[str]
+    unusable_ids: list[str]
     alert_summary: list[dict]
 
 
@@ -54,24 +54,21 @@ def run_gate(
     lookback_days: int = gate.DEFAULT_LOOKBACK_DAYS,
     job_registry: DataFrame | None = None,
     env: str = "prod",
-    unusable_ids: str = "stop",
+    strict_ids: bool = True,
     fail_on_breach: bool = True,
 ) -> GateRunResult:
     """Release every ready pair once and report breaches.
 
-    `unusable_ids` says what a silver job without a usable id does: 'stop'
-    fails the run before evaluating; 'hold' keeps only those jobs out of this
-    run (they cannot be launched) and releases the others."""
+    Silver jobs without a usable id fail the run before it evaluates anything;
+    with `strict_ids` False they are only reported, and hold nothing back."""
     now = instant(as_of)
-    held: list[str] = []
+    unusable: list[str] = []
     if job_registry is not None:
         bad = registry.registry_check(manifest, job_registry, env).where(F.col("status") != "ok")
-        held = sorted(r["silver_job"] for r in bad.select("silver_job").collect())
-        if held and unusable_ids == "stop":
-            raise UnusableJobIds(f"silver jobs without a usable job id in {env}: {held}")
-        if held:
-            manifest = manifest.join(bad.select("silver_job"), "silver_job", "left_anti")
-    with store.writer():
+        unusable = sorted(r["silver_job"] for r in bad.select("silver_job").collect())
+        if unusable and strict_ids:
+            raise UnusableJobIds(f"silver jobs without a usable job id in {env}: {unusable}")
+    with store.writer(f"gate run {run_id}"):
         decisions = frozen(
             gate.gate_decisions(store.completion(), store.ledger(), manifest, now, lookback_days)
         )
@@ -84,4 +81,4 @@ def run_gate(
             summary = [r.asDict() for r in sla.sla_alert_report(breaches).orderBy("silver_job").collect()]
     if report["n_breaches"] and fail_on_breach:
         raise SlaBreach("SLA breach: " + report["message"], summary)
-    return GateRunResult(released, report["n_breaches"], report["message"], held, summary)
+    return GateRunResult(released, report["n_breaches"], report["message"], unusable, summary)

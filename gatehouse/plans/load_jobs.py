@@ -4,15 +4,16 @@ quarantine tables and one audited completion call per business date."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.dates import instant, instant_column
-from gatehouse.operators.gate import date_list
+from gatehouse.plans.control_jobs import record_completion
 from gatehouse.plans.inputs import LoadAuditInputs
 from gatehouse.sources import landing
-from gatehouse.sources.control_store import ControlStore, by_date
+from gatehouse.sources.control_store import ControlStore, by_date, path_exists
 from gatehouse.sources.warehouse import frozen, scratch_path
 
 DEFAULT_JOB = "bronze_taxi_trips"
@@ -23,36 +24,69 @@ class LoadFailed(RuntimeError):
     """Raised after recording when some business dates failed to load."""
 
 
-def _path_date(path: str = "path"):
-    return F.to_date(F.regexp_extract(path, landing.PATH_DATE, 1))
-
-
 def write_bronze(loaded: DataFrame, bronze_path: str) -> int:
-    """Write loaded records partitioned by business date, replacing only the
-    dates present; returns the rows written, counted during the write."""
-    seen = Observation("bronze_rows")
-    observed = by_date(loaded).observe(seen, F.count(F.lit(1)).alias("n"))
+    """Add loaded records, with the `path` they come from, to the bronze table;
+    returns how many. Rows of an earlier upload of the same path are replaced,
+    all others stay. Only the business dates present are rewritten."""
+    spark = loaded.sparkSession
+    rows = loaded
+    if path_exists(spark, bronze_path):
+        dates = loaded.select(F.col("batch_date").alias("_date")).distinct()
+        stored = spark.read.schema(loaded.schema).parquet(bronze_path)
+        others = stored.join(dates, F.col("batch_date").eqNullSafe(F.col("_date")), "left_semi")
+        rows = frozen(others.join(loaded.select("path").distinct(), "path", "left_anti").unionByName(loaded))
     (
-        observed.write.mode("overwrite")
+        by_date(rows).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date")
         .parquet(bronze_path)
     )
-    return int(seen.get["n"])
+    return loaded.count()
+
+
+def _quarantine(store: ControlStore, read: DataFrame) -> None:
+    store.quarantine("trip_files", landing.bad_files(read), "file_id")
+    records = landing.bad_records(read).withColumn("_id", F.concat_ws("#", "file_id", "record_no"))
+    store.quarantine("trip_records", records, "_id")
 
 
 def load_landing(store: ControlStore, files: DataFrame, bronze_path: str) -> DataFrame:
     """Load the latest upload of each path: good records to the bronze table,
-    bad records and whole bad files to quarantine tables. Returns the loaded
-    records as written."""
-    loaded, bad_records, bad_files = landing.ingest_landing(files)
-    loaded = frozen(loaded)
-    store.quarantine("trip_files", bad_files, "file_id")
-    store.quarantine(
-        "trip_records", bad_records.withColumn("_id", F.concat_ws("#", "file_id", "record_no")), "_id"
-    )
-    write_bronze(loaded, bronze_path)
-    return loaded
+    bad records and whole bad files to quarantine tables. Every body is parsed
+    once. Returns the loaded records."""
+    read = frozen(landing.read_uploads(files))
+    _quarantine(store, read)
+    write_bronze(read.where(F.col("problem").isNull()).drop("problem"), bronze_path)
+    return landing.loaded_records(read)
+
+
+def landing_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a folder's uploaded trip files into a fresh bronze table under the
+    shared folder, with its quarantine tables."""
+    root = scratch_path(spark, "trip-ingest")
+    return load_landing(ControlStore(spark, root), LoadAuditInputs(spark, data_dir).landing, f"{root}/bronze_trips")
+
+
+def audited_load(
+    store: ControlStore,
+    load: Callable[[], int],
+    job_name: str,
+    table_name: str,
+    batch_date: str,
+    run_id: str | None = None,
+) -> int:
+    """Run any table's load and record its outcome as a completion.
+
+    `load` writes the table and returns the number of rows written. When it
+    raises, 'failed' is recorded first and the error is raised again."""
+    call = {"job_name": job_name, "table_name": table_name, "batch_date": batch_date, "run_id": run_id}
+    try:
+        rows = load()
+    except Exception:
+        record_completion(store, status="failed", **call)
+        raise
+    record_completion(store, status="success", row_count=rows, **call)
+    return rows
 
 
 def audited_ingest(
@@ -66,50 +100,51 @@ def audited_ingest(
     raise_on_failure: bool = True,
 ) -> DataFrame:
     """Load every business date's trip files as one load per date and record
-    its outcome as a completion call: 'success' with the rows loaded when no
-    file of the date was quarantined whole, else 'failed' with no row count.
-    Successful dates are written to the bronze table. Returns one row per
-    date: batch_date, job_name, table_name, status, row_count. When a date
-    failed, `LoadFailed` is raised after everything is recorded."""
+    its outcome as a completion: 'success' with the rows loaded when no file of
+    the date was quarantined whole, else 'failed' with no row count. Successful
+    dates are written to the bronze table. Returns one row per date: batch_date,
+    job_name, table_name, status, row_count. When a date failed, `LoadFailed` is
+    raised after everything is recorded; when reading or writing itself raises,
+    every date is recorded as failed and the error is raised again."""
     now = instant(as_of) if as_of is not None else dt.datetime.now(dt.timezone.utc)
-    latest = landing.latest_uploads(files)
-    loaded, bad_records, bad_files = landing.ingest_landing(files)
-    dates = latest.select(_path_date().alias("batch_date")).where(F.col("batch_date").isNotNull()).distinct()
-    failed = bad_files.select(_path_date().alias("batch_date")).distinct().withColumn("_failed", F.lit(True))
-    counts = loaded.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n"))
-    outcome = frozen(
-        dates.join(failed, "batch_date", "left").join(counts, "batch_date", "left").select(
-            "batch_date",
-            F.lit(job_name).alias("job_name"),
-            F.lit(table_name).alias("table_name"),
-            F.when(F.col("_failed"), F.lit("failed")).otherwise(F.lit("success")).alias("status"),
-            F.when(F.col("_failed"), F.lit(None)).otherwise(F.coalesce("n", F.lit(0))).cast("long").alias("row_count"),
+    dates = files.select(landing.upload_date(F.col("path")).alias("batch_date")).where(F.col("batch_date").isNotNull()).distinct()
+
+    def outcomes(failed: Column, row_count: Column, by_day: DataFrame) -> DataFrame:
+        return frozen(
+            by_day.select(
+                "batch_date",
+                F.lit(job_name).alias("job_name"),
+                F.lit(table_name).alias("table_name"),
+                F.when(failed, F.lit("failed")).otherwise(F.lit("success")).alias("status"),
+                F.when(~failed, row_count).cast("long").alias("row_count"),
+            )
         )
-    )
-    good_dates = date_list(outcome.where(F.col("status") == "success"))
-    good = frozen(loaded.where(F.col("batch_date").isin(good_dates)))
-    written = write_bronze(good, bronze_path) if good_dates else 0
-    expected = outcome.agg(F.coalesce(F.sum("row_count"), F.lit(0))).first()[0]
-    if written != expected:
-        raise RuntimeError(f"wrote {written} rows but counted {expected}")
-    store.quarantine("trip_files", bad_files, "file_id")
-    store.quarantine(
-        "trip_records", bad_records.withColumn("_id", F.concat_ws("#", "file_id", "record_no")), "_id"
-    )
-    # Arrival numbers: the run's clock in microseconds, plus the call's rank by
-    # date. The outcome has one row per business date, so the ranking is small.
-    micros = (now - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
-    by_date = Window.orderBy("batch_date")
-    calls = outcome.select(
-        (F.lit(micros) + F.row_number().over(by_date) - 1).cast("long").alias("seq"),
-        F.col("batch_date").cast("string").alias("batch_date"),
-        "job_name", "table_name", "status", "row_count",
-        F.lit(None).cast("long").alias("source_version"),
-        F.lit(run_id).cast("string").alias("run_id"),
-        instant_column(now).alias("completed_at"),
-    )
-    with store.writer():
-        store.apply_calls(calls)
+
+    def record(outcome: DataFrame) -> None:
+        row = outcome.select(
+            "*",
+            F.lit(None).cast("long").alias("source_version"),
+            F.lit(run_id).cast("string").alias("run_id"),
+            instant_column(now).alias("completed_at"),
+        )
+        with store.writer():
+            store.replace(row)
+
+    try:
+        read = frozen(landing.read_uploads(files))
+        whole = F.col("problem").isNotNull() & (F.col("problem") != landing.BAD_RECORD)
+        counts = read.groupBy("batch_date").agg(
+            F.count_if(whole).alias("bad"), F.count_if(F.col("problem").isNull()).alias("n")
+        )
+        by_day = dates.join(counts, "batch_date", "left")
+        outcome = outcomes(F.coalesce("bad", F.lit(0)) > 0, F.coalesce("n", F.lit(0)), by_day)
+        good = read.join(outcome.where(F.col("status") == "success").select("batch_date"), "batch_date", "left_semi")
+        write_bronze(good.where(F.col("problem").isNull()).select(read.columns).drop("problem"), bronze_path)
+        _quarantine(store, read)
+    except Exception:
+        record(outcomes(F.lit(True), F.lit(None), dates))
+        raise
+    record(outcome)
     n_failed = outcome.where(F.col("status") == "failed").count()
     if n_failed and raise_on_failure:
         raise LoadFailed(f"{n_failed} business dates failed to load")

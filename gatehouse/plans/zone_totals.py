@@ -1,15 +1,9 @@
 """Fare totals per pickup ZIP kept up to date one pickup date at a time.
 
-The store under `root` holds:
-  zone_totals    (pickup_zip, total_fare decimal, zip_bucket), Parquet
-                 partitioned by `zip_bucket`, a hash bucket of the ZIP
-  applied_dates  (pickup_date) for every increment already applied
-
-An increment adds one date's non-null fares to the totals of the ZIPs it
-touches. Only the buckets holding touched ZIPs are rewritten, and a date that
-is already applied changes nothing, so a rerun is harmless. Since increments
-only add, applying several new dates in one job equals applying them one by
-one, which `catch_up` uses."""
+The store holds one partition per applied pickup date with that date's totals
+per ZIP, and the totals over all dates are summed up when they are read. A
+date's partition is written whole, so applying a date again, or after a run
+that was stopped while writing, gives the same totals."""
 
 from __future__ import annotations
 
@@ -23,69 +17,42 @@ from gatehouse.operators.gate import date_list
 from gatehouse.operators.trips import CENTS
 from gatehouse.plans.inputs import LoadAuditInputs
 from gatehouse.sources.control_store import path_exists
-from gatehouse.sources.warehouse import frozen, scratch_path
-
-N_BUCKETS = 16
-TOTALS_SCHEMA = "pickup_zip int, total_fare decimal(38,2), zip_bucket int"
-
+from gatehouse.sources.warehouse import scratch_path
 
-def _bucket(zip_col):
-    return F.pmod(F.coalesce(zip_col, F.lit(-1)), F.lit(N_BUCKETS)).cast("int")
+TOTALS_SCHEMA = "pickup_zip int, total_fare decimal(38,2), pickup_date date"
 
 
 class ZoneTotals:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.totals_path = f"{root.rstrip('/')}/zone_totals"
-        self.dates_path = f"{root.rstrip('/')}/applied_dates"
+        self.path = f"{root.rstrip('/')}/zone_totals"
+
+    def _stored(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], TOTALS_SCHEMA)
+        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self.path)
 
     def totals(self) -> DataFrame:
-        if not path_exists(self.spark, self.totals_path):
-            return self.spark.createDataFrame([], "pickup_zip int, total_fare double")
-        stored = self.spark.read.schema(TOTALS_SCHEMA).parquet(self.totals_path)
-        return stored.select("pickup_zip", F.col("total_fare").cast("double").alias("total_fare"))
+        """(pickup_zip, total_fare) over all applied dates."""
+        return self._stored().groupBy("pickup_zip").agg(F.sum("total_fare").cast("double").alias("total_fare"))
 
     def applied(self) -> list[dt.date]:
-        if not path_exists(self.spark, self.dates_path):
-            return []
-        return date_list(self.spark.read.parquet(self.dates_path).withColumnRenamed("pickup_date", "batch_date"))
+        return date_list(self._stored().select(F.col("pickup_date").alias("batch_date")))
 
     def apply(self, trips: DataFrame, dates: list[dt.date]) -> None:
-        """Add the trips of the given pickup dates that are not applied yet."""
-        new = sorted(set(dates) - set(self.applied()))
-        if not new:
+        """Store the totals of the given pickup dates, replacing what is there for them."""
+        if not dates:
             return
         day = utc_date("tpep_pickup_datetime")
-        increment = (
-            trips.where(day.isin(new))
-            .groupBy("pickup_zip")
-            .agg(F.sum(F.col("fare_amount").cast(CENTS)).alias("add"))
-            .withColumn("zip_bucket", _bucket(F.col("pickup_zip")))
-        )
-        inc = frozen(increment)
-        touched = sorted(r[0] for r in inc.select("zip_bucket").distinct().collect())
-        if path_exists(self.spark, self.totals_path):
-            old = self.spark.read.schema(TOTALS_SCHEMA).parquet(self.totals_path).where(
-                F.col("zip_bucket").isin(touched)
-            )
-        else:
-            old = self.spark.createDataFrame([], TOTALS_SCHEMA)
-        merged = old.alias("o").join(
-            inc.alias("i"), F.col("o.pickup_zip").eqNullSafe(F.col("i.pickup_zip")), "full_outer"
-        ).select(
-            F.coalesce("o.pickup_zip", "i.pickup_zip").alias("pickup_zip"),
-            F.when(F.col("o.total_fare").isNull() & F.col("i.add").isNull(), F.lit(None))
-            .otherwise(F.coalesce("o.total_fare", F.lit(0)) + F.coalesce("i.add", F.lit(0)))
-            .cast("decimal(38,2)").alias("total_fare"),
-            F.coalesce("o.zip_bucket", "i.zip_bucket").alias("zip_bucket"),
+        totals = (
+            trips.where(day.isin(dates))
+            .groupBy("pickup_zip", day.alias("pickup_date"))
+            .agg(F.sum(F.col("fare_amount").cast(CENTS)).cast("decimal(38,2)").alias("total_fare"))
         )
-        rows = frozen(merged)
         (
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("zip_bucket").parquet(self.totals_path)
-        )
-        self.spark.createDataFrame([(d,) for d in new], "pickup_date date").write.mode("append").parquet(
-            self.dates_path
+            totals.hint("rebalance", "pickup_date").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("pickup_date").parquet(self.path)
         )
 
 
@@ -94,31 +61,28 @@ def pickup_dates(trips: DataFrame) -> list[dt.date]:
 
 
 def apply_increment(store: ZoneTotals, trips: DataFrame, date: dt.date) -> DataFrame:
-    """Apply one pickup date and return the stored totals."""
+    """Apply one pickup date and return the totals."""
     store.apply(trips, [date])
     return store.totals()
 
 
 def catch_up(store: ZoneTotals, trips: DataFrame, until: dt.date | None = None) -> DataFrame:
     """Apply every pickup date not applied yet (up to `until`) in one job."""
-    dates = [d for d in pickup_dates(trips) if until is None or d <= until]
-    store.apply(trips, dates)
+    done = set(store.applied())
+    store.apply(trips, [d for d in pickup_dates(trips) if d not in done and (until is None or d <= until)])
     return store.totals()
 
 
 def zone_totals_incremental(spark: SparkSession, data_dir: str, daily_tail: int = 3) -> DataFrame:
     """Build the totals for a folder's trips incrementally in a fresh store:
     all but the last `daily_tail` pickup dates in one catch-up, then the last
-    dates one increment at a time, then the last date again (a no-op).
-    Returns the stored totals, equal to `fare_by_zip` over all trips."""
+    dates one increment at a time. Equal to `fare_by_zip` over all trips."""
     trips = LoadAuditInputs(spark, data_dir).trips
     store = ZoneTotals(spark, scratch_path(spark, "zone-totals"))
     dates = pickup_dates(trips)
-    head, tail = dates[:-daily_tail] if daily_tail else dates, dates[-daily_tail:] if daily_tail else []
-    if head:
-        catch_up(store, trips, head[-1])
+    tail = dates[-daily_tail:] if daily_tail else []
+    if len(dates) > len(tail):
+        catch_up(store, trips, dates[-len(tail) - 1])
     for d in tail:
         apply_increment(store, trips, d)
-    if tail:
-        apply_increment(store, trips, tail[-1])
     return store.totals()

@@ -1,20 +1,26 @@
-"""The two control tables kept under one storage root:
+"""The control tables kept under one storage root, Parquet partitioned by batch_date:
 
-  <root>/completion   the completion table, Parquet partitioned by batch_date
-  <root>/ledger       the release ledger, Parquet partitioned by batch_date
+  <root>/completion   the completion table
+  <root>/ledger       the release ledger
+  <root>/applied      per completion key, the arrival number of the last logged
+                      call that was applied, so that an old call that arrives
+                      again never undoes a newer one
 
 Parquet has no MERGE, so an upsert rewrites whole `batch_date` partitions:
 the rows of every touched date are rebuilt (stored rows carried over, called
 keys replaced), materialised in the checkpoint folder, and written back with
 dynamic partition overwrite. Dates the calls did not touch are never
 rewritten. Neither step is atomic, so one writer at a time holds the root's
-lock file, created with the Hadoop file system's exclusive create.
+lock file, created with the Hadoop file system's exclusive create. The file
+names its owner, so a job that was killed while it held the lock takes it over
+when it is started again.
 """
 
 from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +30,20 @@ from gatehouse.functions.dates import instant_column
 from gatehouse.operators.completion import (
     COMPLETION_COLUMNS,
     COMPLETION_SCHEMA,
+    KEY,
     LEDGER_COLUMNS,
     LEDGER_SCHEMA,
-    apply_calls,
+    latest_completions,
     rebuild_completions,
-    valid_calls,
+    replace_rows,
 )
 from gatehouse.operators.gate import date_list
 from gatehouse.sources.warehouse import frozen
 
 
+APPLIED_SCHEMA = "batch_date date, job_name string, table_name string, applied_seq bigint"
+
+
 class StoreBusy(RuntimeError):
     """Another writer holds the control store."""
 
@@ -61,6 +71,7 @@ class ControlStore:
         self.root = root.rstrip("/")
         self.completion_path = f"{self.root}/completion"
         self.ledger_path = f"{self.root}/ledger"
+        self.applied_path = f"{self.root}/applied"
         self.lock_path = f"{self.root}/_writer.lock"
 
     # -- creation -----------------------------------------------------------
@@ -102,21 +113,35 @@ class ControlStore:
     # -- writing ------------------------------------------------------------
 
     @contextlib.contextmanager
-    def writer(self) -> Iterator[None]:
-        """Hold the store's lock for one writer; the lock file is removed
-        when the block ends. A writer killed inside the block leaves the file
-        behind; remove it by hand once no writer is running."""
+    def writer(self, owner: str | None = None) -> Iterator[None]:
+        """Hold the store's lock for one writer; the lock file is removed when
+        the block ends. A writer killed inside the block leaves the file behind:
+        one with the same `owner` then takes it over, others find the store busy."""
+        owner = owner or uuid.uuid4().hex
         p, fs = _hadoop_path(self.spark, self.lock_path)
         try:
             stream = fs.create(p, False)
+            stream.writeUTF(owner)
+            stream.close()
         except Exception as err:
-            raise StoreBusy(f"another writer holds {self.lock_path}") from err
-        stream.close()
+            if self._lock_owner() != owner:
+                raise StoreBusy(f"another writer holds {self.lock_path}") from err
         try:
             yield
         finally:
             fs.delete(p, False)
 
+    def _lock_owner(self) -> str | None:
+        p, fs = _hadoop_path(self.spark, self.lock_path)
+        try:
+            stream = fs.open(p)
+            try:
+                return stream.readUTF()
+            finally:
+                stream.close()
+        except Exception:  # released meanwhile, or its owner was killed before naming itself
+            return None
+
     def _overwrite_dates(self, rows: DataFrame, path: str) -> None:
         (
             by_date(rows).write.mode("overwrite")
@@ -125,18 +150,38 @@ class ControlStore:
             .parquet(path)
         )
 
-    def apply_calls(self, log: DataFrame) -> DataFrame:
-        """Apply logged calls: each valid call's key gets the last call's row;
-        only the business dates that received valid calls are rewritten.
-        Returns the rows written (the new contents of those dates)."""
-        touched = date_list(valid_calls(log).select("batch_date").distinct())
+    def applied(self) -> DataFrame:
+        if not path_exists(self.spark, self.applied_path):
+            return self.spark.createDataFrame([], APPLIED_SCHEMA)
+        return self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Put completion rows in place of all stored rows of their keys; only
+        their business dates are rewritten. Returns the new contents of those dates."""
+        touched = date_list(rows.select("batch_date").distinct())
         if not touched:
             return self.spark.createDataFrame([], COMPLETION_SCHEMA)
         stored = self.completion().where(F.col("batch_date").isin(touched))
-        rebuilt = frozen(apply_calls(stored, log).select(*COMPLETION_COLUMNS))
+        rebuilt = frozen(replace_rows(stored, rows))
         self._overwrite_dates(rebuilt, self.completion_path)
         return rebuilt
 
+    def apply_calls(self, log: DataFrame) -> DataFrame:
+        """Apply logged calls: each valid call's key gets the last call's row,
+        unless that call or a later one was applied before. Returns the rows
+        written (the new contents of the dates that changed)."""
+        last = latest_completions(log).join(self.applied(), KEY, "left")
+        new = frozen(last.where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))))
+        rebuilt = self.replace(new)
+        touched = date_list(new.select("batch_date").distinct())
+        if touched:
+            marks = self.applied().where(F.col("batch_date").isin(touched)).unionByName(
+                new.select(*KEY, F.col("seq").alias("applied_seq"))
+            )
+            marks = frozen(marks.groupBy(*KEY).agg(F.max("applied_seq").alias("applied_seq")))
+            self._overwrite_dates(marks, self.applied_path)
+        return rebuilt
+
     def rebuild(self, log: DataFrame) -> DataFrame:
         """Replace the whole completion table with the one the log alone gives."""
         rebuilt = frozen(rebuild_completions(log).select(*COMPLETION_COLUMNS))

@@ -38,7 +38,7 @@ def completion_stream_upsert(
     replayed batch or a call delivered twice changes nothing."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with store.writer():
+        with store.writer(checkpoint):
             _apply_batch(store, batch)
 
     return _start(calls, handle, checkpoint, available_now, interval)
@@ -64,7 +64,7 @@ def gate_on_update(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         now = as_of if as_of is not None else dt.datetime.now(dt.timezone.utc)
-        with store.writer():
+        with store.writer(checkpoint):
             _apply_batch(store, batch)
             decisions = gate.gate_decisions(store.completion(), store.ledger(), manifest, now, lookback_days)
             store.append_releases(gate.ready_batches(decisions), now, f"{STREAM_RUN_PREFIX}{batch_id}")
@@ -103,7 +103,7 @@ def breach_watch(
         if path_exists(store.spark, clock_path):
             seen = max(seen, store.spark.read.parquet(clock_path).first()["clock_us"])
         clock = EPOCH + dt.timedelta(microseconds=seen)
-        with store.writer():
+        with store.writer(checkpoint):
             _apply_batch(store, batch)
             decisions = gate.gate_decisions(store.completion(), store.ledger(), manifest, clock, lookback_days)
             breached = gate.sla_breaches(decisions)

@@ -42,13 +42,11 @@ def landing_file_stream(
     replaces its own output instead of adding to it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loaded, bad_records, bad_files = landing.ingest_landing(batch, latest_only=False)
-        loaded = frozen(loaded)
-        store.quarantine("trip_files", bad_files, "file_id")
-        store.quarantine(
-            "trip_records", bad_records.withColumn("_id", F.concat_ws("#", "file_id", "record_no")), "_id"
-        )
-        loaded.write.mode("overwrite").parquet(f"{bronze_path}/stream_batch={batch_id}")
+        read = frozen(landing.read_uploads(batch, latest_only=False))
+        store.quarantine("trip_files", landing.bad_files(read), "file_id")
+        records = landing.bad_records(read).withColumn("_id", F.concat_ws("#", "file_id", "record_no"))
+        store.quarantine("trip_records", records, "_id")
+        landing.loaded_records(read).write.mode("overwrite").parquet(f"{bronze_path}/stream_batch={batch_id}")
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

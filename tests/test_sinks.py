@@ -127,7 +127,7 @@ def test_trigger_append_twice_adds_nothing(spark, scratch):
     assert first == second == 1
 
 
-def test_registry_stop_and_hold(spark, scratch):
+def test_registry_stops_or_only_reports(spark, scratch):
     store = new_store(spark, scratch)
     manifest = _gate_inputs(spark, store).unionByName(
         spark.createDataFrame([("x", ["a"], 9, 0)], MANIFEST_SCHEMA)
@@ -140,21 +140,99 @@ def test_registry_stop_and_hold(spark, scratch):
         control_jobs.gate_run(store, manifest, "2024-01-11 12:00:00", "r", job_registry=registry)
     assert store.ledger().count() == 0
     result = control_jobs.gate_run(store, manifest, "2024-01-11 12:00:00", "r", job_registry=registry,
-                                   unusable_ids="hold")
-    assert result.held_back == ["x"]
-    assert [r.silver_job for r in result.released.collect()] == ["s"]
+                                   strict_ids=False)
+    assert result.unusable_ids == ["x"]
+    assert sorted({r.silver_job for r in result.released.collect()}) == ["s", "x"]
 
 
 def test_writer_lock_is_exclusive(spark, scratch):
     store = new_store(spark, scratch)
+    with store.writer("a"):
+        for owner in (None, "b"):
+            with pytest.raises(StoreBusy):
+                with store.writer(owner):
+                    pass
     with store.writer():
-        with pytest.raises(StoreBusy):
-            with store.writer():
-                pass
-    with store.writer():
         pass
 
 
+def test_killed_writer_takes_its_lock_over(spark, scratch):
+    store = new_store(spark, scratch)
+    killed = store.writer("stream")
+    killed.__enter__()  # never left, as when the process is killed
+    with pytest.raises(StoreBusy):
+        with store.writer("other"):
+            pass
+    with store.writer("stream"):
+        pass
+    with store.writer("other"):
+        pass
+
+
+def test_old_call_delivered_again_changes_nothing(spark, scratch):
+    store = new_store(spark, scratch)
+    call = lambda seq, status: (seq, "2024-01-10", "a", "t", status, None, None, None, ts("2024-01-10 10:00:00"))
+    for seq, status in [(1, "success"), (2, "failed"), (1, "success")]:
+        control_jobs.record_completions(store, spark.createDataFrame([call(seq, status)], LOG_SCHEMA))
+        stored = [r.status for r in store.completion().collect()]
+    assert stored == ["failed"]
+
+
+def test_record_completion_from_plain_arguments(spark, scratch):
+    store = new_store(spark, scratch)
+    control_jobs.record_completion(store, "a", "t", "2024-01-10", "success", row_count=3)
+    control_jobs.record_completion(store, "a", "u", "2024-01-10", "success")
+    out = control_jobs.record_completion(store, "a", "t", "2024-01-10", "failed", completed_at="2024-01-01 00:00:00")
+    assert [(r[2], r[3], r[4]) for r in rows(out)] == [("t", "failed", None), ("u", "success", None)]
+    for text in ("2024-1-10", "2024-02-30", "20240110"):
+        with pytest.raises(ValueError):
+            control_jobs.record_completion(store, "a", "t", text, "success")
+
+
+def test_audited_load_records_then_raises(spark, scratch):
+    from gatehouse.plans.load_jobs import audited_load
+
+    def broken():
+        raise OSError("no such source")
+
+    store = new_store(spark, scratch)
+    assert audited_load(store, lambda: 7, "j", "good", "2024-01-10") == 7
+    with pytest.raises(OSError):
+        audited_load(store, broken, "j", "bad", "2024-01-10")
+    assert [(r[2], r[3], r[4]) for r in rows(store.completion())] == [("bad", "failed", None), ("good", "success", 7)]
+
+
+def test_bronze_load_adds_files_and_replaces_newer_uploads(spark, scratch):
+    from gatehouse.plans import load_jobs
+
+    header = "tpep_pickup_datetime,tpep_dropoff_datetime,trip_distance,fare_amount,pickup_zip,dropoff_zip,notes"
+    line = "\r\n2026-09-01 10:00:00,2026-09-01 10:10:00,1.5,7.25,10023,10001,"
+    schema = "file_id bigint, path string, arrived_at timestamp, body string"
+    # Made-up uploads for the test: two files of one date, then the first again with more trips.
+    uploads = [(1, "x/2026-09-01/a.csv", 1), (2, "x/2026-09-01/b.csv", 2), (3, "x/2026-09-01/a.csv", 3), (4, "x/a.csv", 1)]
+    store = new_store(spark, scratch + "/store")
+    for file_id, path, n in uploads:
+        files = spark.createDataFrame([(file_id, path, ts("2026-09-02 00:00:00"), header + line * n + "\r\n")], schema)
+        load_jobs.load_landing(store, files, scratch + "/bronze")
+    ids = [r.file_id for r in spark.read.parquet(scratch + "/bronze").orderBy("file_id").collect()]
+    assert ids == [2, 2, 3, 3, 3, 4]
+
+
+def test_ingest_that_cannot_write_is_recorded_as_failed(spark, scratch, monkeypatch):
+    from gatehouse.plans import load_jobs
+
+    def full(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(load_jobs, "write_bronze", full)
+    files = spark.createDataFrame([(1, "x/2026-09-01/a.json", ts("2026-09-02 00:00:00"), "[]")],
+                                  "file_id bigint, path string, arrived_at timestamp, body string")
+    store = new_store(spark, scratch)
+    with pytest.raises(OSError):
+        load_jobs.audited_ingest(store, files, scratch + "/bronze", "run-1")
+    assert [(r[0], r[3]) for r in rows(store.completion())] == [("2026-09-01", "failed")]
+
+
 def test_refresh_reaches_derived_table(spark, scratch):
     trips = spark.createDataFrame(
         [(ts("2024-01-01 00:00:00"), ts("2024-01-01 00:10:00"), 1.0, 10.10, 10023, 1),

@@ -98,7 +98,7 @@ def test_landing_stream_loads_each_upload_once(spark, tmp_path, inputs):
     stream = sources.parquet_stream(spark, src, sources.LANDING_SCHEMA, 1)
     table_streams.landing_file_stream(store, stream, bronze, ckpt, available_now=True).awaitTermination()
     table_streams.landing_file_stream(store, stream, bronze, ckpt, available_now=True).awaitTermination()
-    expected, _, _ = landing.ingest_landing(files, latest_only=False)
+    expected = landing.loaded_records(landing.read_uploads(files, latest_only=False))
     assert bag(table_streams.loaded_trips(bronze, spark)) == bag(expected)
 
 
