@@ -3,7 +3,7 @@
 A document's signature holds, for each of COORDINATES hash functions, the
 smallest hash of its shingles. Two documents agree in a coordinate with the
 probability of their similarity. Documents are posted under coordinate and
-value; those that meet in AGREEING postings or more are compared as full sets.
+value, and those that meet are compared as full sets.
 
 Only a prefix of each signature is posted: of COORDINATES values, rarest first,
 two documents that agree in AGREEING must share one of the first
@@ -35,7 +35,8 @@ LEAST_SIMILARITY = 75
 # 34 happens to one such pair in twenty thousand.
 COORDINATES, AGREEING = 64, 34
 # Documents of a posting that are compared with each other in one task.
-BLOCK_DOCUMENTS = 1024
+BLOCK_DOCUMENTS = 512
+MATRIX_SHINGLES = 4096
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, COORDINATES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = np.random.default_rng(12).integers(0, 2**63, COORDINATES).astype(np.uint64)
@@ -112,26 +113,39 @@ def hub_pairs(posted: DataFrame) -> DataFrame:
     )
 
 
-def _agreeing(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one posting, or of two of its blocks, that agree often enough."""
-    signatures = np.stack(rows["signature"])
-    ids, groups, blocks = (rows[c].to_numpy() for c in ("doc_id", "component", "block"))
-    found = []
-    for k in range(len(ids) - 1):
-        rest = slice(k + 1, None)
-        apart = groups[rest] != groups[k]
-        if key[1] != key[2]:
-            apart &= blocks[rest] != blocks[k]
-        others = np.flatnonzero(apart) + k + 1
-        close = others[(signatures[others] == signatures[k]).sum(axis=1) >= AGREEING]
-        found.append(np.stack([np.full(len(close), ids[k]), ids[close]], axis=1))
-    pairs = np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64)
-    return pd.DataFrame(pairs, columns=["a", "b"])
-
-
-def remaining_pairs(posted: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b): documents of one posting that agree often enough and that the
-    groups found so far keep apart.
+def _linked(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect what is similar among the texts of one posting, or of
+    two of its blocks: at most one per document.
+
+    The sizes of all intersections come from products of a matrix that says
+    which text has which shingle."""
+    rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
+    sets = [s for _, texts in text_blocks(rows["text"], lower=True) for s in shingle_sets(texts)]
+    sizes = np.array([len(s) for s in sets])
+    shingles, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    shared = np.cumsum(counts > 1) - 1
+    held = counts[at] > 1
+    owners, at = owners[held], shared[at[held]]
+    order = np.argsort(at, kind="stable")
+    owners, at = owners[order], at[order]
+    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for begin in range(0, int((counts > 1).sum()), MATRIX_SHINGLES):
+        part = slice(*np.searchsorted(at, [begin, begin + MATRIX_SHINGLES]))
+        has = np.zeros((len(sets), MATRIX_SHINGLES), dtype=np.float32)
+        has[owners[part], at[part] - begin] = 1
+        both += has @ has.T
+    similar = 100 * both >= LEAST_SIMILARITY * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(similar, True)
+    groups, before = np.arange(len(sets)), None
+    while before is None or (groups != before).any():
+        before, groups = groups, np.where(similar, groups, len(sets)).min(axis=1)
+    ids = rows["doc_id"].to_numpy()
+    return pd.DataFrame({"a": ids, "b": ids[groups]})[groups != np.arange(len(sets))]
+
+
+def remaining_links(posted: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """(a, b): links in the postings whose documents aren't all in one group yet.
 
     Postings of the same documents are compared once. A large posting is cut
     into blocks, and each task compares two of them."""
@@ -155,8 +169,7 @@ def remaining_pairs(posted: DataFrame, sets: DataFrame, groups: DataFrame) -> Da
         .withColumn("first", F.least("block", "other"))
         .withColumn("second", F.greatest("block", "other"))
     )
-    signed = dealt.join(sets.select("doc_id", "signature"), "doc_id")
-    return signed.groupBy("value", "first", "second").applyInPandas(_agreeing, "a long, b long").distinct()
+    return dealt.join(texts, "doc_id").groupBy("value", "first", "second").applyInPandas(_linked, "a long, b long")
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,7 +214,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     links = stored(similar_pairs(hub_pairs(posted), active), "hub-links")
     groups = components(links)
-    more = stored(similar_pairs(remaining_pairs(posted, sets, groups), active), "more-links")
+    more = stored(remaining_links(posted, active, groups), "more-links")
     groups = components(links.union(more)).withColumnRenamed("id", "first")
     found = full.join(firsts, same_set).join(groups, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
