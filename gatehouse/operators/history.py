@@ -115,6 +115,27 @@ def sla_attainment(stored: DataFrame, log: DataFrame, manifest: DataFrame, dates
     return out.select("silver_job", "batch_date", "ready_seq", "ready_at", deadline.alias("deadline"), on_time.alias("on_time"))
 
 
+def missed_deadlines(
+    stored: DataFrame, log: DataFrame, manifest: DataFrame, ledger: DataFrame, dates: list[dt.date]
+) -> DataFrame:
+    """(silver_job, batch_date, deadline) for every gated silver job and given
+    date whose inputs weren't all successful at the deadline, judged by the
+    calls made until then, and that wasn't released by then either."""
+    pairs = for_each_date(gated_jobs(manifest).select("silver_job", "sla_hour_jst", "sla_minute_jst"), dates)
+    pairs = pairs.select("silver_job", "batch_date", deadline_at("batch_date", "sla_hour_jst", "sla_minute_jst").alias("deadline"))
+    states = initial_states(stored).unionByName(effective_changes(log))
+    ready = ready_intervals(readiness_changes(states, manifest, TIME_RANGE), TIME_RANGE)
+    at = F.unix_micros("deadline")
+    met = pairs.join(ready, ["silver_job", "batch_date"]).where(
+        (F.col("start") <= at) & (F.col("end").isNull() | (F.col("end") > at))
+    )
+    released = pairs.join(ledger.select("silver_job", "batch_date", "triggered_at"), ["silver_job", "batch_date"]).where(
+        F.col("triggered_at") <= F.col("deadline")
+    )
+    key = ["silver_job", "batch_date"]
+    return pairs.join(met.select(*key).unionByName(released.select(*key)).distinct(), key, "left_anti")
+
+
 def effective_changes(log: DataFrame) -> DataFrame:
     """State changes in time: at instant t a key takes the outcome of its
     highest-seq valid call with completed_at at or before t. A call changes

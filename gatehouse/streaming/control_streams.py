@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatehouse.functions.dates import instant_column, iso_date
-from gatehouse.operators import gate, sla
+from gatehouse.functions.dates import iso_date
+from gatehouse.operators import gate, history
+from gatehouse.operators.completion import COMPLETION_SCHEMA, valid_calls
 from gatehouse.sources.control_store import ControlStore, path_exists
 from gatehouse.sources.warehouse import frozen
+from gatehouse.streaming.sources import LOG_SCHEMA
 
 STREAM_RUN_PREFIX = "gate-stream-"
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -77,47 +79,76 @@ def stream_releases(store: ControlStore) -> DataFrame:
     return store.ledger().where(F.col("trigger_run_id").startswith(STREAM_RUN_PREFIX)).select("silver_job", "batch_date")
 
 
+class BreachWatch:
+    """Alerts for missed deadlines, each silver job and date once.
+
+    Under `<store>/breach_watch` it keeps the completion table as it was at the
+    start, the calls seen since, the instant up to which deadlines were judged,
+    and the alerts. A deadline is judged by the calls made until then, so the
+    alerts don't depend on how calls are batched or when they are checked."""
+
+    def __init__(self, store: ControlStore, manifest: DataFrame):
+        self.store, self.manifest, self.spark = store, manifest, store.spark
+        self.root = f"{store.root}/breach_watch"
+        if not path_exists(self.spark, f"{self.root}/base/_SUCCESS"):
+            store.completion().write.mode("overwrite").parquet(f"{self.root}/base")
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def add_calls(self, calls: DataFrame, batch_id: int) -> None:
+        """Remember a micro-batch; a replayed one replaces itself."""
+        calls.write.mode("overwrite").parquet(f"{self.root}/calls/batch={batch_id}")
+
+    def check(self, now: dt.datetime) -> None:
+        """Judge every deadline since the last check up to `now`. Call it on a
+        timer too, for deadlines that pass while no calls arrive."""
+        until = (now - EPOCH) // dt.timedelta(microseconds=1)
+        since = self._read("judged", "until_us long").agg(F.max("until_us")).first()[0]
+        if since is not None and since >= until:
+            return
+        base, calls = self._read("base", COMPLETION_SCHEMA), self._read("calls", LOG_SCHEMA)
+        # A deadline is at most two days after the start of its business date.
+        recent = now.date() if since is None else (EPOCH + dt.timedelta(microseconds=since)).date() - dt.timedelta(days=2)
+        known = base.select("batch_date").unionByName(valid_calls(calls).select("batch_date"))
+        dates = [d for d in gate.date_list(known) if d <= now.date() and (since is None or d >= recent)]
+        if dates:
+            in_dates = F.col("batch_date").isin(dates)
+            day_texts = F.col("batch_date").isin([d.isoformat() for d in dates])
+            missed = history.missed_deadlines(
+                base.where(in_dates), calls.where(day_texts), self.manifest, self.store.ledger(), dates
+            )
+            at = F.unix_micros("deadline")
+            new = missed.where((at <= until) & (at > (since if since is not None else -(2**62))))
+            new.write.mode("overwrite").parquet(f"{self.root}/alerts/until={until}")
+        self.spark.createDataFrame([(until,)], "until_us long").write.mode("append").parquet(f"{self.root}/judged")
+
+    def alerts(self) -> DataFrame:
+        """(silver_job, batch_date, deadline) of every alert so far."""
+        return self._read("alerts", "silver_job string, batch_date date, deadline timestamp")
+
+
 def breach_watch(
     store: ControlStore,
     calls: DataFrame,
     manifest: DataFrame,
     checkpoint: str,
-    lookback_days: int = gate.DEFAULT_LOOKBACK_DAYS,
+    lateness: dt.timedelta = dt.timedelta(minutes=15),
     available_now: bool = False,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Emit each silver job and date once, when its deadline has passed with
-    inputs still missing. The clock is the event time of the log: the latest
-    `completed_at` seen so far, kept in the one-row table `<store>/watch_clock`
-    (a maximum, so a replayed batch leaves it unchanged). A replay of history
-    raises the same alerts at the same points. Alerts go to `<store>/alerts`,
-    each pair once."""
-    manifest = frozen(manifest)
-    alerts_path = f"{store.root}/alerts"
-    clock_path = f"{store.root}/watch_clock"
+    """Alert each silver job and date once, when its deadline passes with
+    inputs still missing. The clock is the latest `completed_at` seen, less the
+    `lateness` with which calls may arrive. See `BreachWatch`."""
+    watch = BreachWatch(store, frozen(manifest))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = batch.agg(F.max(F.unix_micros("completed_at"))).first()[0]
-        if seen is None:
-            return
-        if path_exists(store.spark, clock_path):
-            seen = max(seen, store.spark.read.parquet(clock_path).first()["clock_us"])
-        clock = EPOCH + dt.timedelta(microseconds=seen)
-        with store.writer(checkpoint):
-            _apply_batch(store, batch)
-            decisions = gate.gate_decisions(store.completion(), store.ledger(), manifest, clock, lookback_days)
-            breached = gate.sla_breaches(decisions)
-            if path_exists(store.spark, alerts_path):
-                breached = breached.join(
-                    store.spark.read.parquet(alerts_path).select("silver_job", "batch_date"),
-                    ["silver_job", "batch_date"], "left_anti",
-                )
-            new = frozen(breached.withColumn("alerted_at", instant_column(clock)))
-            new.write.mode("append").parquet(alerts_path)
-            store.spark.createDataFrame([(seen,)], "clock_us long").write.mode("overwrite").parquet(clock_path)
+        if seen is not None:
+            watch.add_calls(batch, batch_id)
+            watch.check(EPOCH + dt.timedelta(microseconds=seen) - lateness)
 
     return _start(calls, handle, checkpoint, available_now, interval)
-
-
-def alert_report(store: ControlStore) -> DataFrame:
-    return sla.sla_alert_report(store.spark.read.parquet(f"{store.root}/alerts"))

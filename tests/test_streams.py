@@ -1,4 +1,6 @@
+import contextlib
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,19 +120,45 @@ def test_burst_stream_equals_batch(spark, tmp_path, inputs):
     assert bag(got) == bag(update_bursts_by_job(log))
 
 
-def test_breach_watch_alerts_each_pair_once(spark, tmp_path, inputs):
-    log = inputs["load_outcomes"]
-    src, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
-    store = seeded(spark, str(tmp_path / "store"), inputs)
-    write_chunks(log, src, "seq", 4)
-    stream = sources.completion_log_stream(spark, src, files_per_batch=1)
-    control_streams.breach_watch(store, stream, inputs["dependency_manifest"], ckpt, available_now=True).awaitTermination()
-    alerts = spark.read.parquet(f"{store.root}/alerts")
-    pairs = [(r.silver_job, r.batch_date) for r in alerts.collect()]
-    assert pairs and len(pairs) == len(set(pairs))
-    assert alerts.where("alerted_at <= deadline").count() == 0
-    control_streams.breach_watch(store, stream, inputs["dependency_manifest"], ckpt, available_now=True).awaitTermination()
-    assert spark.read.parquet(f"{store.root}/alerts").count() == len(pairs)
+def test_breach_watch_equals_a_replay_of_the_log(spark, tmp_path, inputs):
+    log, manifest = inputs["load_outcomes"], inputs["dependency_manifest"]
+    alerts = []
+    for chunks in (2, 5):
+        src, ckpt = str(tmp_path / f"log{chunks}"), str(tmp_path / f"ckpt{chunks}")
+        store = seeded(spark, str(tmp_path / f"store{chunks}"), inputs)
+        write_chunks(log, src, "seq", chunks)
+        stream = sources.completion_log_stream(spark, src, files_per_batch=1)
+        control_streams.breach_watch(store, stream, manifest, ckpt, available_now=True).awaitTermination()
+        watch = control_streams.BreachWatch(store, manifest)
+        watch.check(dt.datetime(2026, 11, 20, tzinfo=dt.timezone.utc))  # no calls arrive any more
+        alerts.append(sorted((r.silver_job, r.batch_date) for r in watch.alerts().collect()))
+
+    # The plain replay: at each deadline, what the calls made until then say.
+    calls = {}
+    for r in log.orderBy("seq").collect():
+        if re.fullmatch(r"\d{4}-\d\d-\d\d", r.batch_date):
+            with contextlib.suppress(ValueError):
+                calls.setdefault(dt.date.fromisoformat(r.batch_date), []).append(r)
+    base = {}
+    for r in inputs["control_state"].collect():
+        base.setdefault(r.batch_date, {}).setdefault((r.job_name, r.table_name), set()).add(r.status)
+    released = {}
+    for r in inputs["release_ledger"].collect():
+        key = (r.silver_job, r.batch_date)
+        released[key] = min(r.triggered_at, released.get(key, r.triggered_at))
+    expected = []
+    for job in manifest.collect():
+        for date in sorted(calls.keys() | base.keys()) if job.requires else []:
+            hour, minute = (9 if job.sla_hour_jst is None else job.sla_hour_jst), job.sla_minute_jst or 0
+            deadline = dt.datetime(date.year, date.month, date.day) + dt.timedelta(days=1, hours=hour - 9, minutes=minute)
+            state = dict(base.get(date, {}))
+            for r in calls.get(date, []):
+                if r.completed_at <= deadline:
+                    state[r.job_name, r.table_name] = {r.status}
+            done = {name for (name, _), statuses in state.items() if "success" in statuses}
+            if set(job.requires) - done and released.get((job.silver_job, date), dt.datetime.max) > deadline:
+                expected.append((job.silver_job, date))
+    assert alerts[0] == alerts[1] == sorted(expected) and len(expected) > 40
 
 
 def test_gate_on_update_restart_releases_nothing_twice(spark, tmp_path, inputs):
