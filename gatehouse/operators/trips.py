@@ -104,6 +104,12 @@ def released_trip_slice(trips: DataFrame, released_dates: list[dt.date]) -> Data
     return trips.where(in_span & utc_date(pickup).isin(released_dates)).select(*TRIP_COLUMNS)
 
 
+def released_slice(rows: DataFrame, business_date: Column, released_dates: list[dt.date]) -> DataFrame:
+    """The rows of any table whose business date has been released; `business_date`
+    is a date column or an expression that gives one."""
+    return rows.where(business_date.isin(released_dates))
+
+
 def table_preview(trips: DataFrame, n: int = 5) -> DataFrame:
     """The first n trips in a stated order (all columns ascending, nulls
     first): a top-n, planned as a bounded per-task sort, never a full sort."""

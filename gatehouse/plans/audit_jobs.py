@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.operators import audits, bursts, completion, sketches
+from gatehouse.operators import audits, bursts, completion, silver_runs, sketches
 from gatehouse.plans.inputs import LoadAuditInputs
+from gatehouse.sources.control_store import ControlStore
+from gatehouse.sources.warehouse import scratch_path
 
 
 def silent_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +99,17 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def control_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls that break the completion table's rules, with every reason."""
-    return audits.control_quality_audit(LoadAuditInputs(spark, data_dir).log)
+    """Quarantine the calls that break the completion table's rules, with every
+    reason, in a fresh store under the shared folder. Returns the quarantine table."""
+    store = ControlStore(spark, scratch_path(spark, "call-audit"))
+    store.quarantine("call_audit", audits.control_quality_audit(LoadAuditInputs(spark, data_dir).log), "seq")
+    return spark.read.parquet(store.quarantine_path("call_audit"))
+
+
+def silver_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every released silver job and date with the outcome of the run it started."""
+    i = LoadAuditInputs(spark, data_dir)
+    return silver_runs.silver_run_outcomes(i.ledger, i.table("silver_runs"))
 
 
 def control_state_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators import sketches, trips
 from gatehouse.operators.gate import date_list
 from gatehouse.plans.inputs import LoadAuditInputs
-from gatehouse.sources.warehouse import LOAD_AUDIT_TABLES
+from gatehouse.sources.warehouse import LOAD_AUDIT_TABLES, scratch_path
 
 # The clickstream sessions job, which every manifest carries.
 DEFAULT_SLICE_JOB = "silver_sessions"
@@ -30,8 +30,11 @@ def zip_fare_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips failing a quality check, with every reason."""
-    return trips.trips_quality_audit(LoadAuditInputs(spark, data_dir).trips)
+    """Quarantine the trips that fail a quality check, with every reason, in a
+    fresh table under the shared folder. Returns the quarantine table."""
+    path = scratch_path(spark, "flagged-trips")
+    trips.trips_quality_audit(LoadAuditInputs(spark, data_dir).trips).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def trips_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ TABLES = (
     "job_registry",
     "taxi_trips",
     "landing_files",
+    "silver_runs",
+    "documents",
 )
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from gatehouse.operators import audits_sql, completion_sql, gate_sql
+from gatehouse.operators import audits_sql, completion_sql, gate_sql, silver_runs
 from gatehouse.plans import audit_jobs, completion_jobs, gate_jobs
 from tests.compare import assert_same, duck
 from tests.conftest import sf_dir
@@ -31,6 +31,7 @@ CASES = [
     (audit_jobs.run_id_trace, audits_sql.RUN_ID_TRACE_SQL),
     (audit_jobs.constraint_violations, audits_sql.CONSTRAINT_VIOLATIONS_SQL),
     (audit_jobs.control_quality_audit, audits_sql.CONTROL_QUALITY_AUDIT_SQL),
+    (audit_jobs.silver_run_outcomes, silver_runs.SILVER_RUN_OUTCOMES_SQL),
     (audit_jobs.control_state_drift, audits_sql.CONTROL_STATE_DRIFT_SQL),
 ]
 

@@ -295,3 +295,12 @@ def test_breach_carries_alert_summary(spark, scratch):
     with pytest.raises(SlaBreach) as err:
         control_jobs.gate_run(store, manifest, "2024-01-12 00:00:01+00:00", "run-1")
     assert [(s["silver_job"], s["n_dates"], s["missing_jobs"]) for s in err.value.summary] == [("s", 1, ["b"])]
+
+
+def test_released_slice_of_another_table(spark):
+    from gatehouse.operators.trips import released_slice
+
+    orders = spark.createDataFrame([(1, "2026-09-01"), (2, "2026-09-02"), (3, None)], "id int, day string")
+    kept = released_slice(orders, F.to_date("day"), [dt.date(2026, 9, 1), dt.date(2026, 9, 5)])
+    assert [r.id for r in kept.collect()] == [1]
+    assert released_slice(orders, F.to_date("day"), []).count() == 0
