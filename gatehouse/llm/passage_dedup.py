@@ -33,6 +33,8 @@ SKETCH_ROWS = 2
 LEAST_CELLS, MOST_CELLS = 1 << 16, 1 << 30
 CHARS_PER_CELL = 16
 PART_CELLS = 1 << 20
+# Up to so many doc_ids, about 16 MB, are sent to every executor; more are joined by a shuffle.
+BROADCAST_DOCUMENTS = 1_000_000
 
 STRETCHES = "doc_id long, anchor long, stretch long, start int, windows array<long>"
 
@@ -142,28 +144,33 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     )
     shared = found.join(groups.filter(F.col("first") < F.col("last")), "anchor")
     # Around most anchors all documents agree, and the first of them is known.
-    same = shared.filter(~F.col("differ") & (F.col("doc_id") > F.col("first"))).select(
-        "doc_id", F.sequence(F.col("start"), F.col("start") + F.size("windows") - 1).alias("starts")
-    )
-    # Elsewhere the first document is found for every window of every distinct stretch.
+    # Elsewhere the first is found for every distinct stretch.
+    whole = shared.select("doc_id", "anchor", "stretch", "start", F.size("windows").alias("n"), "first", "differ")
     kinds = (
         shared.filter("differ").groupBy("anchor", "stretch")
-        .agg(F.min("doc_id").alias("first"), F.first("windows").alias("windows"))
-        .select("anchor", "stretch", "first", F.posexplode("windows").alias("at", "window"))
+        .agg(F.min(F.struct("doc_id", "start")).alias("own"), F.first("windows").alias("windows"), F.min("first").alias("first"))
+    )
+    owners = kinds.select("anchor", "stretch", F.col("own.doc_id").alias("owner"))
+    later = whole.filter(~F.col("differ")).select("doc_id", "start", "n", F.col("first").alias("owner")).unionByName(
+        whole.filter("differ").join(owners, ["anchor", "stretch"]).select("doc_id", "start", "n", "owner")
+    )
+    copied = later.filter(F.col("doc_id") > F.col("owner")).select(
+        "doc_id", F.sequence(F.col("start"), F.col("start") + F.col("n") - 1).alias("starts")
     )
-    earliest = kinds.groupBy("anchor", "window").agg(F.min("first").alias("earliest"))
-    by_stretch = (
-        kinds.join(earliest, ["anchor", "window"]).groupBy("anchor", "stretch")
-        .agg(F.collect_list(F.struct("at", "earliest")).alias("earliest"))
+    # A stretch's first document can still share some of its windows with an
+    # earlier document that goes on differently.
+    # The first document at an anchor shares none with an earlier one.
+    own = F.col("own.doc_id")
+    earliest = (
+        kinds.select("anchor", own.alias("owner"), F.explode("windows").alias("window"))
+        .groupBy("anchor", "window").agg(F.min("owner").alias("owner"))
     )
-    own = F.filter("earliest", lambda w: w["earliest"] < F.col("doc_id"))
-    other = (
-        shared.filter("differ").select("doc_id", "anchor", "stretch", "start")
-        .join(by_stretch, ["anchor", "stretch"])
-        .select("doc_id", F.transform(own, lambda w: w["at"] + F.col("start")).alias("starts"))
-        .filter(F.size("starts") > 0)
+    windows = kinds.filter(own > F.col("first")).select("anchor", "own", F.posexplode("windows").alias("at", "window"))
+    partly = windows.join(earliest, ["anchor", "window"]).filter(own > F.col("owner")).select(
+        own.alias("doc_id"), (F.col("own.start") + F.col("at")).alias("start")
     )
-    return same.unionByName(other).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    starts = copied.unionByName(partly.select("doc_id", F.array("start").alias("starts")))
+    return starts.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,7 +201,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     row without doc_id loses nothing; rows that repeat a doc_id are copies of
     one document and lose the same words."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    marked = rows.join(repeated_windows(docs), "doc_id", "left")
+    windows = stored(repeated_windows(docs), "repeated-windows")
+    if windows.count() <= BROADCAST_DOCUMENTS:
+        # Only the texts that lose words have to meet their windows.
+        ids = F.broadcast(windows.select("doc_id"))
+        whole = rows.join(ids, "doc_id", "left_anti").withColumn("starts", F.lit(None).cast("array<int>"))
+        marked = rows.join(ids, "doc_id", "left_semi").join(windows, "doc_id").unionByName(whole)
+    else:
+        marked = rows.join(windows, "doc_id", "left")
     return marked.mapInPandas(_rest, "doc_id long, text string, n_words long, n_removed long")
 
 

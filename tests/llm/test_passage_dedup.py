@@ -55,6 +55,7 @@ def test_agrees_with_brute_force(spark, texts):
 def test_a_full_sketch_loses_nothing(spark, texts, monkeypatch):
     monkeypatch.setattr(passage_dedup, "LEAST_CELLS", 64)
     monkeypatch.setattr(passage_dedup, "MOST_CELLS", 64)
+    monkeypatch.setattr(passage_dedup, "BROADCAST_DOCUMENTS", 0)
     few = {k: t for k, t in texts.items() if k < 300}
     assert result(remove_repeated_passages(documents(spark, few))) == brute_force(few)
 
