@@ -19,6 +19,10 @@ SPAN_WORDS = 13
 # Words per hashed sequence. SPAN_WORDS - GRAM_WORDS + 1 of them compete for a
 # fingerprint, so that every span holds one.
 GRAM_WORDS = 8
+# A word sequence is one number: its hash, and in the low bits its place in the
+# text, so that the smallest is also the first. Equal hashes of different
+# sequences only cost a comparison.
+PLACE_MASK = (1 << 30) - 1
 # A document is contaminated when one in so many of its words is the benchmark's.
 WORDS_PER_HIT = 20
 # Fingerprints of the benchmark that are sent to every executor, about 40 MB;
@@ -47,26 +51,26 @@ def fingerprints(texts: DataFrame, key: list[str], short: list[int]) -> DataFram
 
     def grams(size: int, least: int) -> Column:
         starts = F.sequence(F.lit(0), n - size)
-        each = F.transform(starts, lambda at: F.xxhash64(F.slice("hashes", at + 1, size)))
+        each = F.transform(
+            starts,
+            lambda at: F.xxhash64(F.slice("hashes", at + 1, size)).bitwiseAND(~PLACE_MASK).bitwiseOR(at.cast("long")),
+        )
         return F.when(n >= least, each)
 
     rivals = SPAN_WORDS - GRAM_WORDS + 1
-
-    def smallest(at: Column) -> Column:
-        window = F.slice("grams", at + 1, rivals)
-        return (at + F.array_position(window, F.array_min(window)) - 1).cast("int")
-
     long = hashed.select(*key, grams(GRAM_WORDS, SPAN_WORDS).alias("grams")).filter(F.col("grams").isNotNull())
-    places = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("grams") - rivals), smallest))
-    marks = long.select(*key, "grams", places.alias("places")).select(
-        *key,
-        F.lit(0).alias("size"),
-        F.explode(F.transform("places", lambda at: F.struct(at.alias("at"), F.get("grams", at).alias("gram")))).alias("m"),
+    smallest = F.transform(
+        F.sequence(F.lit(1), F.size("grams") - rivals + 1), lambda at: F.array_min(F.slice("grams", at, rivals))
     )
+    marks = long.select(*key, F.lit(0).alias("size"), F.explode(F.array_distinct(smallest)).alias("mark"))
     for size in short:
-        every = hashed.select(*key, F.lit(size).alias("size"), F.posexplode(grams(size, size)).alias("at", "gram"))
-        marks = marks.unionByName(every.select(*key, "size", F.struct("at", "gram").alias("m")))
-    return marks.select(*key, "size", "m.at", "m.gram")
+        marks = marks.unionByName(hashed.select(*key, F.lit(size).alias("size"), F.explode(grams(size, size)).alias("mark")))
+    return marks.select(
+        *key,
+        "size",
+        F.col("mark").bitwiseAND(PLACE_MASK).cast("int").alias("at"),
+        F.col("mark").bitwiseAND(~PLACE_MASK).alias("gram"),
+    )
 
 
 def _covered(hit: Column) -> Column:
