@@ -148,28 +148,29 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     whole = shared.select("doc_id", "anchor", "stretch", "start", F.size("windows").alias("n"), "first", "differ")
     kinds = (
         shared.filter("differ").groupBy("anchor", "stretch")
-        .agg(F.min(F.struct("doc_id", "start")).alias("own"), F.first("windows").alias("windows"), F.min("first").alias("first"))
-    )
-    owners = kinds.select("anchor", "stretch", F.col("own.doc_id").alias("owner"))
-    later = whole.filter(~F.col("differ")).select("doc_id", "start", "n", F.col("first").alias("owner")).unionByName(
-        whole.filter("differ").join(owners, ["anchor", "stretch"]).select("doc_id", "start", "n", "owner")
-    )
-    copied = later.filter(F.col("doc_id") > F.col("owner")).select(
-        "doc_id", F.sequence(F.col("start"), F.col("start") + F.col("n") - 1).alias("starts")
+        .agg(F.min("doc_id").alias("own"), F.first("windows").alias("windows"), F.min("first").alias("first"))
     )
     # A stretch's first document can still share some of its windows with an
-    # earlier document that goes on differently.
+    # earlier document that goes on differently, at each place where it has the stretch.
     # The first document at an anchor shares none with an earlier one.
-    own = F.col("own.doc_id")
+    own = F.col("own")
     earliest = (
         kinds.select("anchor", own.alias("owner"), F.explode("windows").alias("window"))
         .groupBy("anchor", "window").agg(F.min("owner").alias("owner"))
     )
-    windows = kinds.filter(own > F.col("first")).select("anchor", "own", F.posexplode("windows").alias("at", "window"))
-    partly = windows.join(earliest, ["anchor", "window"]).filter(own > F.col("owner")).select(
-        own.alias("doc_id"), (F.col("own.start") + F.col("at")).alias("start")
+    windows = kinds.filter(own > F.col("first")).select("anchor", "stretch", "own", F.posexplode("windows").alias("at", "window"))
+    partly = (
+        windows.join(earliest, ["anchor", "window"]).filter(own > F.col("owner"))
+        .groupBy("anchor", "stretch").agg(F.collect_list("at").alias("partly"))
+    )
+    owners = kinds.select("anchor", "stretch", own.alias("owner")).join(partly, ["anchor", "stretch"], "left")
+    every = F.sequence(F.col("start"), F.col("start") + F.col("n") - 1)
+    alike = whole.filter(~F.col("differ") & (F.col("doc_id") > F.col("first"))).select("doc_id", every.alias("starts"))
+    some = F.transform("partly", lambda at: F.col("start") + at)
+    other = whole.filter("differ").join(owners, ["anchor", "stretch"]).select(
+        "doc_id", F.when(F.col("doc_id") > F.col("owner"), every).otherwise(some).alias("starts")
     )
-    starts = copied.unionByName(partly.select("doc_id", F.array("start").alias("starts")))
+    starts = alike.unionByName(other.filter(F.col("starts").isNotNull()))
     return starts.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 

@@ -52,6 +52,15 @@ def test_agrees_with_brute_force(spark, texts):
     assert sum(r[2] > 0 for r in got.values()) > 90
 
 
+def test_every_occurrence_in_a_document_goes(spark):
+    rng = random.Random(3)
+    a, b, x, y, shared = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in (40, 40, 40, 40, 60))
+    texts = {1: f"{a} {shared} {b}", 2: f"{x} {shared} {y} {x} {shared} {y}", 3: f"{shared} {y} {shared} {b}"}
+    got = result(remove_repeated_passages(documents(spark, texts)))
+    assert got == brute_force(texts)
+    assert got[2][2] == 120
+
+
 def test_a_full_sketch_loses_nothing(spark, texts, monkeypatch):
     monkeypatch.setattr(passage_dedup, "LEAST_CELLS", 64)
     monkeypatch.setattr(passage_dedup, "MOST_CELLS", 64)
