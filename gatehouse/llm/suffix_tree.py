@@ -3,7 +3,11 @@
 The tree predicts the next symbol from the longest context it holds. A context
 is held only where its distribution diverges enough from that of the next
 shorter one to pay for itself. Unseen symbols fall back on shorter contexts.
-Symbols are bytes; the rarest bytes share one symbol, divided by frequency."""
+Symbols are bytes; the rarest bytes share one symbol, divided by frequency.
+
+Only the probabilities after the shortest contexts are held in one place. The
+branches below them grow with the corpus and are worked out part by part: all
+contexts that end in the same ROOT_DEPTH symbols lie in one part."""
 
 from __future__ import annotations
 
@@ -13,29 +17,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.tables import stored
 from gatehouse.llm.word_hashes import BLOCK_BYTES, mixed
 
 SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
-# Symbols of the longest contexts, and of those that are held in one dense table.
-DEPTH, DENSE_DEPTH = 5, 2
-# A context is held when it saves so many nats in the training text, and such a
-# share of a nat per training symbol. As no symbol costs more than 4.2 nats, a
-# level of the tree has fewer than 4.2 / LEAST_SHARE contexts whatever the corpus.
-LEAST_GAIN, LEAST_SHARE = 6.0, 1e-6
+# Symbols of the longest contexts, of those that are held in one dense table, and
+# of the contexts whose branches stay together.
+DEPTH, DENSE_DEPTH = 7, 2
+ROOT_DEPTH = DENSE_DEPTH + 1
+# A context is held when it saves so many nats in the training text, however long that is.
+LEAST_GAIN = 6.0
 START = b"\n" * DEPTH
 
 
 class Tree(NamedTuple):
     symbols: np.ndarray  # the symbol of each byte
     within: np.ndarray  # log10 probability of each byte within its symbol
-    dense: np.ndarray  # log10 probability by context of DENSE_DEPTH symbols and next symbol
-    keys: list[np.ndarray]  # hash tables of longer contexts, with and without a next symbol
-    logs: list[np.ndarray]
+    dense: np.ndarray  # probability by context of DENSE_DEPTH symbols and next symbol
 
 
 def spelled(text: str | None) -> bytes:
@@ -82,33 +83,23 @@ def _byte_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"byte": np.arange(256), "n": counts})
 
 
-def _summed(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    gram, at = np.unique(np.concatenate(grams), return_inverse=True)
-    return gram, np.bincount(at, np.concatenate(counts)).astype(np.int64)
-
-
 def _gram_counts(batches: Iterator[pd.DataFrame], symbols: np.ndarray) -> Iterator[pd.DataFrame]:
-    grams, counts = [], []
+    counts = np.zeros(SYMBOLS ** (DENSE_DEPTH + 1), dtype=np.int64)
     for batch in batches:
         for data, begins in _blocks(batch["text"]):
-            gram, count = np.unique(_grams(symbols[data], DEPTH)[_inside(len(data), begins)], return_counts=True)
-            grams.append(gram)
-            counts.append(count)
-        if len(grams) > 1:
-            gram, count = _summed(grams, counts)
-            grams, counts = [gram], [count]
-    if grams:
-        yield pd.DataFrame({"gram": grams[0], "n": counts[0]})
+            counts += np.bincount(_grams(symbols[data], DENSE_DEPTH)[_inside(len(data), begins)] & _mask(DENSE_DEPTH), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pd.DataFrame({"gram": used, "n": counts[used]})
 
 
-def _cut(depth: int) -> Column:
-    """The gram with a context of `depth` symbols."""
-    return F.col("gram").bitwiseAND((1 << (SYMBOL_BITS * (depth + 1))) - 1)
+def _mask(depth: int) -> int:
+    """The bits of a gram with a context of `depth` symbols."""
+    return (1 << (SYMBOL_BITS * (depth + 1))) - 1
 
 
 def _dense(grams: DataFrame) -> np.ndarray:
     """Probabilities by up to DENSE_DEPTH symbols, each level smoothed by the one above."""
-    rows = grams.groupBy(_cut(DENSE_DEPTH).alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    rows = grams.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(SYMBOLS ** (DENSE_DEPTH + 1))
     counts[rows["gram"].to_numpy(dtype=np.int64)] = rows["n"]
     chances = np.full(SYMBOLS, 1 / SYMBOLS)
@@ -120,47 +111,8 @@ def _dense(grams: DataFrame) -> np.ndarray:
     return chances.ravel()
 
 
-def _hash_tables(keys: np.ndarray, logs: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Tables in which each key lies in its slot, or where that is taken in its slot of the next table."""
-    size = 1 << max(10, (3 * len(keys)).bit_length())
-    all_keys, all_logs = [], []
-    while len(keys):
-        slot = (mixed(keys.view(np.uint64) + np.uint64(len(all_keys))) & np.uint64(size - 1)).astype(np.int64)
-        slots, chosen = np.unique(slot, return_index=True)
-        table, values = np.full(size, -1, dtype=np.int64), np.zeros(size, dtype=np.float32)
-        table[slots], values[slots] = keys[chosen], logs[chosen]
-        all_keys.append(table)
-        all_logs.append(values)
-        rest = np.ones(len(keys), dtype=bool)
-        rest[chosen] = False
-        keys, logs = keys[rest], logs[rest]
-    return all_keys, all_logs
-
-
-def _look_up(tree: Tree, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys the tables hold, and their values."""
-    found, values = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=np.float32)
-    rest = np.arange(len(keys))
-    for number, (table, logs) in enumerate(zip(tree.keys, tree.logs, strict=True)):
-        own = keys[rest]
-        slot = (mixed(own.view(np.uint64) + np.uint64(number)) & np.uint64(len(table) - 1)).astype(np.int64)
-        there = table[slot]
-        hit = there == own
-        found[rest[hit]] = True
-        values[rest[hit]] = logs[slot[hit]]
-        rest = rest[~hit & (there >= 0)]
-        if not len(rest):
-            break
-    return found, values
-
-
-def _key(depth: int, code, with_next: bool):
-    """One key for a gram or a bare context of each depth."""
-    return code | ((2 * depth + with_next) << (SYMBOL_BITS * (DEPTH + 1)))
-
-
 def learn_tree(texts: DataFrame) -> Tree:
-    """Learn the tree from every whole text. Null counts as the empty text."""
+    """Learn the symbols and the shortest contexts from every whole text. Null counts as the empty text."""
     texts = texts.select("text")
     rows = texts.mapInPandas(_byte_counts, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(256)
@@ -172,49 +124,47 @@ def learn_tree(texts: DataFrame) -> Tree:
     within = np.zeros(256)
     within[order[SYMBOLS - 1 :]] = np.log10(shared / shared.sum())
 
-    found = texts.mapInPandas(partial(_gram_counts, symbols=symbols), "gram long, n long")
-    grams = stored(found.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
-    dense = _dense(grams)
-    least = max(LEAST_GAIN, LEAST_SHARE * counts.sum())
-    chances = texts.sparkSession.createDataFrame(pd.DataFrame({"shorter": np.arange(len(dense)), "chance": dense}))
-    entries = []
-    for depth in range(DENSE_DEPTH + 1, DEPTH + 1):
-        level = grams.groupBy(_cut(depth).alias("gram")).agg(F.sum("n").alias("n"))
-        level = level.withColumn("context", F.shiftright("gram", SYMBOL_BITS)).withColumn("shorter", _cut(depth - 1))
-        level = stored(level.join(chances, "shorter"), "suffix-level")
-        total, kinds = F.col("total"), F.col("kinds")
-        own = (F.col("n") + kinds * F.col("chance")) / (total + kinds)
-        contexts = level.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
-        judged = level.join(contexts, "context").withColumn("own", own)
-        gains = judged.groupBy("context").agg(F.sum(F.col("n") * F.log(F.col("own") / F.col("chance"))).alias("gain"))
-        held = gains.filter(F.col("gain") >= least).select("context", F.lit(True).alias("held"))
-        judged = stored(judged.join(held, "context", "left"), "suffix-chances")
-        kept = judged.filter("held").select("gram", "context", F.log10("own").alias("own"), F.log10(kinds / (total + kinds)).alias("rest")).toPandas()
-        bare = kept.drop_duplicates("context")
-        entries.append((_key(depth, kept["gram"].to_numpy(), True), kept["own"].to_numpy()))
-        entries.append((_key(depth, bare["context"].to_numpy(), False), bare["rest"].to_numpy()))
-        chances = judged.select(F.col("gram").alias("shorter"), F.when(F.col("held"), F.col("own")).otherwise(F.col("chance")).alias("chance"))
-    keys = np.concatenate([k for k, _ in entries]).astype(np.int64)
-    logs = np.concatenate([v for _, v in entries]).astype(np.float32)
-    return Tree(symbols, within, np.log10(dense), *_hash_tables(keys, logs))
-
-
-def text_scores(tree: Tree, texts: Sequence[str | None]) -> np.ndarray:
-    """The log10 probability of each whole text."""
-    out = []
-    for data, begins in _blocks(texts):
-        grams = _grams(tree.symbols[data], DEPTH)
-        logs = tree.within[data]
-        rest = np.flatnonzero(_inside(len(data), begins))
-        for depth in range(DEPTH, DENSE_DEPTH, -1):
-            gram = grams[rest] & ((1 << (SYMBOL_BITS * (depth + 1))) - 1)
-            found, value = _look_up(tree, _key(depth, gram, True))
-            logs[rest[found]] += value[found]
-            rest, gram = rest[~found], gram[~found]
-            # The context may be held without this symbol; then it only leaves a share for the others.
-            held, value = _look_up(tree, _key(depth, gram >> SYMBOL_BITS, False))
-            logs[rest[held]] += value[held]
-        logs[rest] += tree.dense[grams[rest] & (SYMBOLS ** (DENSE_DEPTH + 1) - 1)]
-        logs[~_inside(len(data), begins)] = 0
-        out.append(np.add.reduceat(logs, begins))
-    return np.concatenate(out) if out else np.zeros(0)
+    grams = texts.mapInPandas(partial(_gram_counts, symbols=symbols), "gram long, n long")
+    return Tree(symbols, within, _dense(grams))
+
+
+def joined(texts: Sequence[str | None]) -> tuple[bytes, np.ndarray]:
+    """All texts, each behind a start of its own, and where each text begins."""
+    data = [spelled(text) for text in texts]
+    sizes = np.array([DEPTH + len(d) for d in data], dtype=np.int64)
+    return b"".join(START + d for d in data), np.cumsum(sizes) - sizes + DEPTH
+
+
+def distinct_grams(tree: Tree, data: np.ndarray, begins: np.ndarray, part_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams of joined texts, the number of its gram at each place
+    inside a text, the part of each gram, and the grams' order by part."""
+    grams, numbers = np.unique(_grams(tree.symbols[data], DEPTH)[_inside(len(data), begins)], return_inverse=True)
+    roots = (grams >> SYMBOL_BITS) & _mask(ROOT_DEPTH - 1)
+    parts = (mixed(roots.astype(np.uint64)) & np.uint64((1 << part_bits) - 1)).astype(np.uint16)
+    return grams, numbers, parts, np.argsort(parts, kind="stable")
+
+
+def gram_logs(grams: np.ndarray, counts: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The log10 probability of each gram's last symbol behind its context.
+
+    `grams` are all distinct grams of a part, also those that only occur in
+    texts to be scored; `counts` is how often the training texts hold them."""
+    chances = dense[grams & _mask(DENSE_DEPTH)]
+    for depth in range(ROOT_DEPTH, DEPTH + 1):
+        level, at = np.unique(grams & _mask(depth), return_inverse=True)
+        shorter = np.empty(len(level))
+        shorter[at] = chances
+        n = np.bincount(at, counts, minlength=len(level))
+        of = np.cumsum(np.diff(level >> SYMBOL_BITS, prepend=-1) != 0) - 1
+        total, kinds = np.bincount(of, n), np.bincount(of, n > 0)
+        own = (n + kinds[of] * shorter) / np.maximum(total + kinds, 1)[of]
+        seen = n > 0
+        gains = np.bincount(of[seen], n[seen] * np.log(own[seen] / shorter[seen]), minlength=len(total))
+        chances = np.where(gains[of] >= LEAST_GAIN, own, shorter)[at]
+    return np.log10(chances)
+
+
+def text_scores(tree: Tree, data: np.ndarray, begins: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """The log10 probability of each joined text, from the logs at all places inside texts."""
+    inside = _inside(len(data), begins)
+    return np.add.reduceat(tree.within[data[inside]] + logs, begins - DEPTH * np.arange(1, len(begins) + 1))

@@ -5,11 +5,13 @@ Word counts of a large corpus fit neither on one machine nor in a broadcast.
 Documents are therefore numbered in blocks: each block lists its distinct words
 once, the lists are summed up over all blocks part by part, and every block
 gets the totals of its own words back. What is shuffled are a block's distinct
-words, never its tokens."""
+words, never its tokens. The suffix tree's contexts travel in the same way: a
+block lists its distinct character sequences and gets their probabilities back."""
 
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,23 +20,50 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.suffix_tree import Tree, learn_tree, text_scores
+from gatehouse.llm.suffix_tree import DEPTH, Tree, distinct_grams, gram_logs, joined, learn_tree, text_scores
 from gatehouse.llm.tables import stored, whole_text
 from gatehouse.llm.word_hashes import hash_words, text_blocks
 from gatehouse.sources.warehouse import read_table
 
 # Text that is numbered together, and text whose words make one more part. They
 # only set the grain of the work.
-BLOCK_CHARS, PART_CHARS = 8_000_000, 16_000_000
+BLOCK_CHARS, PART_CHARS = 4_000_000, 16_000_000
 
 NUMBERED = (
     "block long, part int, hashes binary, counts binary,"
-    " doc_ids array<long>, held_out array<boolean>, sizes array<long>, scores array<double>, numbers binary"
+    " doc_ids array<long>, held_out array<boolean>, sizes array<long>, numbers binary, data binary, begins array<long>"
 )
 TOTALS = "block long, part int, totals binary, kinds long, tokens long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, first the lowest bytes of all, and compressed."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _gram_lists(rows: pd.DataFrame, tree: Tree, part_bits: int, data: np.ndarray, begins: np.ndarray) -> pd.DataFrame:
+    """The block's distinct character sequences by part, with their training
+    counts. Their parts are numbered from -1 down, those of words from 0 up."""
+    grams, numbers, parts, order = distinct_grams(tree, data, begins, part_bits)
+    sizes = np.diff(np.append(begins, len(data) + DEPTH)) - DEPTH
+    learned = np.repeat(~rows["held_out"].to_numpy(dtype=bool), sizes)
+    counts = np.bincount(numbers[learned], minlength=len(grams)).astype(np.uint32)
+    used, firsts = np.unique(parts[order], return_index=True)
+    own = np.split(order, firsts[1:])
+    return pd.DataFrame(
+        {
+            "part": -1 - used.astype(np.int64),
+            "hashes": [_packed(np.diff(grams[k], prepend=0)) for k in own],
+            "counts": [_packed(counts[k]) for k in own],
+        }
+    )
+
+
 def _numbered_block(rows: pd.DataFrame, tree: Tree, part_bits: int) -> pd.DataFrame:
     """The block's distinct words by part with their training counts, and its
     documents as numbers of those words."""
@@ -60,6 +89,8 @@ def _numbered_block(rows: pd.DataFrame, tree: Tree, part_bits: int) -> pd.DataFr
             "counts": [counts[a:b].tobytes() for a, b in cuts],
         }
     )
+    data, starts = joined(rows["text"])
+    grams = _gram_lists(rows, tree, part_bits, np.frombuffer(data, dtype=np.uint8), starts).assign(block=block)
     documents = pd.DataFrame(
         {
             "block": [block],
@@ -67,14 +98,15 @@ def _numbered_block(rows: pd.DataFrame, tree: Tree, part_bits: int) -> pd.DataFr
             "doc_ids": [[None if pd.isna(k) else int(k) for k in rows["doc_id"]]],
             "held_out": [rows["held_out"].tolist()],
             "sizes": [sizes.tolist()],
-            "scores": [text_scores(tree, rows["text"]).tolist()],
             "numbers": [numbers.astype(np.uint32).tobytes()],
+            "data": [zlib.compress(data, 1)],
+            "begins": [starts.tolist()],
         }
     )
-    out = pd.concat([lists, documents], ignore_index=True)
+    out = pd.concat([lists, grams, documents], ignore_index=True)
     out = out.astype(object).where(out.notna(), None)
     return out.assign(block=out["block"].astype("int64"), part=out["part"].astype("Int32"))[
-        ["block", "part", "hashes", "counts", "doc_ids", "held_out", "sizes", "scores", "numbers"]
+        ["block", "part", "hashes", "counts", "doc_ids", "held_out", "sizes", "numbers", "data", "begins"]
     ]
 
 
@@ -107,9 +139,30 @@ def _add_up(key: tuple, lists: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _score_block(key: tuple, documents: pd.DataFrame, totals: pd.DataFrame, tokens: int, kinds: int, ends: int) -> pd.DataFrame:
+def _add_up_grams(key: tuple, lists: pd.DataFrame, dense: np.ndarray) -> pd.DataFrame:
+    """The log10 probabilities of a part's character sequences, for each block in the order of its own list."""
+    grams = [np.cumsum(_unpacked(g, np.int64)) for g in lists["hashes"]]
+    counts = np.concatenate([_unpacked(c, np.uint32) for c in lists["counts"]])
+    distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
+    logs = gram_logs(distinct, np.bincount(at, counts), dense).astype(np.float32)[at]
+    own = [_packed(part) for part in np.split(logs, np.cumsum([len(g) for g in grams])[:-1])]
+    return pd.DataFrame({"block": lists["block"].to_numpy(), "part": key[0], "totals": own, "kinds": 0, "tokens": 0})
+
+
+def _tree_scores(row: pd.Series, totals: pd.DataFrame, tree: Tree, part_bits: int) -> np.ndarray:
+    data, begins = np.frombuffer(zlib.decompress(row["data"]), dtype=np.uint8), np.asarray(row["begins"], dtype=np.int64)
+    grams, numbers, _, order = distinct_grams(tree, data, begins, part_bits)
+    logs = np.empty(len(grams))
+    logs[order] = np.concatenate([_unpacked(t, np.float32) for t in totals.sort_values("part", ascending=False)["totals"]])
+    return text_scores(tree, data, begins, logs[numbers])
+
+
+def _score_block(
+    documents: pd.DataFrame, totals: pd.DataFrame, tree: Tree, part_bits: int, tokens: int, kinds: int, ends: int
+) -> pd.DataFrame:
     row = documents.iloc[0]
-    counts = np.frombuffer(b"".join(totals.sort_values("part")["totals"]), dtype=np.int64)
+    of_words = totals["part"] >= 0
+    counts = np.frombuffer(b"".join(totals[of_words].sort_values("part")["totals"]), dtype=np.int64)
     own = counts[np.frombuffer(row["numbers"], dtype=np.uint32)]
     sizes = np.asarray(row["sizes"], dtype=np.int64)
     places = np.append(0, np.cumsum(sizes))
@@ -124,7 +177,7 @@ def _score_block(key: tuple, documents: pd.DataFrame, totals: pd.DataFrame, toke
             "n_known": np.diff(known) + int(ends > 0),
             "train_tokens": tokens,
             "base_score": logs - (sizes + 1) * np.log10(tokens + kinds + 1.0),
-            "score": row["scores"],
+            "score": _tree_scores(row, totals[~of_words], tree, part_bits),
         }
     )
 
@@ -146,14 +199,18 @@ def text_likelihood(docs: DataFrame, held_out: Column) -> DataFrame:
     part_bits = ((chars or 0) // PART_CHARS).bit_length()
     numbered = stored(texts.mapInPandas(partial(_number_words, tree=tree, part_bits=part_bits), NUMBERED), "numbered-words")
     lists = numbered.filter(F.col("part").isNotNull()).select("block", "part", "hashes", "counts")
-    totals = stored(lists.groupBy("part").applyInPandas(_add_up, TOTALS), "word-totals")
+
+    def add_up(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        return _add_up(key, own) if key[0] >= 0 else _add_up_grams(key, own, tree.dense)
+
+    totals = stored(lists.groupBy("part").applyInPandas(add_up, TOTALS), "word-totals")
     kinds, tokens = totals.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    score = partial(_score_block, tokens=tokens + ends, kinds=kinds + int(ends > 0), ends=ends)
+    score = partial(_score_block, tree=tree, part_bits=part_bits, tokens=tokens + ends, kinds=kinds + int(ends > 0), ends=ends)
 
     def score_block(key: tuple, documents: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        return score(key, documents, own)
+        return score(documents, own)
 
-    documents = numbered.filter(F.col("part").isNull()).select("block", "doc_ids", "held_out", "sizes", "scores", "numbers")
+    documents = numbered.filter(F.col("part").isNull()).select("block", "doc_ids", "held_out", "sizes", "numbers", "data", "begins")
     return documents.groupBy("block").cogroup(totals.select("block", "part", "totals").groupBy("block")).applyInPandas(score_block, SCORES)
 
 

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.llm import text_likelihood as likelihood
-from gatehouse.llm.suffix_tree import learn_tree, text_scores
 from tests.conftest import sf_dir
 from tests.llm.helpers import by_id, documents
 
@@ -49,20 +48,40 @@ def test_tree_predicts_held_out_texts_better_than_word_frequencies(spark):
     assert held["score"].sum() > 0.98 * held["base_score"].sum()
 
 
-def test_tree_is_a_distribution(spark):
+def tree_scores(spark, learned, texts):
+    """Scores of texts under the tree of others."""
+    docs = documents(spark, dict(enumerate(texts))).unionByName(learned.withColumn("doc_id", F.lit(-1).cast("long")))
+    rows = by_id(likelihood.text_likelihood(docs, F.col("doc_id") >= 0))
+    return np.array([rows[k].score for k in range(len(texts))])
+
+
+def test_long_contexts_are_held_in_a_large_corpus(spark):
+    """What follows depends on a letter four or seven places back, in a few of 31 million characters."""
+    words = ["xaaay", "zaaaw", "qbbbbbbe", "rbbbbbbf"]
+    rare = documents(spark, {k: words[k % 4] for k in range(160)})
+    rest = spark.range(1500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("lo "), 7000).alias("text"))
+    learned = rare.unionByName(rest, allowMissingColumns=True)
+    right, wrong, far_right, far_wrong = tree_scores(spark, learned, ["xaaay", "xaaaw", "qbbbbbbe", "qbbbbbbf"])
+    assert right > wrong + 1 and far_right > far_wrong + 1
+
+
+def test_tree_is_a_distribution(spark, monkeypatch):
     """After any context, the probabilities of all next symbols add up to one."""
     docs = documents(spark, {k: "abab abba ab " * 20 + "abbb" for k in range(3)})
-    tree = learn_tree(docs)
     # A text is its words and a closing line end: of all texts up to some length none may have more than its share.
     letters = ["a", "b"]
     shorter = [""]
-    mass = 10 ** text_scores(tree, [""])[0]
+    every = [""]
     for _ in range(7):
         shorter = [t + x for t in shorter for x in letters]
-        mass += (10 ** text_scores(tree, shorter)).sum()
+        every += shorter
+    mass = (10 ** tree_scores(spark, docs, every)).sum()
     assert mass <= 1 + 1e-6
-    together = text_scores(tree, ["abab", None, "xyz é" * 5000, "abba"])
-    assert np.allclose(together, [text_scores(tree, [t])[0] for t in ["abab", None, "xyz é" * 5000, "abba"]])
+    texts = ["abab", None, "xyz é" * 5000, "abba"]
+    together = tree_scores(spark, docs, texts)
+    monkeypatch.setattr(likelihood, "BLOCK_CHARS", 1)
+    monkeypatch.setattr(likelihood, "PART_CHARS", 1000)
+    assert np.allclose(together, tree_scores(spark, docs, texts))
 
 
 def test_odd_tables(spark):
