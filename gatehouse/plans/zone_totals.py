@@ -3,7 +3,8 @@
 The store holds one partition per applied pickup date with that date's totals
 per ZIP, and the totals over all dates are summed up when they are read. A
 date's partition is written whole, so applying a date again, or after a run
-that was stopped while writing, gives the same totals."""
+that was stopped while writing, gives the same totals. Trips without a pickup
+time are an increment of their own, with null as its date."""
 
 from __future__ import annotations
 
@@ -22,6 +23,12 @@ from gatehouse.sources.warehouse import scratch_path
 TOTALS_SCHEMA = "pickup_zip int, total_fare decimal(38,2), pickup_date date"
 
 
+def _dates(days: DataFrame) -> list[dt.date | None]:
+    """The distinct batch_date values in order, null first."""
+    missing = not days.where(F.col("batch_date").isNull()).isEmpty()
+    return [None] * missing + date_list(days)
+
+
 class ZoneTotals:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -36,16 +43,17 @@ class ZoneTotals:
         """(pickup_zip, total_fare) over all applied dates."""
         return self._stored().groupBy("pickup_zip").agg(F.sum("total_fare").cast("double").alias("total_fare"))
 
-    def applied(self) -> list[dt.date]:
-        return date_list(self._stored().select(F.col("pickup_date").alias("batch_date")))
+    def applied(self) -> list[dt.date | None]:
+        return _dates(self._stored().select(F.col("pickup_date").alias("batch_date")))
 
-    def apply(self, trips: DataFrame, dates: list[dt.date]) -> None:
+    def apply(self, trips: DataFrame, dates: list[dt.date | None]) -> None:
         """Store the totals of the given pickup dates, replacing what is there for them."""
         if not dates:
             return
         day = utc_date("tpep_pickup_datetime")
+        chosen = day.isin([d for d in dates if d is not None]) | (day.isNull() & F.lit(None in dates))
         totals = (
-            trips.where(day.isin(dates))
+            trips.where(chosen)
             .groupBy("pickup_zip", day.alias("pickup_date"))
             .agg(F.sum(F.col("fare_amount").cast(CENTS)).cast("decimal(38,2)").alias("total_fare"))
         )
@@ -56,11 +64,11 @@ class ZoneTotals:
         )
 
 
-def pickup_dates(trips: DataFrame) -> list[dt.date]:
-    return date_list(trips.select(utc_date("tpep_pickup_datetime").alias("batch_date")))
+def pickup_dates(trips: DataFrame) -> list[dt.date | None]:
+    return _dates(trips.select(utc_date("tpep_pickup_datetime").alias("batch_date")))
 
 
-def apply_increment(store: ZoneTotals, trips: DataFrame, date: dt.date) -> DataFrame:
+def apply_increment(store: ZoneTotals, trips: DataFrame, date: dt.date | None) -> DataFrame:
     """Apply one pickup date and return the totals."""
     store.apply(trips, [date])
     return store.totals()
@@ -69,7 +77,7 @@ def apply_increment(store: ZoneTotals, trips: DataFrame, date: dt.date) -> DataF
 def catch_up(store: ZoneTotals, trips: DataFrame, until: dt.date | None = None) -> DataFrame:
     """Apply every pickup date not applied yet (up to `until`) in one job."""
     done = set(store.applied())
-    store.apply(trips, [d for d in pickup_dates(trips) if d not in done and (until is None or d <= until)])
+    store.apply(trips, [d for d in pickup_dates(trips) if d not in done and (until is None or d is None or d <= until)])
     return store.totals()
 
 

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatehouse.plans import audit_jobs, table_jobs
 from gatehouse.plans.zone_totals import ZoneTotals, apply_increment, catch_up, pickup_dates
@@ -71,3 +72,13 @@ def test_zone_totals_match_after_every_increment(spark, scratch):
         assert bag(store.totals()) == bag(fare_by_zip(trips.where(utc_date("tpep_pickup_datetime") <= d)))
     apply_increment(store, trips, dates[-1])
     assert bag(store.totals()) == bag(fare_by_zip(trips))
+
+
+def test_zone_totals_hold_trips_without_a_pickup_time(spark, scratch):
+    trips = spark.read.parquet(sf_dir("sf0.001") + "/taxi_trips.parquet").limit(50)
+    trips = trips.unionByName(trips.withColumn("tpep_pickup_datetime", F.lit(None).cast("timestamp")))
+    store = ZoneTotals(spark, scratch)
+    bag = lambda df: sorted((tuple(norm(v) for v in r) for r in df.collect()), key=str)
+    assert bag(catch_up(store, trips)) == bag(fare_by_zip(trips))
+    assert store.applied() == pickup_dates(trips) and store.applied()[0] is None
+    assert bag(apply_increment(store, trips, None)) == bag(fare_by_zip(trips))
