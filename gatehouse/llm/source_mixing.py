@@ -118,8 +118,7 @@ def mix_sources(
         return none.withColumn("weight", F.lit(0.0))
     mix = find_mixture(sources, total, evenness, max_repeats, budget)
     weight = F.pow(F.col("tokens") / total, F.lit(mix["exponent"])) / mix["z"]
-    # A hair less than the exact quota, so that rounding never starts another pass.
-    quota = F.col("weight") * (mix["budget"] * total if budget is None else budget) * (1 - 1e-9)
+    quota = F.col("weight") * (mix["budget"] * total if budget is None else budget)
     plan = sources.withColumn("weight", weight).select(
         F.col("source").alias("of"),
         F.col("tokens").alias("pass_tokens"),
@@ -127,7 +126,9 @@ def mix_sources(
         quota.alias("quota"),
         F.ceil(F.col("documents") / BLOCK_DOCUMENTS).alias("blocks"),
     )
-    passes = F.sequence(F.lit(1), F.greatest(F.ceil(F.col("quota") / F.col("pass_tokens")), F.lit(1)).cast("int"))
+    # A hair less than the exact quota, so that rounding never starts another pass.
+    hair = 1 - 1e-9
+    passes = F.sequence(F.lit(1), F.greatest(F.ceil(F.col("quota") * hair / F.col("pass_tokens")), F.lit(1)).cast("int"))
     draws = (
         sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("pass", F.explode(passes))
@@ -150,6 +151,8 @@ def mix_sources(
         Window.partitionBy(*block).orderBy("dealt", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     )
     spent = (F.col("pass") - 1) * F.col("pass_tokens") + F.col("before_block") + F.col("within") - F.col("tokens")
+    # Without a budget every document is used, so the first pass is never cut.
+    drawn = (F.col("place") < hair) | (F.lit(budget is None) & (F.col("pass") == 1))
     return (
         draws.withColumn("within", within)
         .join(
@@ -159,7 +162,7 @@ def mix_sources(
             & (F.col("block") == F.col("start_block")),
         )
         .withColumn("place", spent / F.col("quota"))
-        .filter(F.col("place") < 1)
+        .filter(drawn)
         .select("doc_id", "source", "tokens", "pass", "place", "weight")
     )
 

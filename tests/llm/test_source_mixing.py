@@ -53,6 +53,13 @@ def test_every_stretch_has_the_weights_whatever_the_blocks(docs, monkeypatch):
     assert max(Counter((r.doc_id, r["pass"]) for r in rows).values()) == 1
 
 
+def test_a_huge_source_keeps_its_last_short_documents(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "document_tokens", lambda docs: docs)
+    tokens = F.when(F.col("id") == 0, 20_000_000_000).otherwise(1)
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), tokens.alias("tokens"))
+    assert sorted(r.doc_id for r in mix_sources(docs).collect()) == list(range(40))
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string, source string"
     rows = [(1, None, "a"), (2, "", None), (None, "x " * 100_000, "a"), (3, "y", "b"), (3, "y", "b")]
