@@ -66,7 +66,7 @@ def encode_span(tokenizer: Tokenizer, text: str, begin: int, end: int) -> Tokens
 
 def _stands_alone(char: str) -> bool:
     """Whether a character never merges with the one before it when a text is normalised."""
-    return unicodedata.category(char)[0] != "M" and not "ᅠ" <= char <= "ᇿ"
+    return unicodedata.category(char)[0] != "M" and not 0x1160 <= ord(char) <= 0x11FF
 
 
 def _common_token(text: str, one: Tokens, other: Tokens, begin: int, end: int) -> tuple[int, int] | None:
