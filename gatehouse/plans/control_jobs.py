@@ -52,8 +52,7 @@ def record_completion(
     day = dt.date.fromisoformat(batch_date)
     when = instant(completed_at) if completed_at is not None else dt.datetime.now(dt.timezone.utc)
     row = (day, job_name, table_name, status, row_count, source_version, run_id, when)
-    with store.writer():
-        store.replace(store.spark.createDataFrame([row], COMPLETION_SCHEMA))
+    store.replace(store.spark.createDataFrame([row], COMPLETION_SCHEMA))
     return store.completion()
 
 
@@ -68,9 +67,17 @@ def screen_calls(store: ControlStore, log: DataFrame) -> DataFrame:
 
 def rebuild_control_table(store: ControlStore, log: DataFrame) -> DataFrame:
     """Replace the whole completion table with the one the log alone gives."""
+    return store.rebuild(log)
+
+
+def completion_table_versions(store: ControlStore, log: DataFrame) -> DataFrame:
+    """Apply logged calls date by date, each as a version of its own, and return
+    the versions of the store (see `ControlStore.history`). Calls with an invalid
+    business date are quarantined."""
     with store.writer():
-        store.rebuild(log)
-    return store.completion()
+        store.quarantine("calls", log.where(iso_date(F.col("batch_date")).isNull()), "seq")
+        store.apply_by_date(log)
+    return store.history()
 
 
 def control_tables_init(store: ControlStore) -> DataFrame:

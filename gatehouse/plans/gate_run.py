@@ -2,7 +2,7 @@
 
 1. Check the deployed job ids (`registry_check`) and report the jobs without a
    usable one; by default they stop the run before anything is evaluated.
-2. Under the store's writer lock, decide every recent pair and freeze the
+2. As the store's only writer, decide every recent pair and freeze the
    decisions in the checkpoint folder, so the append below cannot change them.
 3. Append the 'ready' pairs to the ledger, stamped with `as_of` and `run_id`.
    A pair already in the ledger is never appended again, so a rerun adds
@@ -68,7 +68,7 @@ def run_gate(
         unusable = sorted(r["silver_job"] for r in bad.select("silver_job").collect())
         if unusable and strict_ids:
             raise UnusableJobIds(f"silver jobs without a usable job id in {env}: {unusable}")
-    with store.writer(f"gate run {run_id}"):
+    with store.writer():
         decisions = frozen(
             gate.gate_decisions(store.completion(), store.ledger(), manifest, now, lookback_days)
         )

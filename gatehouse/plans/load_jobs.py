@@ -13,7 +13,9 @@ from gatehouse.functions.dates import instant, instant_column
 from gatehouse.plans.control_jobs import record_completion
 from gatehouse.plans.inputs import LoadAuditInputs
 from gatehouse.sources import landing
-from gatehouse.sources.control_store import ControlStore, by_date, path_exists
+from gatehouse.sources.control_store import ControlStore
+from gatehouse.sources.files import path_exists
+from gatehouse.sources.versions import by_date
 from gatehouse.sources.warehouse import frozen, scratch_path
 
 DEFAULT_JOB = "bronze_taxi_trips"
@@ -127,8 +129,7 @@ def audited_ingest(
             F.lit(run_id).cast("string").alias("run_id"),
             instant_column(now).alias("completed_at"),
         )
-        with store.writer():
-            store.replace(row)
+        store.replace(row)
 
     try:
         read = frozen(landing.read_uploads(files))

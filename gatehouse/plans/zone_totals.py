@@ -17,7 +17,7 @@ from gatehouse.functions.dates import utc_date
 from gatehouse.operators.gate import date_list
 from gatehouse.operators.trips import CENTS
 from gatehouse.plans.inputs import LoadAuditInputs
-from gatehouse.sources.control_store import path_exists
+from gatehouse.sources.files import path_exists
 from gatehouse.sources.warehouse import scratch_path
 
 TOTALS_SCHEMA = "pickup_zip int, total_fare decimal(38,2), pickup_date date"

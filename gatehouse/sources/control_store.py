@@ -1,26 +1,21 @@
-"""The control tables kept under one storage root, Parquet partitioned by batch_date:
-
-  <root>/completion   the completion table
-  <root>/ledger       the release ledger
-  <root>/applied      per completion key, the arrival number of the last logged
-                      call that was applied, so that an old call that arrives
-                      again never undoes a newer one
-
-Parquet has no MERGE, so an upsert rewrites whole `batch_date` partitions:
-the rows of every touched date are rebuilt (stored rows carried over, called
-keys replaced), materialised in the checkpoint folder, and written back with
-dynamic partition overwrite. Dates the calls did not touch are never
-rewritten. Neither step is atomic, so one writer at a time holds the root's
-lock file, created with the Hadoop file system's exclusive create. The file
-names its owner, so a job that was killed while it held the lock takes it over
-when it is started again.
-"""
+"""The control tables under one storage root, partitioned by batch_date:
+
+  completion   the completion table
+  ledger       the release ledger
+  applied      per completion key, the arrival number of the last logged call
+               that was applied, so that an old call that arrives again never
+               undoes a newer one
+
+Parquet has no MERGE, so an upsert rewrites the business dates it touches: their
+stored rows are carried over and the called keys replaced. All tables are
+published together as one new version (see `gatehouse.sources.versions`), by one
+writer at a time. A writer stopped at any point loses nothing, and running it
+again ends in the same tables."""
 
 from __future__ import annotations
 
 import contextlib
 import datetime as dt
-import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,56 +33,32 @@ from gatehouse.operators.completion import (
     replace_rows,
 )
 from gatehouse.operators.gate import date_list
+from gatehouse.sources.files import path_exists
+from gatehouse.sources.versions import VersionedTables
 from gatehouse.sources.warehouse import frozen
 
-
 APPLIED_SCHEMA = "batch_date date, job_name string, table_name string, applied_seq bigint"
+HISTORY_SCHEMA = "version bigint, batch_date date, n_rows bigint, n_inserted bigint, n_updated bigint"
 
 
-class StoreBusy(RuntimeError):
-    """Another writer holds the control store."""
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def by_date(df: DataFrame) -> DataFrame:
-    """Cluster rows by business date before a partitioned write, so each date
-    is written as few files; adaptive execution still splits a hot date."""
-    return df.hint("rebalance", "batch_date")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return fs.exists(p)
+def _folder(date: dt.date) -> str:
+    return f"batch_date={date.isoformat()}"
 
 
 class ControlStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.completion_path = f"{self.root}/completion"
-        self.ledger_path = f"{self.root}/ledger"
-        self.applied_path = f"{self.root}/applied"
-        self.lock_path = f"{self.root}/_writer.lock"
+        self.tables = VersionedTables(spark, self.root)
 
     # -- creation -----------------------------------------------------------
 
-    def _create_if_absent(self, path: str, schema: str) -> bool:
-        if path_exists(self.spark, path):
-            return False
-        empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("errorifexists").partitionBy("batch_date").parquet(path)
-        return True
-
     def init(self) -> DataFrame:
         """Create either table where it does not exist; existing rows are
         never dropped or rewritten. Returns (table, n_rows) for both."""
-        self._create_if_absent(self.completion_path, COMPLETION_SCHEMA)
-        self._create_if_absent(self.ledger_path, LEDGER_SCHEMA)
+        missing = {"completion", "ledger"} - self.tables.contents().keys()
+        if missing:
+            self.tables.publish({name: {} for name in missing})
         return self.completion().agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit("completion").alias("table"), "n_rows"
         ).unionByName(
@@ -95,118 +66,151 @@ class ControlStore:
         )
 
     def seed(self, completion_rows: DataFrame, ledger_rows: DataFrame) -> None:
-        """Fill new, empty tables from existing rows (a migration or a copy)."""
-        for rows, columns, path in (
-            (completion_rows, COMPLETION_COLUMNS, self.completion_path),
-            (ledger_rows, LEDGER_COLUMNS, self.ledger_path),
-        ):
-            by_date(rows.select(*columns)).write.mode("errorifexists").partitionBy("batch_date").parquet(path)
+        """Fill new tables from existing rows (a migration or a copy)."""
+        if self.tables.numbers():
+            raise ValueError(f"{self.root} already holds control tables")
+        self.tables.publish({
+            "completion": self.tables.write("completion", completion_rows.select(*COMPLETION_COLUMNS)),
+            "ledger": self.tables.write("ledger", ledger_rows.select(*LEDGER_COLUMNS)),
+        })
 
     # -- reading ------------------------------------------------------------
 
-    def completion(self) -> DataFrame:
-        return self.spark.read.schema(COMPLETION_SCHEMA).parquet(self.completion_path).select(*COMPLETION_COLUMNS)
+    def completion(self, version: int | None = None) -> DataFrame:
+        """The completion table, as of a version or now."""
+        return self.tables.read("completion", COMPLETION_SCHEMA, version)
 
     def ledger(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).select(*LEDGER_COLUMNS)
+        return self.tables.read("ledger", LEDGER_SCHEMA)
+
+    def applied(self) -> DataFrame:
+        return self.tables.read("applied", APPLIED_SCHEMA)
 
     # -- writing ------------------------------------------------------------
 
     @contextlib.contextmanager
-    def writer(self, owner: str | None = None) -> Iterator[None]:
-        """Hold the store's lock for one writer; the lock file is removed when
-        the block ends. A writer killed inside the block leaves the file behind:
-        one with the same `owner` then takes it over, others find the store busy."""
-        owner = owner or uuid.uuid4().hex
-        p, fs = _hadoop_path(self.spark, self.lock_path)
-        try:
-            stream = fs.create(p, False)
-            stream.writeUTF(owner)
-            stream.close()
-        except Exception as err:
-            if self._lock_owner() != owner:
-                raise StoreBusy(f"another writer holds {self.lock_path}") from err
-        try:
+    def writer(self, patience: float | None = None) -> Iterator[None]:
+        """Be the store's only writer for a block, which may read what it then
+        changes. See `gatehouse.sources.lease`."""
+        with self.tables.lease.held(patience):
             yield
-        finally:
-            fs.delete(p, False)
-
-    def _lock_owner(self) -> str | None:
-        p, fs = _hadoop_path(self.spark, self.lock_path)
-        try:
-            stream = fs.open(p)
-            try:
-                return stream.readUTF()
-            finally:
-                stream.close()
-        except Exception:  # released meanwhile, or its owner was killed before naming itself
-            return None
-
-    def _overwrite_dates(self, rows: DataFrame, path: str) -> None:
-        (
-            by_date(rows).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date")
-            .parquet(path)
-        )
 
-    def applied(self) -> DataFrame:
-        if not path_exists(self.spark, self.applied_path):
-            return self.spark.createDataFrame([], APPLIED_SCHEMA)
-        return self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
+    def _with_stored(self, rows: DataFrame, touched: list[dt.date]) -> DataFrame:
+        """The new contents of the touched dates, with `rows` in place of their keys."""
+        return replace_rows(self.completion().where(F.col("batch_date").isin(touched)), rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Put completion rows in place of all stored rows of their keys; only
         their business dates are rewritten. Returns the new contents of those dates."""
-        touched = date_list(rows.select("batch_date").distinct())
-        if not touched:
-            return self.spark.createDataFrame([], COMPLETION_SCHEMA)
-        stored = self.completion().where(F.col("batch_date").isin(touched))
-        rebuilt = frozen(replace_rows(stored, rows))
-        self._overwrite_dates(rebuilt, self.completion_path)
-        return rebuilt
+        with self.writer():
+            touched = date_list(rows.select("batch_date").distinct())
+            written = self.tables.write("completion", self._with_stored(rows, touched)) if touched else {}
+            if written:
+                self.tables.publish({"completion": self.tables.contents().get("completion", {}) | written})
+        return self.tables.read("completion", COMPLETION_SCHEMA, only=written)
+
+    def _new_calls(self, log: DataFrame) -> DataFrame:
+        """The last valid call per key, unless it or a later one was applied before."""
+        last = latest_completions(log).join(self.applied(), KEY, "left")
+        return frozen(last.where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))))
+
+    def _write_calls(self, new: DataFrame, touched: list[dt.date]) -> dict[str, dict[str, list[str]]]:
+        """Write the touched dates of both tables that calls change."""
+        marks = self.applied().where(F.col("batch_date").isin(touched)).unionByName(
+            new.select(*KEY, F.col("seq").alias("applied_seq"))
+        )
+        return {
+            "completion": self.tables.write("completion", self._with_stored(new, touched)),
+            "applied": self.tables.write("applied", marks.groupBy(*KEY).agg(F.max("applied_seq").alias("applied_seq"))),
+        }
 
     def apply_calls(self, log: DataFrame) -> DataFrame:
         """Apply logged calls: each valid call's key gets the last call's row,
         unless that call or a later one was applied before. Returns the rows
         written (the new contents of the dates that changed)."""
-        last = latest_completions(log).join(self.applied(), KEY, "left")
-        new = frozen(last.where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))))
-        rebuilt = self.replace(new)
-        touched = date_list(new.select("batch_date").distinct())
-        if touched:
-            marks = self.applied().where(F.col("batch_date").isin(touched)).unionByName(
-                new.select(*KEY, F.col("seq").alias("applied_seq"))
-            )
-            marks = frozen(marks.groupBy(*KEY).agg(F.max("applied_seq").alias("applied_seq")))
-            self._overwrite_dates(marks, self.applied_path)
-        return rebuilt
+        with self.writer():
+            new = self._new_calls(log)
+            touched = date_list(new.select("batch_date").distinct())
+            if not touched:
+                return self.spark.createDataFrame([], COMPLETION_SCHEMA)
+            written = self._write_calls(new, touched)
+            stored = self.tables.contents()
+            self.tables.publish({name: stored.get(name, {}) | dates for name, dates in written.items()})
+        return self.tables.read("completion", COMPLETION_SCHEMA, only=written["completion"])
+
+    def apply_by_date(self, log: DataFrame) -> None:
+        """Apply logged calls as `apply_calls` does, with one version per business
+        date, ascending. All dates are written by the same job; then each version
+        only has to be published. Run again after a stop, it goes on with the
+        dates that weren't published."""
+        with self.writer():
+            new = self._new_calls(log)
+            touched = date_list(new.select("batch_date").distinct())
+            if not touched:
+                return
+            before = self.completion()
+            per_date = before.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n"))
+            stored_rows = {row.batch_date: row.n for row in per_date.collect()}
+            known = new.select(*KEY).join(before.select(*KEY).distinct().withColumn("known", F.lit(True)), KEY, "left")
+            keys = {row.batch_date: row for row in known.groupBy("batch_date").agg(F.count("known").alias("updated"), F.count(F.lit(1)).alias("n")).collect()}
+            written = self._write_calls(new, touched)
+            after = self.tables.read("completion", COMPLETION_SCHEMA, only=written["completion"])
+            new_rows = {row.batch_date: row.n for row in after.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for date in touched:
+                stored_rows[date] = new_rows[date]
+                stored = self.tables.contents()
+                self.tables.publish(
+                    {name: stored.get(name, {}) | {_folder(date): dates[_folder(date)]} for name, dates in written.items()},
+                    batch_date=date.isoformat(), n_rows=sum(stored_rows.values()),
+                    n_inserted=keys[date].n - keys[date].updated, n_updated=keys[date].updated,
+                )
+
+    def restore(self, version: int) -> int:
+        """Publish a new version whose completion table is that of an earlier
+        one; returns its number. Releases are final, so the ledger stays."""
+        with self.writer():
+            earlier = self.tables.contents(version)
+            return self.tables.publish({name: earlier.get(name, {}) for name in ("completion", "applied")})
+
+    def history(self) -> DataFrame:
+        """Every version with the business date applied, the rows of its
+        completion table and the keys inserted and updated; nulls and zeros for a
+        version that wasn't made by `apply_by_date`."""
+        rows = []
+        for number in self.tables.numbers():
+            note = self.tables.note(number)
+            date = dt.date.fromisoformat(note["batch_date"]) if "batch_date" in note else None
+            n_rows = note["n_rows"] if "n_rows" in note else self.completion(number).count()
+            rows.append((number, date, n_rows, note.get("n_inserted", 0), note.get("n_updated", 0)))
+        return self.spark.createDataFrame(rows, HISTORY_SCHEMA)
 
     def rebuild(self, log: DataFrame) -> DataFrame:
         """Replace the whole completion table with the one the log alone gives."""
-        rebuilt = frozen(rebuild_completions(log).select(*COMPLETION_COLUMNS))
-        by_date(rebuilt).write.mode("overwrite").partitionBy("batch_date").parquet(self.completion_path)
-        return rebuilt
+        with self.writer():
+            written = self.tables.write("completion", rebuild_completions(log).select(*COMPLETION_COLUMNS))
+            self.tables.publish({"completion": written})
+        return self.completion()
 
     def append_releases(
         self, pairs: DataFrame, triggered_at: dt.datetime | str, run_id: str | None
     ) -> DataFrame:
         """Append (silver_job, batch_date) pairs the ledger does not hold yet,
-        stamped with the release time and run id; returns the appended rows.
-        Frozen before writing, so the append cannot see itself."""
-        new = pairs.select("silver_job", "batch_date").distinct().join(
-            self.ledger().select("silver_job", "batch_date"), ["silver_job", "batch_date"], "left_anti"
-        )
-        rows = frozen(
-            new.select(
+        stamped with the release time and run id; returns the appended rows."""
+        with self.writer():
+            new = pairs.select("silver_job", "batch_date").distinct().join(
+                self.ledger().select("silver_job", "batch_date"), ["silver_job", "batch_date"], "left_anti"
+            )
+            rows = new.select(
                 "silver_job",
                 "batch_date",
                 instant_column(triggered_at).alias("triggered_at"),
                 F.lit(run_id).cast("string").alias("trigger_run_id"),
             )
-        )
-        by_date(rows).write.mode("append").partitionBy("batch_date").parquet(self.ledger_path)
-        return rows
+            written = self.tables.write("ledger", rows)
+            if written:
+                stored = self.tables.contents().get("ledger", {})
+                self.tables.publish({"ledger": stored | {date: stored.get(date, []) + own for date, own in written.items()}})
+        return self.tables.read("ledger", LEDGER_SCHEMA, only=written)
 
     def quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"

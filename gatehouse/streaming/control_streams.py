@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gatehouse.functions.dates import iso_date
 from gatehouse.operators import gate, history
 from gatehouse.operators.completion import COMPLETION_SCHEMA, valid_calls
-from gatehouse.sources.control_store import ControlStore, path_exists
+from gatehouse.sources.control_store import ControlStore
+from gatehouse.sources.files import path_exists
 from gatehouse.sources.warehouse import frozen
 from gatehouse.streaming.sources import LOG_SCHEMA
 
@@ -40,7 +41,7 @@ def completion_stream_upsert(
     replayed batch or a call delivered twice changes nothing."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with store.writer(checkpoint):
+        with store.writer():
             _apply_batch(store, batch)
 
     return _start(calls, handle, checkpoint, available_now, interval)
@@ -66,7 +67,7 @@ def gate_on_update(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         now = as_of if as_of is not None else dt.datetime.now(dt.timezone.utc)
-        with store.writer(checkpoint):
+        with store.writer():
             _apply_batch(store, batch)
             decisions = gate.gate_decisions(store.completion(), store.ledger(), manifest, now, lookback_days)
             store.append_releases(gate.ready_batches(decisions), now, f"{STREAM_RUN_PREFIX}{batch_id}")

@@ -22,7 +22,7 @@ def test_cli_records_and_gates_a_store(spark, scratch, capsys):
         cli.main(["gate", scratch, data, "--run-id", "r1", "--as-of", "2026-11-01T00:00:00Z"])
     assert stopped.value.code in (1, 2)
     try:
-        cli.main(["gate", scratch, data, "--run-id", "r2", "--as-of", "2026-11-01T00:00:00Z", "--hold-unusable-ids"])
+        cli.main(["gate", scratch, data, "--run-id", "r2", "--as-of", "2026-11-01T00:00:00Z", "--allow-unusable-ids"])
     except SystemExit as breach:
         assert breach.code == 1
     assert store.ledger().where("trigger_run_id = 'r2'").count() > 0

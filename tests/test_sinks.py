@@ -1,5 +1,4 @@
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +6,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators.completion import COMPLETION_COLUMNS, apply_calls
 from gatehouse.plans import control_jobs, refresh_jobs
 from gatehouse.plans.gate_run import SlaBreach, UnusableJobIds
-from gatehouse.sources.control_store import ControlStore, StoreBusy
+from gatehouse.sources.control_store import ControlStore
 from tests.compare import norm
 from tests.conftest import sf_dir
 
@@ -70,12 +69,12 @@ def test_chunks_equal_whole_and_untouched_dates_stay(spark, tmp_path):
         r[0] for r in log.where(F.col("seq") > cut).select(F.try_to_date("batch_date", "yyyy-MM-dd")).collect()
     }
     untouched = sorted(d for d in first_dates - later_dates if d is not None)
-    part = lambda d: os.path.join(chunked.completion_path, f"batch_date={d.isoformat()}")
-    before = {d: sorted(os.listdir(part(d))) for d in untouched}
+    part = lambda d: sorted(f for f in chunked.completion().inputFiles() if f"batch_date={d.isoformat()}" in f)
+    before = {d: part(d) for d in untouched}
     control_jobs.record_completions(chunked, log.where(F.col("seq") > cut))
     assert rows(whole.completion()) == rows(chunked.completion())
     assert rows(whole.completion()) == rows(apply_calls(stored, log))
-    assert {d: sorted(os.listdir(part(d))) for d in untouched} == before
+    assert untouched and all(before.values()) and {d: part(d) for d in untouched} == before
 
 
 def test_init_keeps_rows_and_is_repeatable(spark, tmp_path):
@@ -145,30 +144,6 @@ def test_registry_stops_or_only_reports(spark, scratch):
     assert sorted({r.silver_job for r in result.released.collect()}) == ["s", "x"]
 
 
-def test_writer_lock_is_exclusive(spark, scratch):
-    store = new_store(spark, scratch)
-    with store.writer("a"):
-        for owner in (None, "b"):
-            with pytest.raises(StoreBusy):
-                with store.writer(owner):
-                    pass
-    with store.writer():
-        pass
-
-
-def test_killed_writer_takes_its_lock_over(spark, scratch):
-    store = new_store(spark, scratch)
-    killed = store.writer("stream")
-    killed.__enter__()  # never left, as when the process is killed
-    with pytest.raises(StoreBusy):
-        with store.writer("other"):
-            pass
-    with store.writer("stream"):
-        pass
-    with store.writer("other"):
-        pass
-
-
 def test_old_call_delivered_again_changes_nothing(spark, scratch):
     store = new_store(spark, scratch)
     call = lambda seq, status: (seq, "2024-01-10", "a", "t", status, None, None, None, ts("2024-01-10 10:00:00"))
