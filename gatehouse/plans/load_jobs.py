@@ -6,44 +6,57 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.dates import instant, instant_column
+from gatehouse.operators.completion import FAILED, SUCCESS
+from gatehouse.operators.gate import date_list
 from gatehouse.plans.control_jobs import record_completion
 from gatehouse.plans.inputs import LoadAuditInputs
 from gatehouse.sources import landing
 from gatehouse.sources.control_store import ControlStore
-from gatehouse.sources.files import path_exists
-from gatehouse.sources.versions import by_date
+from gatehouse.sources.versions import VersionedTables, date_folder
 from gatehouse.sources.warehouse import frozen, scratch_path
 
 DEFAULT_JOB = "bronze_taxi_trips"
 DEFAULT_TABLE = "taxi_trips"
+BRONZE = "trips"
+BRONZE_SCHEMA = "path string, " + landing.LOADED_SCHEMA
+OUTCOME_SCHEMA = "batch_date date, job_name string, table_name string, status string, row_count long"
 
 
 class LoadFailed(RuntimeError):
     """Raised after recording when some business dates failed to load."""
 
 
-def write_bronze(loaded: DataFrame, bronze_path: str) -> int:
-    """Add loaded records, with the `path` they come from, to the bronze table;
-    returns how many. Rows of an earlier upload of the same path are replaced,
-    all others stay. Only the business dates present are rewritten."""
-    spark = loaded.sparkSession
-    rows = loaded
-    if path_exists(spark, bronze_path):
-        dates = loaded.select(F.col("batch_date").alias("_date")).distinct()
-        stored = spark.read.schema(loaded.schema).parquet(bronze_path)
-        others = stored.join(dates, F.col("batch_date").eqNullSafe(F.col("_date")), "left_semi")
-        rows = frozen(others.join(loaded.select("path").distinct(), "path", "left_anti").unionByName(loaded))
-    (
-        by_date(rows).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_date")
-        .parquet(bronze_path)
-    )
-    return loaded.count()
+def bronze_trips(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The loaded trip records with the `path` of the upload each came from."""
+    return VersionedTables(spark, bronze_path).read(BRONZE, BRONZE_SCHEMA)
+
+
+def write_bronze(loaded: DataFrame, paths: DataFrame, bronze_path: str) -> dict[dt.date | None, int]:
+    """Put loaded records in the bronze table in place of all rows that earlier
+    uploads of `paths` left there, also where the new upload has no good record.
+
+    All other rows stay, and only the business dates of the paths are written. The
+    change is published at once. Returns the records loaded per business date,
+    counted while they were written."""
+    tables = VersionedTables(loaded.sparkSession, bronze_path)
+    paths = paths.select("path").distinct()
+    # The calendar bounds the number of dates.
+    dates = [row[0] for row in paths.select(landing.upload_date(F.col("path"))).distinct().collect()]
+    if not dates:
+        return {}
+    with tables.lease.held():
+        contents = tables.contents().get(BRONZE, {})
+        stored = tables.read(BRONZE, BRONZE_SCHEMA, only={f: contents[f] for f in map(date_folder, dates) if f in contents})
+        written = Observation("records loaded")
+        counts = [F.count_if(F.col("is_new") & F.col("batch_date").eqNullSafe(F.lit(d))).alias(str(d)) for d in dates]
+        kept = stored.join(paths, "path", "left_anti").withColumn("is_new", F.lit(False))
+        rows = loaded.select(*stored.columns, F.lit(True).alias("is_new")).unionByName(kept)
+        new = tables.replace_dates(BRONZE, rows.observe(written, *counts).drop("is_new"), dates)
+    return {d: written.get[str(d)] if new else 0 for d in dates}  # nothing is counted where nothing is written
 
 
 def _quarantine(store: ControlStore, read: DataFrame) -> None:
@@ -52,14 +65,19 @@ def _quarantine(store: ControlStore, read: DataFrame) -> None:
     store.quarantine("trip_records", records, "_id")
 
 
-def load_landing(store: ControlStore, files: DataFrame, bronze_path: str) -> DataFrame:
+def load_uploads(store: ControlStore, files: DataFrame, bronze_path: str) -> DataFrame:
     """Load the latest upload of each path: good records to the bronze table,
     bad records and whole bad files to quarantine tables. Every body is parsed
-    once. Returns the loaded records."""
+    once. Returns all that was read, with the problems (see `landing.read_uploads`)."""
     read = frozen(landing.read_uploads(files))
     _quarantine(store, read)
-    write_bronze(read.where(F.col("problem").isNull()).drop("problem"), bronze_path)
-    return landing.loaded_records(read)
+    write_bronze(read.where(F.col("problem").isNull()), files, bronze_path)
+    return read
+
+
+def load_landing(store: ControlStore, files: DataFrame, bronze_path: str) -> DataFrame:
+    """Load uploads as `load_uploads` does and return the loaded records."""
+    return landing.loaded_records(load_uploads(store, files, bronze_path))
 
 
 def landing_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +109,19 @@ def audited_load(
     return rows
 
 
+def record_outcomes(store: ControlStore, outcomes: DataFrame, run_id: str, as_of: dt.datetime | str | None = None) -> None:
+    """Record load outcomes (batch_date, job_name, table_name, status, row_count) as completions."""
+    now = instant(as_of) if as_of is not None else dt.datetime.now(dt.timezone.utc)
+    store.replace(
+        outcomes.select(
+            "*",
+            F.lit(None).cast("long").alias("source_version"),
+            F.lit(run_id).cast("string").alias("run_id"),
+            instant_column(now).alias("completed_at"),
+        )
+    )
+
+
 def audited_ingest(
     store: ControlStore,
     files: DataFrame,
@@ -108,47 +139,29 @@ def audited_ingest(
     job_name, table_name, status, row_count. When a date failed, `LoadFailed` is
     raised after everything is recorded; when reading or writing itself raises,
     every date is recorded as failed and the error is raised again."""
-    now = instant(as_of) if as_of is not None else dt.datetime.now(dt.timezone.utc)
-    dates = files.select(landing.upload_date(F.col("path")).alias("batch_date")).where(F.col("batch_date").isNotNull()).distinct()
-
-    def outcomes(failed: Column, row_count: Column, by_day: DataFrame) -> DataFrame:
-        return frozen(
-            by_day.select(
-                "batch_date",
-                F.lit(job_name).alias("job_name"),
-                F.lit(table_name).alias("table_name"),
-                F.when(failed, F.lit("failed")).otherwise(F.lit("success")).alias("status"),
-                F.when(~failed, row_count).cast("long").alias("row_count"),
-            )
-        )
+    dated = files.where(landing.upload_date(F.col("path")).isNotNull())
+    dates = date_list(dated.select(landing.upload_date(F.col("path")).alias("batch_date")))
 
-    def record(outcome: DataFrame) -> None:
-        row = outcome.select(
-            "*",
-            F.lit(None).cast("long").alias("source_version"),
-            F.lit(run_id).cast("string").alias("run_id"),
-            instant_column(now).alias("completed_at"),
-        )
-        store.replace(row)
+    def record(rows: dict[dt.date, int]) -> DataFrame:
+        """Dates without a number of rows have failed."""
+        calls = [(day, job_name, table_name, SUCCESS if day in rows else FAILED, rows.get(day)) for day in dates]
+        outcome = files.sparkSession.createDataFrame(calls, OUTCOME_SCHEMA)
+        record_outcomes(store, outcome, run_id, as_of)
+        return outcome
 
     try:
         read = frozen(landing.read_uploads(files))
-        whole = F.col("problem").isNotNull() & (F.col("problem") != landing.BAD_RECORD)
-        counts = read.groupBy("batch_date").agg(
-            F.count_if(whole).alias("bad"), F.count_if(F.col("problem").isNull()).alias("n")
-        )
-        by_day = dates.join(counts, "batch_date", "left")
-        outcome = outcomes(F.coalesce("bad", F.lit(0)) > 0, F.coalesce("n", F.lit(0)), by_day)
-        good = read.join(outcome.where(F.col("status") == "success").select("batch_date"), "batch_date", "left_semi")
-        write_bronze(good.where(F.col("problem").isNull()).select(read.columns).drop("problem"), bronze_path)
+        bad = set(date_list(read.where(F.col("problem") != landing.BAD_RECORD)))
+        whole = [day for day in dates if day not in bad]
+        good = read.where(F.col("problem").isNull() & F.col("batch_date").isin(whole))
+        loaded = write_bronze(good, dated.where(landing.upload_date(F.col("path")).isin(whole)), bronze_path)
         _quarantine(store, read)
     except Exception:
-        record(outcomes(F.lit(True), F.lit(None), dates))
+        record({})
         raise
-    record(outcome)
-    n_failed = outcome.where(F.col("status") == "failed").count()
-    if n_failed and raise_on_failure:
-        raise LoadFailed(f"{n_failed} business dates failed to load")
+    outcome = record(loaded)
+    if bad and raise_on_failure:
+        raise LoadFailed(f"{len(bad)} business dates failed to load")
     return outcome
 
 

@@ -34,17 +34,13 @@ from gatehouse.operators.completion import (
 )
 from gatehouse.operators.gate import date_list
 from gatehouse.sources.files import path_exists
-from gatehouse.sources.versions import VersionedTables
+from gatehouse.sources.versions import VersionedTables, date_folder
 from gatehouse.sources.warehouse import frozen
 
 APPLIED_SCHEMA = "batch_date date, job_name string, table_name string, applied_seq bigint"
 HISTORY_SCHEMA = "version bigint, batch_date date, n_rows bigint, n_inserted bigint, n_updated bigint"
 
 
-def _folder(date: dt.date) -> str:
-    return f"batch_date={date.isoformat()}"
-
-
 class ControlStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -160,7 +156,7 @@ class ControlStore:
                 stored_rows[date] = new_rows[date]
                 stored = self.tables.contents()
                 self.tables.publish(
-                    {name: stored.get(name, {}) | {_folder(date): dates[_folder(date)]} for name, dates in written.items()},
+                    {name: stored.get(name, {}) | {date_folder(date): dates[date_folder(date)]} for name, dates in written.items()},
                     batch_date=date.isoformat(), n_rows=sum(stored_rows.values()),
                     n_inserted=keys[date].n - keys[date].updated, n_updated=keys[date].updated,
                 )

@@ -12,6 +12,7 @@ are shared with the version before. Renaming must be atomic, as it is on HDFS.""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from typing import Any
@@ -31,6 +32,11 @@ def by_date(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "batch_date")
 
 
+def date_folder(date: dt.date | None) -> str:
+    """The folder name of a business date's rows, or of rows without one."""
+    return f"batch_date={'__HIVE_DEFAULT_PARTITION__' if date is None else date.isoformat()}"
+
+
 class VersionedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -73,6 +79,16 @@ class VersionedTables:
         by_date(rows).write.partitionBy("batch_date").parquet(folder)
         return {name: [write] for name in self.files.names(folder) if name.startswith("batch_date=")}
 
+    def replace_dates(self, table: str, rows: DataFrame, dates: list[dt.date | None]) -> dict[str, list[str]]:
+        """Publish `rows` in place of all that a table holds for these business
+        dates; other dates stay. Returns the folders written by date."""
+        gone = {date_folder(date) for date in dates}
+        with self.lease.held():
+            written = self.write(table, rows)
+            kept = {folder: own for folder, own in self.contents().get(table, {}).items() if folder not in gone}
+            self.publish({table: kept | written})
+        return written
+
     def publish(self, tables: Contents, **note: Any) -> int:
         """Publish `tables` as the next version, those it leaves out unchanged;
         returns its number."""

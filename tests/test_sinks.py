@@ -189,8 +189,13 @@ def test_bronze_load_adds_files_and_replaces_newer_uploads(spark, scratch):
     for file_id, path, n in uploads:
         files = spark.createDataFrame([(file_id, path, ts("2026-09-02 00:00:00"), header + line * n + "\r\n")], schema)
         load_jobs.load_landing(store, files, scratch + "/bronze")
-    ids = [r.file_id for r in spark.read.parquet(scratch + "/bronze").orderBy("file_id").collect()]
-    assert ids == [2, 2, 3, 3, 3, 4]
+    stored_ids = lambda: [r.file_id for r in load_jobs.bronze_trips(spark, scratch + "/bronze").orderBy("file_id").collect()]
+    assert stored_ids() == [2, 2, 3, 3, 3, 4]
+    # Newer uploads without any good record take the older rows away too.
+    for file_id, path in [(5, "x/2026-09-01/a.csv"), (6, "x/a.csv")]:
+        files = spark.createDataFrame([(file_id, path, ts("2026-09-03 00:00:00"), header + "\r\n")], schema)
+        load_jobs.load_landing(store, files, scratch + "/bronze")
+    assert stored_ids() == [2, 2]
 
 
 def test_ingest_that_cannot_write_is_recorded_as_failed(spark, scratch, monkeypatch):
@@ -225,7 +230,7 @@ def test_refresh_reaches_derived_table(spark, scratch):
 
 
 def test_audited_ingest_records_each_date(spark, scratch):
-    from gatehouse.plans.load_jobs import LoadFailed, audited_ingest
+    from gatehouse.plans.load_jobs import LoadFailed, audited_ingest, bronze_trips
 
     header = "tpep_pickup_datetime,tpep_dropoff_datetime,trip_distance,fare_amount,pickup_zip,dropoff_zip,notes"
     good = header + "\r\n2026-09-01 10:00:00,2026-09-01 10:10:00,1.5,7.25,10023,10001,\r\n"
@@ -244,7 +249,7 @@ def test_audited_ingest_records_each_date(spark, scratch):
     calls = sorted((r.batch_date.isoformat(), r.status, r.row_count, r.run_id) for r in store.completion().collect())
     assert calls == [("2026-09-01", "success", 1, "run-1"), ("2026-09-02", "success", 1, "run-1"),
                      ("2026-09-03", "failed", None, "run-1")]
-    bronze = spark.read.parquet(scratch + "/bronze")
+    bronze = bronze_trips(spark, scratch + "/bronze")
     assert sorted(r.batch_date.isoformat() for r in bronze.select("batch_date").collect()) == ["2026-09-01", "2026-09-02"]
 
 
