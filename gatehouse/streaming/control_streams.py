@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatehouse.functions.dates import iso_date
+from gatehouse.functions.dates import iso_date, utc_date
 from gatehouse.operators import gate, history
-from gatehouse.operators.completion import COMPLETION_SCHEMA, valid_calls
+from gatehouse.operators.completion import COMPLETION_SCHEMA
 from gatehouse.sources.control_store import ControlStore
 from gatehouse.sources.files import path_exists
 from gatehouse.sources.warehouse import frozen
 from gatehouse.streaming.sources import LOG_SCHEMA
 
 STREAM_RUN_PREFIX = "gate-stream-"
+# Calls come at most so many days after the start of their business date.
+PLAUSIBLE_DAYS = 60
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -101,26 +103,28 @@ class BreachWatch:
         return self.spark.read.schema(schema).parquet(path)
 
     def add_calls(self, calls: DataFrame, batch_id: int) -> None:
-        """Remember a micro-batch; a replayed one replaces itself."""
-        calls.write.mode("overwrite").parquet(f"{self.root}/calls/batch={batch_id}")
+        """Remember a micro-batch by business date, so that a check reads only
+        open dates; a replayed one replaces itself."""
+        dated = calls.withColumn("day", iso_date("batch_date"))
+        dated.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/calls/batch={batch_id}")
 
     def check(self, now: dt.datetime) -> None:
-        """Judge every deadline since the last check up to `now`. Call it on a
-        timer too, for deadlines that pass while no calls arrive."""
+        """Judge every deadline since the last check up to `now`."""
         until = (now - EPOCH) // dt.timedelta(microseconds=1)
         since = self._read("judged", "until_us long").agg(F.max("until_us")).first()[0]
         if since is not None and since >= until:
             return
-        base, calls = self._read("base", COMPLETION_SCHEMA), self._read("calls", LOG_SCHEMA)
-        # A deadline is at most two days after the start of its business date.
-        recent = now.date() if since is None else (EPOCH + dt.timedelta(microseconds=since)).date() - dt.timedelta(days=2)
-        known = base.select("batch_date").unionByName(valid_calls(calls).select("batch_date"))
-        dates = [d for d in gate.date_list(known) if d <= now.date() and (since is None or d >= recent)]
+        base, calls = self._read("base", COMPLETION_SCHEMA), self._read("calls", f"{LOG_SCHEMA}, day date")
+        calls = calls.where(F.col("day") <= F.lit(now.date()))
+        if since is not None:
+            # A deadline is at most two days after the start of its business date.
+            recent = F.lit((EPOCH + dt.timedelta(microseconds=since)).date() - dt.timedelta(days=2))
+            base, calls = base.where(F.col("batch_date") >= recent), calls.where(F.col("day") >= recent)
+        known = base.select("batch_date").unionByName(calls.select(F.col("day").alias("batch_date")))
+        dates = [d for d in gate.date_list(known) if d <= now.date()]
         if dates:
-            in_dates = F.col("batch_date").isin(dates)
-            day_texts = F.col("batch_date").isin([d.isoformat() for d in dates])
             missed = history.missed_deadlines(
-                base.where(in_dates), calls.where(day_texts), self.manifest, self.store.ledger(), dates
+                base.where(F.col("batch_date").isin(dates)), calls.drop("day"), self.manifest, self.store.ledger(), dates
             )
             at = F.unix_micros("deadline")
             new = missed.where((at <= until) & (at > (since if since is not None else -(2**62))))
@@ -142,14 +146,30 @@ def breach_watch(
     interval: str = "60 seconds",
 ) -> StreamingQuery:
     """Alert each silver job and date once, when its deadline passes with
-    inputs still missing. The clock is the latest `completed_at` seen, less the
-    `lateness` with which calls may arrive. See `BreachWatch`."""
+    inputs still missing, `lateness` after it, since calls may arrive so late. A
+    running stream has a clock that ticks every second, so it alerts while no
+    calls arrive at all. With `available_now` it replays the calls there are, and
+    the latest `completed_at` is the clock. See `BreachWatch`."""
     watch = BreachWatch(store, frozen(manifest))
+    if not available_now:
+        calls = calls.unionByName(_ticks(calls))
+    is_call = F.col("seq").isNotNull()
+    # A caller's clock that is far ahead must not move the stream's.
+    plausible = F.datediff(utc_date("completed_at"), iso_date("batch_date")) <= PLAUSIBLE_DAYS
+    clock = F.when(plausible if available_now else ~is_call, F.unix_micros("completed_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.agg(F.max(F.unix_micros("completed_at"))).first()[0]
-        if seen is not None:
-            watch.add_calls(batch, batch_id)
-            watch.check(EPOCH + dt.timedelta(microseconds=seen) - lateness)
+        n_calls, now = batch.agg(F.count_if(is_call), F.max(clock)).first()
+        if n_calls:
+            watch.add_calls(batch.where(is_call), batch_id)
+        if now is not None:
+            watch.check(EPOCH + dt.timedelta(microseconds=now) - lateness)
 
     return _start(calls, handle, checkpoint, available_now, interval)
+
+
+def _ticks(calls: DataFrame) -> DataFrame:
+    """A row every second with the time in place of `completed_at` and no call."""
+    ticks = calls.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in calls.schema if f.name != "completed_at"]
+    return ticks.select(*columns, F.col("timestamp").alias("completed_at"))

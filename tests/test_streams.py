@@ -161,6 +161,39 @@ def test_breach_watch_equals_a_replay_of_the_log(spark, tmp_path, inputs):
     assert alerts[0] == alerts[1] == sorted(expected) and len(expected) > 40
 
 
+def test_breach_watch_alerts_while_no_calls_arrive(spark, tmp_path):
+    """A deadline passes some seconds after the only call, one with a clock far ahead."""
+    now = dt.datetime.now(dt.timezone.utc)
+    deadline = now.replace(second=0, microsecond=0)
+    in_japan = deadline + dt.timedelta(hours=9)
+    date = in_japan.date() - dt.timedelta(days=1)
+    store = ControlStore(spark, str(tmp_path / "store"))
+    store.init()
+    manifest = spark.createDataFrame(
+        [("late", ["a", "b"], in_japan.hour, in_japan.minute), ("done", ["a"], in_japan.hour, in_japan.minute)],
+        "silver_job string, requires array<string>, sla_hour_jst int, sla_minute_jst int",
+    )
+    calls = [
+        (1, date.isoformat(), "a", "t", "success", None, None, None, deadline - dt.timedelta(hours=1)),
+        (2, date.isoformat(), "c", "t", "success", None, None, None, dt.datetime(2099, 1, 1)),
+    ]
+    spark.createDataFrame(calls, sources.LOG_SCHEMA).write.parquet(str(tmp_path / "log"))
+    stream = sources.completion_log_stream(spark, str(tmp_path / "log"))
+    lateness = now - deadline + dt.timedelta(seconds=15)
+    query = control_streams.breach_watch(store, stream, manifest, str(tmp_path / "ckpt"), lateness, interval="1 second")
+    watch, alerts = control_streams.BreachWatch(store, manifest), []
+    try:
+        for _ in range(60):
+            assert query.isActive
+            alerts = [(r.silver_job, r.batch_date, r.deadline) for r in watch.alerts().collect()]
+            if alerts:
+                break
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert alerts == [("late", date, deadline.replace(tzinfo=None))]
+
+
 def test_gate_on_update_restart_releases_nothing_twice(spark, tmp_path, inputs):
     log, manifest, ledger0 = inputs["load_outcomes"], inputs["dependency_manifest"], inputs["release_ledger"]
     src, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
