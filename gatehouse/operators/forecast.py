@@ -88,6 +88,35 @@ def completion_time_forecast(log: DataFrame, manifest: DataFrame, window: int =
     )
 
 
+def deadline_forecast_accuracy(log: DataFrame, window: int = LATENCY_WINDOW) -> DataFrame:
+    """How far the completion time forecasts were off: per bronze job and past
+    business date, the time the forecast would have given at the start of the date
+    against the one reported, in seconds, positive when the job was earlier.
+
+    A forecast uses only what was known then: first successes for earlier dates
+    that had been reported by 00:00 UTC of the date, the last `window` of them.
+    `mean_abs_error` is the job's mean error up to the date, sign ignored. A job
+    has one entry per business date, so its history is a short array."""
+    first = first_success_latency(log)
+    history = first.groupBy("job_name").agg(
+        F.sort_array(F.collect_list(F.struct("batch_date", "first_success", "latency_s")), asc=False).alias("history")
+    )
+    rows = history.select("job_name", "history", F.explode("history").alias("now")).select("job_name", "history", "now.*")
+    start = midnight_utc("batch_date")
+    known = F.filter("history", lambda h: (h["batch_date"] < F.col("batch_date")) & (h["first_success"] < start))
+    rows = rows.withColumn("known", F.sort_array(F.transform(F.slice(known, 1, window), lambda h: h["latency_s"])))
+    n = F.size("known")
+    median = (F.get("known", F.floor((n - 1) / 2).cast("int")) + F.get("known", F.floor(n / 2).cast("int"))) / 2
+    predicted = F.timestamp_seconds(F.unix_date("batch_date").cast("long") * 86_400 + F.round(median).cast("long"))
+    error_us = F.unix_micros("predicted_at") - F.unix_micros("reported_at")
+    so_far = Window.partitionBy("job_name").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.select("job_name", "batch_date", F.col("first_success").alias("reported_at"), predicted.alias("predicted_at"))
+        .withColumn("error_seconds", error_us / F.lit(1e6))
+        .withColumn("mean_abs_error", F.avg(F.abs(error_us)).over(so_far) / F.lit(1e6))
+    )
+
+
 def breach_risk_scores(decisions: DataFrame, attainment: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per waiting pair: the probability that it breaches, learned from the
     same silver job's earlier dates. Among earlier dates that were still not

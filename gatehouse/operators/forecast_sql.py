@@ -121,3 +121,25 @@ SELECT job_name, next_batch_date, expected_at, late_at, n_history, earliest_dead
        coalesce(late_at > earliest_deadline, false) AS at_risk
 FROM timed
 """
+
+# Each past date's forecast from the first successes known at its start.
+DEADLINE_FORECAST_ACCURACY_SQL = "WITH" + VALID_CALLS + """,
+first_success AS (
+  SELECT batch_date, job_name, min(completed_at) AS first_at, CAST(batch_date - DATE '1970-01-01' AS BIGINT) * 86400 AS start_s
+  FROM calls WHERE status = 'success' GROUP BY batch_date, job_name
+),
+known AS (
+  SELECT f.job_name, f.batch_date, epoch_us(k.first_at) / 1e6 - k.start_s AS s
+  FROM first_success f JOIN first_success k
+    ON k.job_name = f.job_name AND k.batch_date < f.batch_date AND epoch_us(k.first_at) < f.start_s * 1000000
+  QUALIFY row_number() OVER (PARTITION BY f.job_name, f.batch_date ORDER BY k.batch_date DESC) <= 14
+),
+medians AS (SELECT job_name, batch_date, quantile_cont(s, 0.5) AS p50 FROM known GROUP BY job_name, batch_date),
+timed AS (
+  SELECT f.job_name, f.batch_date, f.first_at AS reported_at, to_timestamp(f.start_s + CAST(round(m.p50) AS BIGINT)) AS predicted_at
+  FROM first_success f LEFT JOIN medians m ON m.job_name = f.job_name AND m.batch_date = f.batch_date
+),
+errors AS (SELECT *, epoch_us(predicted_at) - epoch_us(reported_at) AS us FROM timed)
+SELECT * EXCLUDE (us), us / 1e6 AS error_seconds, avg(abs(us)) OVER (PARTITION BY job_name ORDER BY batch_date) / 1e6 AS mean_abs_error
+FROM errors
+"""

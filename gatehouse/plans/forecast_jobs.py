@@ -30,3 +30,8 @@ def breach_risk_scores(spark: SparkSession, data_dir: str, as_of=None,
     decisions = gate.gate_decisions(i.completion(start), i.ledger, i.manifest, now, lookback_days, i.dates_since(start))
     attainment = history.sla_attainment(i.stored, i.log, i.manifest, date_list(valid_calls(i.log).select("batch_date")))
     return forecast.breach_risk_scores(decisions, attainment, now)
+
+
+def deadline_forecast_accuracy(spark: SparkSession, data_dir: str, window: int = forecast.LATENCY_WINDOW) -> DataFrame:
+    """How far completion time forecasts were off, per bronze job and past date."""
+    return forecast.deadline_forecast_accuracy(LoadAuditInputs(spark, data_dir).log, window)

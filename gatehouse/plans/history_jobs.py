@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.dates import instant
-from gatehouse.operators import history
+from gatehouse.operators import history, releases
 from gatehouse.operators.completion import valid_calls
 from gatehouse.operators.gate import date_list
 from gatehouse.plans.inputs import LoadAuditInputs
@@ -50,3 +50,26 @@ def gate_history_replay(
         first_cut = first_cut or start
         last_cut = last_cut or end
     return history.gate_history_replay(i.stored, i.log, i.manifest, instant(first_cut), instant(last_cut), lookback_days)
+
+
+def critical_upstreams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze jobs that decide when silver batches can start, and how often too late."""
+    return releases.critical_upstreams(sla_attainment(spark, data_dir), LoadAuditInputs(spark, data_dir).log)
+
+
+def batch_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every released batch from its last input to its finished table."""
+    i = LoadAuditInputs(spark, data_dir)
+    return releases.batch_timeline(i.ledger, i.manifest, i.table("silver_runs"), sla_attainment(spark, data_dir))
+
+
+def silver_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Released batches to build again, and whether they can run now."""
+    i = LoadAuditInputs(spark, data_dir)
+    return releases.silver_rebuild_plan(i.ledger, i.table("silver_runs"), i.completion(), i.manifest)
+
+
+def premature_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches that were released before all their inputs had succeeded."""
+    i = LoadAuditInputs(spark, data_dir)
+    return releases.premature_releases(i.ledger, i.manifest, i.stored, i.log, i.completion())
