@@ -56,7 +56,8 @@ def write_bronze(loaded: DataFrame, paths: DataFrame, bronze_path: str) -> dict[
         kept = stored.join(paths, "path", "left_anti").withColumn("is_new", F.lit(False))
         rows = loaded.select(*stored.columns, F.lit(True).alias("is_new")).unionByName(kept)
         new = tables.replace_dates(BRONZE, rows.observe(written, *counts).drop("is_new"), dates)
-    return {d: written.get[str(d)] if new else 0 for d in dates}  # nothing is counted where nothing is written
+    counted = written.get if new else {}  # nothing is counted where nothing is written
+    return {d: counted.get(str(d), 0) for d in dates}
 
 
 def _quarantine(store: ControlStore, read: DataFrame) -> None:
