@@ -16,6 +16,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +33,9 @@ from gatehouse.sources.warehouse import read_table
 PIECE_CHARS = 1 << 15
 # Characters next to a cut whose tokens are never trusted, and the first reach of a window.
 MARGIN, REACH = 32, 128
-# Texts handed to the tokenizer at a time hold about so many characters.
-BATCH_CHARS = 1_000_000
+# So many rows are encoded or decoded at a time, and a task remembers the ids of
+# so many words.
+SLICE_ROWS, KNOWN_WORDS = 256, 250_000
 
 PIECES = "doc_id long, text_key string, number int, piece string"
 CODED = "doc_id long, text_key string, copies long, number int, piece string, ids binary, begins binary, ends binary"
@@ -151,17 +153,26 @@ def _join_pieces(rows: pd.DataFrame, vocabulary: str) -> pd.DataFrame:
     )
 
 
-def _some_texts(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in lists of about BATCH_CHARS characters."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text)
-        size += len(text)
-        if size >= BATCH_CHARS:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(first, SLICE_ROWS)
+
+
+def encode_words(tokenizer: Tokenizer, texts: list[str], known: dict[str, bytes]) -> pa.ListArray:
+    """The ids of each text. No token crosses a space or line end, so a word that
+    comes up again takes the ids it is `known` by."""
+    words = [text.replace("\n", " ").split(" ") for text in texts]
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    new = list(set(chain.from_iterable(words)) - known.keys())
+    together = " ".join(new)
+    coded = encode_span(tokenizer, together, 0, len(together))
+    ends = np.searchsorted(coded.begins, np.cumsum([len(word) + 1 for word in new])).tolist()
+    known.update((word, coded.ids[a:b].tobytes()) for word, a, b in zip(new, [0, *ends], ends, strict=False))
+    ids = [b"".join(map(known.__getitem__, own)) for own in words]
+    offsets = np.cumsum([0] + [len(own) // 4 for own in ids]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), dtype=np.int32))
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
@@ -174,14 +185,10 @@ def encode_texts(docs: DataFrame, vocabulary: str, piece_chars: int = PIECE_CHAR
     long = F.char_length("text") > piece_chars
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(vocabulary)
-        for batch in batches:
-            first = 0
-            for texts in _some_texts(batch.column("text").to_pylist()):
-                ids = [coded.ids for coded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                doc_ids = batch.column("doc_id").slice(first, len(texts))
-                first += len(texts)
-                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        tokenizer, known = _tokenizer(vocabulary), {}
+        for rows in _slices(batches):
+            ids = encode_words(tokenizer, rows.column("text").to_pylist(), known)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), ids], ["doc_id", "ids"])
 
     whole = rows.filter(~long).mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -208,9 +215,10 @@ def decode_ids(coded: DataFrame, vocabulary: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(vocabulary)
-        for batch in batches:
-            texts = [tokenizer.decode(ids.as_py() or [], skip_special_tokens=False) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        for rows in _slices(batches):
+            ids, ends = rows.column("ids").values.to_numpy(), rows.column("ids").offsets.to_numpy()
+            texts = [tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in zip(ends, ends[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return coded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 

@@ -40,7 +40,9 @@ def test_joined_pieces_equal_the_whole(library):
         ends = tokenization.halved(len(text), rng.choice([7, 50, 300]))
         pieces = [tokenization.encode_span(library, text, a, b) for a, b in zip(ends, ends[1:], strict=False)]
         got = tokenization.join_all(library, text, pieces)
-        assert got.ids.tolist() == library.encode(text, add_special_tokens=False).ids, (n, text)
+        want = library.encode(text, add_special_tokens=False).ids
+        assert got.ids.tolist() == want, (n, text)
+        assert tokenization.encode_words(library, [text, "", text], {}).to_pylist() == [want, [], want]
 
 
 def test_every_row_is_encoded_and_decoded_whole(spark, vocabulary, library):
