@@ -34,6 +34,7 @@ class WriterLease:
     def __init__(self, files: SharedFiles, folder: str, seconds: float = LEASE_SECONDS):
         self.files, self.folder, self.seconds = files, folder, seconds
         self.number: int | None = None
+        self._thread = threading.RLock()  # threads that share this object take turns too
 
     def _newest(self) -> int:
         numbers = [int(name) for name in self.files.names(self.folder)]
@@ -64,10 +65,21 @@ class WriterLease:
     def held(self, patience: float | None = None) -> Iterator[None]:
         """Hold the lease for a block. Waits up to `patience` seconds for an
         active writer, by default long enough to outlive one that was killed."""
-        if self.number is not None:  # a block inside another of the same writer
-            yield
-            return
-        deadline = time.monotonic() + (2 * self.seconds if patience is None else patience)
+        patience = 2 * self.seconds if patience is None else patience
+        deadline = time.monotonic() + patience
+        if not self._thread.acquire(timeout=patience):
+            raise StoreBusy(f"another thread writes to {self.folder}")
+        try:
+            if self.number is not None:  # a block inside another of the same writer
+                yield
+            else:
+                with self._held_until_done(deadline):
+                    yield
+        finally:
+            self._thread.release()
+
+    @contextlib.contextmanager
+    def _held_until_done(self, deadline: float) -> Iterator[None]:
         while not self._take():
             if time.monotonic() >= deadline:
                 raise StoreBusy(f"another writer holds {self.folder}")

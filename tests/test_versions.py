@@ -1,5 +1,6 @@
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,14 @@ def test_one_writer_at_a_time(spark, scratch):
         pass
 
 
+def test_threads_that_share_a_store_take_turns(spark, scratch):
+    store = new_store(spark, scratch, lease_seconds=30)
+    store.init()
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: control_jobs.record_completion(store, f"job{n}", "t", "2024-01-10", "success"), range(4)))
+    assert sorted(r.job_name for r in store.completion().collect()) == ["job0", "job1", "job2", "job3"]
+
+
 def test_replaced_writer_may_not_publish(spark, scratch):
     paused, other = new_store(spark, scratch), new_store(spark, scratch)
     paused.init()
