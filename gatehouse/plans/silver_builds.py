@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.dates import instant
@@ -38,6 +38,11 @@ SALES_SCHEMA = (
     "batch_date date, order_key bigint, line_number int, quantity double, extended_price double, "
     "customer_key bigint, customer_name string, market_segment string"
 )
+INVENTORY = "inventory"
+INVENTORY_SCHEMA = (
+    "batch_date date, warehouse_key bigint, part_key bigint, warehouse_name string, "
+    "pieces_in double, pieces_out double, balance double"
+)
 
 
 def released_dates(ledger: DataFrame, silver_job: str) -> list[dt.date]:
@@ -159,3 +164,36 @@ def build_silver_sales(
     if due:
         silver.replace_dates(SALES, silver_sales(orders, lines, customers, due), due)
     return silver.read(SALES, SALES_SCHEMA)
+
+
+def build_silver_inventory(
+    silver_path: str,
+    movements: DataFrame,
+    warehouses: DataFrame,
+    ledger: DataFrame,
+    silver_job: str,
+    dates: list[dt.date] | None = None,
+) -> DataFrame:
+    """Build daily stock movements and running balances for the business dates
+    released to a silver job, or for those of them in `dates`; returns the whole table.
+
+    `movements` have batch_date, warehouse_key, part_key, pieces_in and pieces_out,
+    `warehouses` warehouse_key and warehouse_name. A balance covers all dates built
+    so far up to its own, so building an earlier date late corrects the later ones.
+    A warehouse and part have one row per date, which the calendar bounds."""
+    silver = VersionedTables(movements.sparkSession, silver_path)
+    due = [d for d in released_dates(ledger, silver_job) if dates is None or d in dates]
+    if due:
+        keys = ["warehouse_key", "part_key"]
+        pieces = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("pieces_in", "pieces_out")]
+        days = released_slice(movements, F.col("batch_date"), due).groupBy("batch_date", *keys).agg(*pieces)
+        so_far = Window.partitionBy(*keys).orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        with silver.lease.held():
+            stored = silver.read(INVENTORY, INVENTORY_SCHEMA).where(~F.col("batch_date").isin(due))
+            later = gate.date_list(stored.where(F.col("batch_date") > F.lit(min(due))))
+            rows = days.unionByName(stored.select(*days.columns)).withColumn(
+                "balance", F.sum(F.col("pieces_in") - F.col("pieces_out")).over(so_far)
+            )
+            named = rows.where(F.col("batch_date") >= F.lit(min(due))).join(warehouses, "warehouse_key", "left")
+            silver.replace_dates(INVENTORY, named.select("batch_date", *keys, "warehouse_name", "pieces_in", "pieces_out", "balance"), due + later)
+    return silver.read(INVENTORY, INVENTORY_SCHEMA)

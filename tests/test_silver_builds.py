@@ -94,3 +94,22 @@ def test_sales_are_the_same_in_any_order_of_builds(spark, scratch):
         got = build("steps", dates)
     assert got == want
     assert silver_builds.build_silver_sales(f"{scratch}/none", orders, lines, customers, ledger.where(F.lit(False)), "s").count() == 0
+
+
+def test_late_dates_correct_the_balances_after_them(spark, scratch):
+    day = lambda n: dt.date(2026, 9, n)
+    moves = spark.createDataFrame(
+        [(day(1), 1, 5, 10.0, None), (day(2), 1, 5, None, 4.0), (day(2), 1, 5, None, 4.0), (day(3), 1, 5, 1.0, 2.0), (day(3), None, 5, None, 1.0), (day(4), 1, 5, 9.0, None)],
+        "batch_date date, warehouse_key long, part_key long, pieces_in double, pieces_out double",
+    )
+    names = spark.createDataFrame([(1, "North")], "warehouse_key long, warehouse_name string")
+    ledger = spark.createDataFrame([("s", day(n)) for n in (1, 2, 3)], "silver_job string, batch_date date")
+    want = sorted([
+        ("2026-09-01", 1, 5, "North", 10.0, 0.0, 10.0), ("2026-09-02", 1, 5, "North", 0.0, 8.0, 2.0),
+        ("2026-09-03", 1, 5, "North", 1.0, 2.0, 1.0), ("2026-09-03", None, 5, None, 0.0, 1.0, -1.0),
+    ], key=str)
+    build = lambda root, dates=None: bag(silver_builds.build_silver_inventory(f"{scratch}/{root}", moves, names, ledger, "s", dates))
+    assert build("once") == want
+    for dates in ([day(3)], [day(1)], [day(2)], [day(1), day(4)]):
+        got = build("steps", dates)
+    assert got == want
