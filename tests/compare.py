@@ -20,6 +20,10 @@ TABLES = (
     "landing_files",
     "silver_runs",
     "documents",
+    "orders",
+    "lineitem",
+    "customer",
+    "supplier",
 )
 
 
