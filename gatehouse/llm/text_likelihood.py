@@ -1,12 +1,12 @@
 """How likely each text is: under a probabilistic suffix tree, and under the
 frequencies of its words alone.
 
-Word counts of a large corpus fit neither on one machine nor in a broadcast.
-Documents are therefore numbered in blocks: each block lists its distinct words
-once, the lists are summed up over all blocks part by part, and every block
-gets the totals of its own words back. What is shuffled are a block's distinct
-words, never its tokens. The suffix tree's contexts travel in the same way: a
-block lists its distinct character sequences and gets their probabilities back."""
+Counts of all words and character sequences of a large corpus fit neither on one
+machine nor in a broadcast. Texts are therefore packed in blocks: each block
+lists its distinct words and sequences once, the lists are summed up over all
+blocks part by part, and every block gets the totals of its own list back. What
+is shuffled is the packed text and what is distinct in a block, never each
+word or sequence that occurs."""
 
 from __future__ import annotations
 
@@ -20,20 +20,34 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.suffix_tree import DEPTH, Tree, distinct_grams, gram_logs, joined, learn_tree, text_scores
+from gatehouse.llm.suffix_tree import (
+    DEPTH,
+    TEXT_BITS,
+    Texts,
+    Tree,
+    distinct_grams,
+    gram_logs,
+    gram_parts,
+    joined,
+    learn_tree,
+    text_scores,
+)
 from gatehouse.llm.tables import stored, whole_text
-from gatehouse.llm.word_hashes import hash_words, text_blocks
+from gatehouse.llm.word_hashes import BLOCK_BYTES, hash_words
 from gatehouse.sources.warehouse import read_table
 
-# Text that is numbered together, and text whose words make one more part. They
+# Text that is packed together, and text whose words make one more part. They
 # only set the grain of the work.
-BLOCK_CHARS, PART_CHARS = 4_000_000, 16_000_000
-
-NUMBERED = (
-    "block long, part int, hashes binary, counts binary,"
-    " doc_ids array<long>, held_out array<boolean>, sizes array<long>, numbers binary, data binary, begins array<long>"
-)
-TOTALS = "block long, part int, totals binary, kinds long, tokens long"
+BLOCK_CHARS, PART_CHARS = 8_000_000, 16_000_000
+BLOCK_TEXTS = 1 << TEXT_BITS
+# Logs of the tree's probabilities are sent back in steps of this size, rounded
+# down, so that the probabilities of all texts never exceed one.
+LOG_STEP = 1 / 2048
+
+BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, data binary"
+LISTS = "block long, part int, keys binary, counts binary"
+WORD_TOTALS = "block long, part int, totals binary, kinds long, tokens long"
+GRAM_TOTALS = "block long, part int, totals binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -46,138 +60,146 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _gram_lists(rows: pd.DataFrame, tree: Tree, part_bits: int, data: np.ndarray, begins: np.ndarray) -> pd.DataFrame:
-    """The block's distinct character sequences by part, with their training
-    counts. Their parts are numbered from -1 down, those of words from 0 up."""
-    grams, numbers, parts, order = distinct_grams(tree, data, begins, part_bits)
-    sizes = np.diff(np.append(begins, len(data) + DEPTH)) - DEPTH
-    learned = np.repeat(~rows["held_out"].to_numpy(dtype=bool), sizes)
-    counts = np.bincount(numbers[learned], minlength=len(grams)).astype(np.uint32)
-    used, firsts = np.unique(parts[order], return_index=True)
-    own = np.split(order, firsts[1:])
+def _packed_texts(rows: pd.DataFrame) -> pd.DataFrame:
+    data, sizes = joined(rows["text"])
     return pd.DataFrame(
         {
-            "part": -1 - used.astype(np.int64),
-            "hashes": [_packed(np.diff(grams[k], prepend=0)) for k in own],
-            "counts": [_packed(counts[k]) for k in own],
-        }
-    )
-
-
-def _numbered_block(rows: pd.DataFrame, tree: Tree, part_bits: int) -> pd.DataFrame:
-    """The block's distinct words by part with their training counts, and its
-    documents as numbers of those words."""
-    hashes, sizes = [], []
-    for _, texts in text_blocks(rows["text"], lower=True):
-        words = hash_words(texts)
-        hashes.append(words.hashes)
-        sizes.append(np.diff(words.firsts))
-    sizes = np.concatenate(sizes)
-    distinct, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
-    learned = np.repeat(~rows["held_out"].to_numpy(dtype=bool), sizes)
-    counts = np.bincount(numbers[learned], minlength=len(distinct)).astype(np.uint32)
-    parts = (distinct >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(distinct), dtype=np.int64)
-    used, begins = np.unique(parts, return_index=True)
-    ends = np.append(begins, len(parts))[1:]
-    cuts = list(zip(begins, ends, strict=True))
-    block = int.from_bytes(os.urandom(7), "big")
-    lists = pd.DataFrame(
-        {
-            "block": block,
-            "part": used,
-            "hashes": [distinct[a:b].tobytes() for a, b in cuts],
-            "counts": [counts[a:b].tobytes() for a, b in cuts],
-        }
-    )
-    data, starts = joined(rows["text"])
-    grams = _gram_lists(rows, tree, part_bits, np.frombuffer(data, dtype=np.uint8), starts).assign(block=block)
-    documents = pd.DataFrame(
-        {
-            "block": [block],
-            "part": [None],
+            "block": [int.from_bytes(os.urandom(7), "big")],
             "doc_ids": [[None if pd.isna(k) else int(k) for k in rows["doc_id"]]],
             "held_out": [rows["held_out"].tolist()],
-            "sizes": [sizes.tolist()],
-            "numbers": [numbers.astype(np.uint32).tobytes()],
-            "data": [zlib.compress(data, 1)],
-            "begins": [starts.tolist()],
+            "sizes": [sizes],
+            "data": [zlib.compress(data, 6)],
         }
     )
-    out = pd.concat([lists, grams, documents], ignore_index=True)
-    out = out.astype(object).where(out.notna(), None)
-    return out.assign(block=out["block"].astype("int64"), part=out["part"].astype("Int32"))[
-        ["block", "part", "hashes", "counts", "doc_ids", "held_out", "sizes", "numbers", "data", "begins"]
-    ]
 
 
-def _number_words(batches: Iterator[pd.DataFrame], tree: Tree, part_bits: int) -> Iterator[pd.DataFrame]:
-    held, size = [], 0
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held, size, count = [], 0, 0
     for batch in batches:
-        lengths = batch["text"].str.len().to_numpy()
         begin = 0
-        for k, length in enumerate(lengths):
-            size += int(length)
-            if size >= BLOCK_CHARS:
-                yield _numbered_block(pd.concat([*held, batch.iloc[begin : k + 1]]), tree, part_bits)
-                held, size, begin = [], 0, k + 1
+        for k, length in enumerate(batch["text"].str.len().to_numpy()):
+            size, count = size + int(length), count + 1
+            if size >= BLOCK_CHARS or count == BLOCK_TEXTS:
+                yield _packed_texts(pd.concat([*held, batch.iloc[begin : k + 1]]))
+                held, size, count, begin = [], 0, 0, k + 1
         if begin < len(batch):
             held.append(batch.iloc[begin:])
     if held:
-        yield _numbered_block(pd.concat(held), tree, part_bits)
+        yield _packed_texts(pd.concat(held))
+
+
+def _texts(data: bytes, sizes: np.ndarray) -> Texts:
+    return Texts(np.frombuffer(zlib.decompress(data), dtype=np.uint8), np.asarray(sizes, dtype=np.int64))
+
+
+def _training_texts(blocks: pd.DataFrame) -> Iterator[Texts]:
+    for row in blocks.itertuples():
+        texts, learned = _texts(row.data, row.sizes), ~np.asarray(row.held_out, dtype=bool)
+        if learned.any():
+            yield Texts(texts.data[np.repeat(learned, texts.sizes + DEPTH)], texts.sizes[learned])
+
+
+def _distinct_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words' hashes, the number of each word among them, and the words per text."""
+    data, ends = texts.data.tobytes(), np.cumsum(texts.sizes + DEPTH)
+    hashes, counts, held, size = [], [], [], 0
+    for end, length in zip(ends.tolist(), texts.sizes.tolist(), strict=True):
+        held.append(data[end - length : end])
+        size += length
+        if size >= BLOCK_BYTES or end == len(data):
+            words = hash_words(held)
+            hashes.append(words.hashes)
+            counts.append(np.diff(words.firsts))
+            held, size = [], 0
+    return *np.unique(np.concatenate(hashes), return_inverse=True), np.concatenate(counts)
 
 
-def _add_up(key: tuple, lists: pd.DataFrame) -> pd.DataFrame:
+def _lists(block: int, parts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    """Ascending keys with their training counts, by part."""
+    order = np.argsort(parts, kind="stable")
+    used, firsts = np.unique(parts[order], return_index=True)
+    own = np.split(order, firsts)[1:]
+    return pd.DataFrame(
+        {
+            "block": block,
+            "part": used,
+            "keys": [_packed(np.diff(keys[k], prepend=keys.dtype.type(0))) for k in own],
+            "counts": [_packed(counts[k].astype(np.uint32)) for k in own],
+        }
+    )
+
+
+def _word_parts(hashes: np.ndarray, part_bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(63) - np.uint64(part_bits) >> np.uint64(1)).astype(np.int64)
+
+
+def _word_lists(batches: Iterator[pd.DataFrame], part_bits: int) -> Iterator[pd.DataFrame]:
+    for row in (row for batch in batches for row in batch.itertuples()):
+        hashes, numbers, sizes = _distinct_words(_texts(row.data, row.sizes))
+        learned = np.repeat(~np.asarray(row.held_out, dtype=bool), sizes)
+        yield _lists(row.block, _word_parts(hashes, part_bits), hashes, np.bincount(numbers[learned], minlength=len(hashes)))
+
+
+def _gram_lists(batches: Iterator[pd.DataFrame], symbols: np.ndarray, part_bits: int) -> Iterator[pd.DataFrame]:
+    for row in (row for batch in batches for row in batch.itertuples()):
+        grams = distinct_grams(symbols, _texts(row.data, row.sizes))
+        learned = ~np.asarray(row.held_out, dtype=bool)
+        counts = np.add.reduceat(learned[grams.owners], grams.firsts, dtype=np.int64)
+        yield _lists(row.block, gram_parts(grams.grams, part_bits), grams.grams, counts)
+
+
+def _summed(lists: pd.DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of a part, their counts, where each list has them, and where the next lists begin."""
+    keys = [np.cumsum(_unpacked(k, kind), dtype=kind) for k in lists["keys"]]
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([_unpacked(c, np.uint32) for c in lists["counts"]]), minlength=len(distinct))
+    return distinct, counts, at, np.cumsum([len(k) for k in keys])[:-1]
+
+
+def _add_up_words(key: tuple, lists: pd.DataFrame) -> pd.DataFrame:
     """The totals of a part's words, for each block in the order of its own list."""
-    hashes = np.frombuffer(b"".join(lists["hashes"]), dtype=np.uint64)
-    counts = np.frombuffer(b"".join(lists["counts"]), dtype=np.uint32)
-    distinct, at = np.unique(hashes, return_inverse=True)
-    totals = np.bincount(at, counts, minlength=len(distinct)).astype(np.int64)
-    ends = np.cumsum([len(h) // 8 for h in lists["hashes"]])
-    own = [part.tobytes() for part in np.split(totals[at], ends[:-1])]
-    out = pd.DataFrame({"block": lists["block"].to_numpy(), "part": key[0], "totals": own, "kinds": 0, "tokens": 0})
-    out.loc[0, ["kinds", "tokens"]] = int((totals > 0).sum()), int(totals.sum())
+    _, counts, at, cuts = _summed(lists, np.uint64)
+    totals = counts.astype(np.int64)
+    out = pd.DataFrame({"block": lists["block"], "part": key[0], "totals": [_packed(t) for t in np.split(totals[at], cuts)], "kinds": 0, "tokens": 0})
+    out.loc[out.index[0], ["kinds", "tokens"]] = int((totals > 0).sum()), int(totals.sum())
     return out
 
 
 def _add_up_grams(key: tuple, lists: pd.DataFrame, dense: np.ndarray) -> pd.DataFrame:
     """The log10 probabilities of a part's character sequences, for each block in the order of its own list."""
-    grams = [np.cumsum(_unpacked(g, np.int64)) for g in lists["hashes"]]
-    counts = np.concatenate([_unpacked(c, np.uint32) for c in lists["counts"]])
-    distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
-    logs = gram_logs(distinct, np.bincount(at, counts), dense).astype(np.float32)[at]
-    own = [_packed(part) for part in np.split(logs, np.cumsum([len(g) for g in grams])[:-1])]
-    return pd.DataFrame({"block": lists["block"].to_numpy(), "part": key[0], "totals": own, "kinds": 0, "tokens": 0})
+    grams, counts, at, cuts = _summed(lists, np.int64)
+    steps = np.floor(gram_logs(grams, counts, dense) / LOG_STEP).astype(np.int16)
+    return pd.DataFrame({"block": lists["block"], "part": -1 - key[0], "totals": [_packed(s) for s in np.split(steps[at], cuts)]})
 
 
-def _tree_scores(row: pd.Series, totals: pd.DataFrame, tree: Tree, part_bits: int) -> np.ndarray:
-    data, begins = np.frombuffer(zlib.decompress(row["data"]), dtype=np.uint8), np.asarray(row["begins"], dtype=np.int64)
-    grams, numbers, _, order = distinct_grams(tree, data, begins, part_bits)
-    logs = np.empty(len(grams))
-    logs[order] = np.concatenate([_unpacked(t, np.float32) for t in totals.sort_values("part", ascending=False)["totals"]])
-    return text_scores(tree, data, begins, logs[numbers])
+def _returned(totals: pd.DataFrame, parts: np.ndarray, kind: type) -> np.ndarray:
+    """What all parts sent back, in the order of the block's distinct keys."""
+    out = np.empty(len(parts), dtype=kind)
+    out[np.argsort(parts, kind="stable")] = np.concatenate([_unpacked(t, kind) for t in totals["totals"]])
+    return out
 
 
 def _score_block(
     documents: pd.DataFrame, totals: pd.DataFrame, tree: Tree, part_bits: int, tokens: int, kinds: int, ends: int
 ) -> pd.DataFrame:
     row = documents.iloc[0]
+    texts = _texts(row["data"], row["sizes"])
     of_words = totals["part"] >= 0
-    counts = np.frombuffer(b"".join(totals[of_words].sort_values("part")["totals"]), dtype=np.int64)
-    own = counts[np.frombuffer(row["numbers"], dtype=np.uint32)]
-    sizes = np.asarray(row["sizes"], dtype=np.int64)
-    places = np.append(0, np.cumsum(sizes))
-    known = np.append(0, np.cumsum(own > 0))[places]
+    hashes, numbers, sizes = _distinct_words(texts)
+    own = _returned(totals[of_words].sort_values("part"), _word_parts(hashes, part_bits), np.int64)[numbers] if len(hashes) else np.zeros(0)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     logs = np.bincount(owner, np.log10(own + 1.0), minlength=len(sizes)) + np.log10(ends + 1.0)
+    grams = distinct_grams(tree.symbols, texts)
+    steps = _returned(totals[~of_words].sort_values("part", ascending=False), gram_parts(grams.grams, part_bits), np.int16)
     return pd.DataFrame(
         {
             "doc_id": pd.array(row["doc_ids"], dtype="Int64"),
             "held_out": row["held_out"],
             "n_tokens": sizes + 1,
-            "n_known": np.diff(known) + int(ends > 0),
+            "n_known": np.bincount(owner, own > 0, minlength=len(sizes)).astype(np.int64) + int(ends > 0),
             "train_tokens": tokens,
             "base_score": logs - (sizes + 1) * np.log10(tokens + kinds + 1.0),
-            "score": _tree_scores(row, totals[~of_words], tree, part_bits),
+            "score": text_scores(tree.within, texts, grams, steps * LOG_STEP),
         }
     )
 
@@ -189,29 +211,37 @@ def text_likelihood(docs: DataFrame, held_out: Column) -> DataFrame:
     Tokens are the words between ASCII white space, A-Z in lower case, and one
     end per text; n_known of them occur in the train_tokens of the training
     texts. base_score adds the log10 of their add-one frequencies; score is the
-    log10 probability of the text under the suffix tree. Null counts as the empty
-    text, which is just its end. Repeated rows are scored and learned as often."""
+    log10 probability of the text under the suffix tree, each symbol's rounded
+    down to a multiple of LOG_STEP. Null counts as the empty text, which is just
+    its end. Repeated rows are scored and learned as often."""
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")
     )
-    tree = learn_tree(texts.filter(~F.col("held_out")))
-    chars, ends = texts.agg(F.sum(F.char_length("text")), F.count_if(~F.col("held_out"))).first()
-    part_bits = ((chars or 0) // PART_CHARS).bit_length()
-    numbered = stored(texts.mapInPandas(partial(_number_words, tree=tree, part_bits=part_bits), NUMBERED), "numbered-words")
-    lists = numbered.filter(F.col("part").isNotNull()).select("block", "part", "hashes", "counts")
-
-    def add_up(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
-        return _add_up(key, own) if key[0] >= 0 else _add_up_grams(key, own, tree.dense)
-
-    totals = stored(lists.groupBy("part").applyInPandas(add_up, TOTALS), "word-totals")
-    kinds, tokens = totals.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    score = partial(_score_block, tree=tree, part_bits=part_bits, tokens=tokens + ends, kinds=kinds + int(ends > 0), ends=ends)
+    blocks = stored(texts.mapInPandas(_pack, BLOCKS), "packed-texts")
+    learned = F.size(F.filter("held_out", lambda held: ~held))
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
+    chars, ends = blocks.agg(F.coalesce(F.sum(size), F.lit(0)), F.coalesce(F.sum(learned), F.lit(0))).first()
+    part_bits = (chars // PART_CHARS).bit_length()
+    tree = learn_tree(blocks.select("held_out", "sizes", "data"), _training_texts)
+    symbols, dense = tree.symbols, tree.dense
+
+    def add_up_grams(key: tuple, lists: pd.DataFrame) -> pd.DataFrame:
+        return _add_up_grams(key, lists, dense)
+
+    listed = blocks.select("block", "held_out", "sizes", "data")
+    words = listed.mapInPandas(partial(_word_lists, part_bits=part_bits), LISTS).groupBy("part")
+    words = stored(words.applyInPandas(_add_up_words, WORD_TOTALS), "word-totals")
+    grams = listed.mapInPandas(partial(_gram_lists, symbols=symbols, part_bits=part_bits), LISTS).groupBy("part")
+    totals = words.select("block", "part", "totals").unionByName(grams.applyInPandas(add_up_grams, GRAM_TOTALS))
+
+    kinds, tokens = words.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    small = tree._replace(dense=None)
+    score = partial(_score_block, tree=small, part_bits=part_bits, tokens=tokens + ends, kinds=kinds + int(ends > 0), ends=ends)
 
     def score_block(key: tuple, documents: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         return score(documents, own)
 
-    documents = numbered.filter(F.col("part").isNull()).select("block", "doc_ids", "held_out", "sizes", "numbers", "data", "begins")
-    return documents.groupBy("block").cogroup(totals.select("block", "part", "totals").groupBy("block")).applyInPandas(score_block, SCORES)
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(score_block, SCORES)
 
 
 def text_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
