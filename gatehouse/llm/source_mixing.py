@@ -9,6 +9,7 @@ permutations of the source's documents."""
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from gatehouse.sources.warehouse import read_table
 BLOCK_DOCUMENTS = 5000
 # The search cuts the exponent's range into so many pieces, so often.
 PIECES, ROUNDS = 32, 5
+# However even the weights are to be, no source is repeated more often, compared
+# with the commonest one. A tiny source then keeps a smaller weight.
+MOST_REPEATS = 1000
 
 
 def document_tokens(docs: DataFrame) -> DataFrame:
@@ -67,12 +71,23 @@ def find_mixture(
     sources: DataFrame, total: int, evenness: float | None, max_repeats: float | None, budget: int | None
 ) -> dict:
     """The mixture nearest to the natural shares with at least the wanted
-    evenness, or the most even one within the limit on repetition."""
+    evenness, or the most even one within the limit on repetition. Where that
+    evenness takes more than MOST_REPEATS, they are the limit instead."""
 
-    def fits(mix: dict) -> bool:
-        if evenness is not None:
-            return mix["evenness"] >= evenness
-        return (mix["spread"] if budget is None else budget / total * mix["rarest"]) > max_repeats
+    def repeats(mix: dict) -> float:
+        return mix["spread"] if budget is None else budget / total * mix["rarest"]
+
+    if evenness is not None:
+        even = _last_fitting(sources, total, lambda mix: mix["evenness"] >= evenness)[0]
+        if repeats(even) <= MOST_REPEATS:
+            return even
+        max_repeats = MOST_REPEATS
+    return _last_fitting(sources, total, lambda mix: repeats(mix) > max_repeats)[1]
+
+
+def _last_fitting(sources: DataFrame, total: int, fits: Callable[[dict], bool]) -> tuple[dict, dict]:
+    """The mixture of the largest exponent that fits and that of the next
+    exponent. Both are the same at the ends of the range."""
 
     # `fits` holds up to some exponent and for none above it.
     low, high = 0.0, 1.0
@@ -81,9 +96,9 @@ def find_mixture(
         fitting = [k for k, mix in enumerate(mixes) if fits(mix)]
         at = max(fitting, default=-1)
         if at in (-1, PIECES):
-            return mixes[max(at, 0)]
+            return mixes[max(at, 0)], mixes[max(at, 0)]
         low, high = mixes[at]["exponent"], mixes[at + 1]["exponent"]
-    return mixes[at] if evenness is not None else mixes[at + 1]
+    return mixes[at], mixes[at + 1]
 
 
 def mix_sources(
@@ -96,9 +111,9 @@ def mix_sources(
     """One row per draw of a document: (doc_id, source, tokens, pass, place, weight).
 
     Give either `evenness` (the entropy of the weights as a share of its
-    maximum) or `max_repeats` (how often a source may be repeated). `budget` is
-    the number of tokens to draw; by default just enough to use every document
-    at least once. A source draws whole passes over its documents, each in its
+    maximum, as far as MOST_REPEATS allows) or `max_repeats` (how often a source
+    may be repeated). `budget` is the number of tokens to draw; by default just
+    enough to use every document at least once. A source draws whole passes over its documents, each in its
     own order, and a part of a last pass up to its share of the budget, rounded
     up to a document. `place` from 0 to 1 is how far the source has then spent
     its share: in the order of `place`, every stretch has the target weights.

@@ -60,6 +60,13 @@ def test_a_huge_source_keeps_its_last_short_documents(spark, monkeypatch):
     assert sorted(r.doc_id for r in mix_sources(docs).collect()) == list(range(40))
 
 
+def test_a_tiny_source_is_repeated_within_the_limit(spark, monkeypatch):
+    sized = spark.createDataFrame([(1, "huge", 20_000_000_000), (2, "tiny", 1)], "doc_id long, source string, tokens long")
+    monkeypatch.setattr(source_mixing, "document_tokens", lambda docs: docs)
+    drawn = Counter(row.source for row in mix_sources(sized).collect())
+    assert drawn["huge"] == 1 and 900 <= drawn["tiny"] <= source_mixing.MOST_REPEATS
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string, source string"
     rows = [(1, None, "a"), (2, "", None), (None, "x " * 100_000, "a"), (3, "y", "b"), (3, "y", "b")]
