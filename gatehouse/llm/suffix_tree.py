@@ -82,7 +82,9 @@ def _grams(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The gram at each place, with a context of `depth` symbols."""
     out = symbols.astype(np.uint64)
     for back in range(1, depth + 1):
-        out[back:] |= symbols[:-back].astype(np.uint64) << np.uint64(SYMBOL_BITS * (depth + 1 - back))
+        nearer = symbols[:-back].astype(np.uint64)
+        nearer <<= np.uint64(SYMBOL_BITS * (depth + 1 - back))
+        out[back:] |= nearer
     return out
 
 
@@ -99,12 +101,10 @@ def _byte_counts(blocks: Iterator[Texts]) -> Iterator[pd.DataFrame]:
 
 
 def _gram_counts(blocks: Iterator[Texts], symbols: np.ndarray) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(SYMBOLS ** (DENSE_DEPTH + 1), dtype=np.int64)
     for texts in blocks:
-        grams, n = np.unique(_grams(symbols[texts.data], DENSE_DEPTH)[texts.inside()], return_counts=True)
-        counts[grams.astype(np.int64)] += n
-    used = np.flatnonzero(counts)
-    yield pd.DataFrame({"code": used, "n": counts[used]})
+        grams = _grams(symbols[texts.data], DENSE_DEPTH)[texts.inside()].astype(np.uint32)
+        used, n = np.unique(grams, return_counts=True)
+        yield pd.DataFrame({"code": used.astype(np.int64), "n": n})
 
 
 def _gains(own: np.ndarray, shorter: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -153,7 +153,8 @@ def learn_tree(blocks: DataFrame, opened) -> Tree:
 
 def distinct_grams(symbols: np.ndarray, texts: Texts) -> Grams:
     """All grams of the texts, sorted together with the numbers of their texts."""
-    keys = _grams(symbols[texts.data], DEPTH)[texts.inside()] << np.uint64(TEXT_BITS)
+    keys = _grams(symbols[texts.data], DEPTH)[texts.inside()]
+    keys <<= np.uint64(TEXT_BITS)
     keys |= np.repeat(np.arange(len(texts.sizes), dtype=np.uint64), texts.sizes)
     keys.sort()
     owners = (keys & np.uint64((1 << TEXT_BITS) - 1)).astype(np.uint16)

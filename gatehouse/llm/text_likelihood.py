@@ -38,7 +38,7 @@ from gatehouse.sources.warehouse import read_table
 
 # Text that is packed together, and text whose words make one more part. They
 # only set the grain of the work.
-BLOCK_CHARS, PART_CHARS = 8_000_000, 16_000_000
+BLOCK_CHARS, PART_CHARS = 8_000_000, 8_000_000
 BLOCK_TEXTS = 1 << TEXT_BITS
 # Logs of the tree's probabilities are sent back in steps of this size, rounded
 # down, so that the probabilities of all texts never exceed one.
