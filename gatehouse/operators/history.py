@@ -13,23 +13,23 @@ turn them into readiness intervals:
   (silver, date)    running count of done required jobs; ready while it
                     equals the number of required jobs
 
-No pass orders more than one key, one (date, job) or one (silver job, date)
-at a time, and partial sums are taken before each shuffle. A job required by
-many silver jobs contributes only its done/undone flips, which are few, to
-each of them."""
+The rows are shuffled once by date and job, which serves the first two passes,
+and the job's done/undone flips, which are few, once more by silver job and
+date. Where a single job has more calls on a date than one task should order,
+every pass orders ranges of positions instead (`gatehouse.operators.sequences`)."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.dates import deadline_at, midnight_utc
 from gatehouse.operators.audits import distinct_calls
 from gatehouse.operators.completion import KEY, SUCCESS, valid_calls
 from gatehouse.operators.gate import for_each_date, gated_jobs
-from gatehouse.operators.sequences import with_previous, with_running
+from gatehouse.operators.sequences import has_large_groups, with_previous, with_running
 
 # The position of the stored table's state, before every call.
 START = -(2**62)
@@ -37,20 +37,53 @@ HOUR_US = 3_600 * 1_000_000
 # Positions ordered together in one task: a million arrivals, or one day.
 SEQ_RANGE = 1 << 20
 TIME_RANGE = 24 * HOUR_US
+JOB_DATE = ["batch_date", "job_name"]
+# Calls of one instant count in the order they arrived in.
+STATE_ORDER = ["pos", "seq", "success"]
 
 
-def initial_states(stored: DataFrame) -> DataFrame:
-    """The stored table's state per key (success when any of its rows is)."""
-    return stored.groupBy(*KEY).agg(
-        F.max((F.col("status") == F.lit(SUCCESS)).cast("int")).alias("success")
-    ).select(*KEY, F.lit(START).cast("long").alias("pos"), "success")
+def _together(states: DataFrame, width: int) -> tuple[DataFrame, int | None]:
+    """The rows of each date and job in one place, and None for the width, unless
+    some have too many rows for that."""
+    if has_large_groups(states, JOB_DATE):
+        return states, width
+    return states.repartition(*JOB_DATE), None
 
 
-def readiness_changes(states: DataFrame, manifest: DataFrame, width: int) -> DataFrame:
+def _success() -> Column:
+    return (F.col("status") == F.lit(SUCCESS)).cast("int").alias("success")
+
+
+def _initial_states(stored: DataFrame) -> DataFrame:
+    """The stored table's rows; of repeated keys, a success is ordered last and counts."""
+    return stored.select(*KEY, F.lit(START).cast("long").alias("pos"), _success())
+
+
+def states_by_arrival(stored: DataFrame, log: DataFrame) -> tuple[DataFrame, int | None]:
+    """State changes by seq, and the width to order them with. A call that was
+    delivered twice changes nothing the second time."""
+    calls = valid_calls(log).select(*KEY, F.col("seq").alias("pos"), _success())
+    return _together(_initial_states(stored).unionByName(calls), SEQ_RANGE)
+
+
+def states_in_time(stored: DataFrame, log: DataFrame) -> tuple[DataFrame, int | None]:
+    """State changes in time, and the width to order them with: at instant t a
+    key takes the outcome of its highest-seq valid call with completed_at at or
+    before t. A call changes the state only when no earlier-visible call of the
+    key has a higher seq."""
+    calls = valid_calls(log).select(*KEY, F.unix_micros("completed_at").alias("pos"), "seq", _success())
+    first = _initial_states(stored).withColumn("seq", F.lit(START).cast("long"))
+    states, width = _together(first.unionByName(calls), TIME_RANGE)
+    seen = with_running(states, KEY, STATE_ORDER, "seq", "_prev", width, how="max", inclusive=False)
+    return seen.where(F.col("_prev").isNull() | (F.col("seq") >= F.col("_prev"))).drop("_prev"), width
+
+
+def readiness_changes(states: DataFrame, manifest: DataFrame, width: int | None) -> DataFrame:
     """(silver_job, batch_date, pos, ready) at every position where a gated
-    silver job's readiness on a date flips. `width` is the range of positions
-    ordered together in one task (see `gatehouse.operators.sequences`)."""
-    keyed = with_previous(states, KEY, ["pos"], ["success"], width)
+    silver job's readiness on a date flips. `states` and `width` come from
+    `states_by_arrival` or `states_in_time`."""
+    order = [c for c in STATE_ORDER if c in states.columns]
+    keyed = with_previous(states, KEY, order, ["success"], width)
     key_flips = (
         keyed.withColumn("d", F.col("success") - F.coalesce("prev_success", F.lit(0)))
         .where(F.col("d") != 0)
@@ -62,9 +95,11 @@ def readiness_changes(states: DataFrame, manifest: DataFrame, width: int) -> Dat
         "jd", (F.col("n") > 0).cast("int") - (F.col("n") - F.col("d") > 0).cast("int")
     ).where(F.col("jd") != 0)
     edges = gated_jobs(manifest).select("silver_job", "n_required", F.explode("requires").alias("job_name"))
+    pairs = job_flips.select(*JOB_DATE, "pos", "jd").join(edges, "job_name")
+    if width is None:
+        pairs = pairs.repartition("silver_job", "batch_date")
     per_pair = (
-        job_flips.join(edges, "job_name")
-        .groupBy("silver_job", "n_required", "batch_date", "pos")
+        pairs.groupBy("silver_job", "n_required", "batch_date", "pos")
         .agg(F.sum("jd").alias("jd"))
     )
     counted = with_running(per_pair, ["silver_job", "batch_date"], ["pos"], "jd", "n_done", width)
@@ -77,7 +112,7 @@ def readiness_changes(states: DataFrame, manifest: DataFrame, width: int) -> Dat
     )
 
 
-def ready_intervals(changes: DataFrame, width: int) -> DataFrame:
+def ready_intervals(changes: DataFrame, width: int | None) -> DataFrame:
     """(silver_job, batch_date, start, end) for every stretch of readiness;
     `end` is null while it lasts."""
     flipped = changes.withColumn("_rev", -F.col("pos"))
@@ -93,16 +128,14 @@ def sla_attainment(stored: DataFrame, log: DataFrame, manifest: DataFrame, dates
     stored table alone sufficed, null if never), that call's completed_at,
     the deadline and whether readiness came in time. `dates` are the
     distinct business dates of the valid calls."""
-    calls = distinct_calls(log)
-    changes = calls.select(*KEY, F.col("seq").alias("pos"), (F.col("status") == F.lit(SUCCESS)).cast("int").alias("success"))
-    states = initial_states(stored).unionByName(changes)
+    states, width = states_by_arrival(stored, log)
     first_ready = (
-        readiness_changes(states, manifest, SEQ_RANGE).where(F.col("ready"))
+        readiness_changes(states, manifest, width).where(F.col("ready"))
         .groupBy("silver_job", "batch_date").agg(F.min("pos").alias("pos"))
         .select("silver_job", "batch_date", F.when(F.col("pos") == START, F.lit(0)).otherwise(F.col("pos")).alias("ready_seq"))
     )
     timed = first_ready.join(
-        calls.select(F.col("seq").alias("ready_seq"), F.col("completed_at").alias("ready_at")), "ready_seq", "left"
+        distinct_calls(log).select(F.col("seq").alias("ready_seq"), F.col("completed_at").alias("ready_at")), "ready_seq", "left"
     )
     pairs = for_each_date(gated_jobs(manifest).select("silver_job", "sla_hour_jst", "sla_minute_jst"), dates)
     out = pairs.join(timed, ["silver_job", "batch_date"], "left")
@@ -123,8 +156,8 @@ def missed_deadlines(
     calls made until then, and that wasn't released by then either."""
     pairs = for_each_date(gated_jobs(manifest).select("silver_job", "sla_hour_jst", "sla_minute_jst"), dates)
     pairs = pairs.select("silver_job", "batch_date", deadline_at("batch_date", "sla_hour_jst", "sla_minute_jst").alias("deadline"))
-    states = initial_states(stored).unionByName(effective_changes(log))
-    ready = ready_intervals(readiness_changes(states, manifest, TIME_RANGE), TIME_RANGE)
+    states, width = states_in_time(stored, log)
+    ready = ready_intervals(readiness_changes(states, manifest, width), width)
     at = F.unix_micros("deadline")
     met = pairs.join(ready, ["silver_job", "batch_date"]).where(
         (F.col("start") <= at) & (F.col("end").isNull() | (F.col("end") > at))
@@ -136,19 +169,6 @@ def missed_deadlines(
     return pairs.join(met.select(*key).unionByName(released.select(*key)).distinct(), key, "left_anti")
 
 
-def effective_changes(log: DataFrame) -> DataFrame:
-    """State changes in time: at instant t a key takes the outcome of its
-    highest-seq valid call with completed_at at or before t. A call changes
-    the state only when its seq is higher than every earlier-visible call of
-    the key."""
-    calls = valid_calls(log).select(*KEY, "seq", "status", F.unix_micros("completed_at").alias("t")).dropDuplicates(["seq"])
-    seen = with_running(calls, KEY, ["t", "seq"], "seq", "_prev", TIME_RANGE, how="max", inclusive=False)
-    newest = seen.where(F.col("_prev").isNull() | (F.col("seq") > F.col("_prev")))
-    return newest.groupBy(*KEY, "t").agg(F.max(F.struct("seq", "status")).alias("_c")).select(
-        *KEY, F.col("t").alias("pos"), (F.col("_c.status") == F.lit(SUCCESS)).cast("int").alias("success")
-    )
-
-
 def _ceil_hour(us):
     return F.ceil(us / F.lit(HOUR_US)).cast("long") * F.lit(HOUR_US)
 
@@ -168,8 +188,8 @@ def gate_history_replay(
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     lo_us = (first_cut - epoch) // dt.timedelta(microseconds=1)
     hi_us = (last_cut - epoch) // dt.timedelta(microseconds=1)
-    states = initial_states(stored).unionByName(effective_changes(log))
-    intervals = ready_intervals(readiness_changes(states, manifest, TIME_RANGE), TIME_RANGE)
+    states, width = states_in_time(stored, log)
+    intervals = ready_intervals(readiness_changes(states, manifest, width), width)
     visible = (
         valid_calls(log).groupBy("batch_date").agg(F.min(F.unix_micros("completed_at")).alias("seen"))
         .unionByName(stored.select("batch_date").distinct().select("batch_date", F.lit(START).cast("long").alias("seen")))

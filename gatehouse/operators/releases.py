@@ -84,8 +84,8 @@ def premature_releases(
         F.col("job_name").alias("silver_job"), F.array("job_name").alias("requires"),
         F.lit(None).cast("int").alias("sla_hour_jst"), F.lit(None).cast("int").alias("sla_minute_jst"),
     )
-    states = history.initial_states(stored).unionByName(history.effective_changes(log))
-    spans = history.ready_intervals(history.readiness_changes(states, jobs, history.TIME_RANGE), history.TIME_RANGE)
+    states, width = history.states_in_time(stored, log)
+    spans = history.ready_intervals(history.readiness_changes(states, jobs, width), width)
     spans = spans.withColumnRenamed("silver_job", "job_name")
     at = F.unix_micros("released_at")
     inside = (F.col("start") <= at) & (F.col("end").isNull() | (F.col("end") > at))

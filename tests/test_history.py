@@ -129,3 +129,15 @@ def test_gate_history_replay_matches_reference_sql(spark, folder):
 
     data = sf_dir(folder)
     assert_same(history_jobs.gate_history_replay(spark, data), duck(data), GATE_HISTORY_REPLAY_SQL)
+
+
+# At most so many scans of the completion log, which every pass once repeated.
+LOG_SCANS = {
+    history_jobs.gate_history_replay: 2,
+}
+
+
+@pytest.mark.parametrize("job", LOG_SCANS)
+def test_passes_share_their_scans_of_the_log(spark, job):
+    plan = job(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("Relation [seq#") <= LOG_SCANS[job]

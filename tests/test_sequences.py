@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from gatehouse.operators import history
+from gatehouse.operators import history, sequences
 from gatehouse.operators.sequences import with_previous, with_running
 from tests import test_history
 
@@ -18,7 +18,7 @@ def series(spark):
     return rows, spark.createDataFrame(rows, "g string, pos long, v int")
 
 
-@pytest.mark.parametrize("width", [1, 7, 100, 10_000])
+@pytest.mark.parametrize("width", [1, 7, 100, 10_000, None])
 def test_previous_and_running_match_a_scan(spark, series, width):
     rows, df = series
     prev = {(r.g, r.pos): r.prev_v for r in with_previous(df, ["g"], ["pos"], ["v"], width).collect()}
@@ -35,6 +35,7 @@ def test_previous_and_running_match_a_scan(spark, series, width):
 
 
 def test_history_with_tiny_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "LARGE_GROUP", 0)
     monkeypatch.setattr(history, "SEQ_RANGE", 5)
     monkeypatch.setattr(history, "TIME_RANGE", 600 * 1_000_000)
     test_history.test_sla_attainment_matches_replay(spark, "sf0.001")
