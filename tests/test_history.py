@@ -134,6 +134,7 @@ def test_gate_history_replay_matches_reference_sql(spark, folder):
 # At most so many scans of the completion log, which every pass once repeated.
 LOG_SCANS = {
     history_jobs.gate_history_replay: 2,
+    history_jobs.premature_releases: 2,
 }
 
 
