@@ -135,6 +135,7 @@ def test_gate_history_replay_matches_reference_sql(spark, folder):
 LOG_SCANS = {
     history_jobs.gate_history_replay: 2,
     history_jobs.premature_releases: 2,
+    history_jobs.critical_upstreams: 3,
 }
 
 
