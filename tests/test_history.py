@@ -136,6 +136,7 @@ LOG_SCANS = {
     history_jobs.gate_history_replay: 2,
     history_jobs.premature_releases: 2,
     history_jobs.critical_upstreams: 3,
+    history_jobs.batch_timeline: 2,
 }
 
 
