@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from gatehouse.operators.completion_sql import VALID_CALLS
-from gatehouse.plans import history_jobs
+from gatehouse.plans import forecast_jobs, history_jobs
 from tests.compare import duck, norm
 from tests.conftest import sf_dir
 
@@ -137,6 +137,7 @@ LOG_SCANS = {
     history_jobs.premature_releases: 2,
     history_jobs.critical_upstreams: 3,
     history_jobs.batch_timeline: 2,
+    forecast_jobs.breach_risk_scores: 4,
 }
 
 
