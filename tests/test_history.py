@@ -138,6 +138,7 @@ LOG_SCANS = {
     history_jobs.critical_upstreams: 3,
     history_jobs.batch_timeline: 2,
     forecast_jobs.breach_risk_scores: 4,
+    history_jobs.sla_attainment: 2,
 }
 
 
