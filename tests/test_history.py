@@ -5,8 +5,10 @@ from collections import defaultdict
 
 import pytest
 
+from gatehouse.operators import history
 from gatehouse.operators.completion_sql import VALID_CALLS
 from gatehouse.plans import forecast_jobs, history_jobs
+from gatehouse.plans.inputs import LoadAuditInputs
 from tests.compare import duck, norm
 from tests.conftest import sf_dir
 
@@ -146,3 +148,9 @@ LOG_SCANS = {
 def test_passes_share_their_scans_of_the_log(spark, job):
     plan = job(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.count("Relation [seq#") <= LOG_SCANS[job]
+
+
+def test_deadlines_share_their_scans_of_the_log(spark):
+    i = LoadAuditInputs(spark, sf_dir("sf0.001"))
+    missed = history.missed_deadlines(i.stored, i.log, i.manifest, i.ledger, [dt.date(2026, 8, 10)])
+    assert missed._jdf.queryExecution().optimizedPlan().toString().count("Relation [seq#") == 1
