@@ -1,14 +1,15 @@
 """Remove lines that were seen before, alone or only in runs, found by winnowing.
 
-Of every few consecutive lines the one with the smallest hash is the
-fingerprint, so two documents that share a run of lines share a fingerprint.
-Only where fingerprints repeat are the runs around them compared. Each match
-grows both ways as long as the lines agree with some earlier place, and its
-later copy is deleted. In runs of one line, every line is its own fingerprint."""
+Of every few consecutive runs of lines the one with the smallest hash is a
+fingerprint, so two documents that share a longer passage share a fingerprint.
+Where a fingerprint was seen before, the match grows both ways as long as the
+lines agree with the earlier place. A passage has its next fingerprint within
+reach, so matches cover it whole. What no match covers, such as a single repeated
+line between new ones, is then compared run by run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.tables import stored
@@ -16,6 +17,8 @@ from gatehouse.sources.warehouse import read_table
 
 # The shortest run of lines that counts as repeated. With one, no repeated line stays.
 RUN_LINES = 1
+# One of so many consecutive runs is a fingerprint. Matches grow by less each way.
+WINDOW_RUNS = 4
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
@@ -36,45 +39,86 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_runs(lines: DataFrame, run_lines: int) -> DataFrame:
-    """(doc_id, start): the runs of `run_lines` lines that also begin at an
-    earlier place, by doc_id, then line.
+def run_hashes(lines: DataFrame, run_lines: int) -> DataFrame:
+    """(doc_id, runs): the hash of every `run_lines` consecutive lines of a document."""
+    starts = F.sequence(F.lit(1), F.size("hashes") - run_lines + 1)
+    runs = F.transform(starts, lambda start: F.xxhash64(F.slice("hashes", start, run_lines)))
+    return lines.filter(F.size("hashes") >= run_lines).select("doc_id", runs.alias("runs"))
+
 
-    Places of a fingerprint and of a run are reduced to the first and last
-    before the shuffle, so a passage in a third of all documents makes no pairs."""
+def fingerprints(runs: DataFrame) -> DataFrame:
+    """(doc_id, start, run, before, after): the fingerprints of each document and
+    the runs on both sides, nearest first."""
+    reach = WINDOW_RUNS - 1
 
-    def run(start):
-        part = F.slice("hashes", start + 1, run_lines)
+    def least(window):
+        part = F.slice("runs", window + 1, WINDOW_RUNS)
+        return (window + F.array_position(part, F.array_min(part)) - 1).cast("int")
+
+    def described(start):
         return F.struct(
             start.alias("start"),
-            F.xxhash64(part).alias("run"),
-            F.array_min(part).alias("mark"),
-            (start + F.array_position(part, F.array_min(part))).alias("marked"),
+            F.get("runs", start).alias("run"),
+            F.reverse(F.slice("runs", F.greatest(start - reach, F.lit(0)) + 1, F.least(start, F.lit(reach)))).alias("before"),
+            F.slice("runs", start + 2, reach).alias("after"),
         )
 
-    starts = F.sequence(F.lit(0), F.size("hashes") - run_lines)
-    runs = (
-        lines.filter(F.size("hashes") >= run_lines)
-        .select("doc_id", F.explode(F.transform(starts, run)).alias("r"))
-        .select("doc_id", "r.*")
-    )
-    if run_lines == 1:
-        matched = runs.select("doc_id", "start", F.col("mark").alias("run"))
-    else:
-        place = F.struct("doc_id", "marked")
-        shared = (
-            runs.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-            .filter(F.col("first") != F.col("last"))
-            .select("mark")
-        )
-        matched = stored(runs.join(shared, "mark", "left_semi").select("doc_id", "start", "run"), "matched-runs")
-    begin = F.struct("doc_id", "start")
+    windows = F.sequence(F.lit(0), F.greatest(F.size("runs") - WINDOW_RUNS, F.lit(0)))
+    chosen = F.array_distinct(F.transform(windows, least))
+    return runs.select("doc_id", F.explode(F.transform(chosen, described)).alias("f")).select("doc_id", "f.*")
+
+
+def _seen_before(places: DataFrame, label: str, *more: str) -> DataFrame:
+    """The places whose run has an earlier one, by doc_id, then line, with the
+    `first` and its columns `more`.
+
+    Places are reduced to the first and last before the shuffle, so a passage in a
+    third of all documents makes no pairs. The result is stored, which lets the
+    join split the places of a very common run over several tasks."""
+    place = F.struct("doc_id", "start")
     first = (
-        matched.groupBy("run").agg(F.min(begin).alias("first"), F.max(begin).alias("last"))
-        .filter(F.col("first") != F.col("last"))
+        places.groupBy("run").agg(F.min(F.struct("doc_id", "start", *more)).alias("first"), F.max(place).alias("last"))
+        .filter((F.col("first.doc_id") != F.col("last.doc_id")) | (F.col("first.start") != F.col("last.start")))
         .select("run", "first")
     )
-    return matched.join(first, "run").filter(begin > F.col("first")).select("doc_id", "start")
+    return places.join(stored(first, label), "run").filter(place > F.struct("first.doc_id", "first.start"))
+
+
+def _agreeing(own: str, other: str) -> Column:
+    """How many runs agree before the first that doesn't."""
+    same = F.zip_with(own, other, lambda a, b: a.eqNullSafe(b))
+    differs = F.array_position(same, F.lit(False)).cast("int")
+    return F.when(differs == 0, F.size(same)).otherwise(differs - 1)
+
+
+def matched_runs(runs: DataFrame) -> DataFrame:
+    """(doc_id, starts): the runs in matches around fingerprints that were seen before."""
+    seen = _seen_before(fingerprints(runs), "first-fingerprints", "before", "after")
+    match = F.sequence(
+        F.col("start") - _agreeing("before", "first.before"), F.col("start") + _agreeing("after", "first.after")
+    )
+    return seen.select("doc_id", match.alias("match")).groupBy("doc_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("match"))).alias("starts")
+    )
+
+
+def repeated_runs(lines: DataFrame, run_lines: int) -> DataFrame:
+    """(doc_id, start): the runs of `run_lines` lines that also begin at an
+    earlier place, by doc_id, then line.
+
+    The first place of a run is in no match, so the runs that are left over are
+    compared among themselves."""
+    runs = run_hashes(lines, run_lines)
+    matched = stored(matched_runs(runs), "matched-runs")
+    every = F.sequence(F.lit(0), F.size("runs") - 1)
+    left = F.when(F.col("starts").isNull(), every).otherwise(F.array_except(every, "starts"))
+    rest = (
+        runs.join(matched, "doc_id", "left")
+        .select("doc_id", F.explode(F.transform(left, lambda at: F.struct(at.alias("start"), F.get("runs", at).alias("run")))).alias("r"))
+        .select("doc_id", "r.*")
+    )
+    single = _seen_before(rest, "first-runs").select("doc_id", "start")
+    return matched.select("doc_id", F.explode("starts").alias("start")).unionByName(single)
 
 
 def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from gatehouse.llm.line_dedup import remove_repeated_lines
+from gatehouse.llm.line_dedup import line_hashes, matched_runs, remove_repeated_lines, run_hashes
 from tests.llm.helpers import by_id, documents
 
 
@@ -55,3 +55,13 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.text, r.n_removed) for r in remove_repeated_lines(docs).collect())
     assert got == [(0, "a\nb\nc", 0), (1, "a\nb\nc", 0), (1, "a\nb\nc", 0), (2, "", 3)]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_passages_are_found_from_fingerprints_and_single_lines_after(spark):
+    passage = "\n".join("abcdefghijkl")
+    texts = {1: f"one\n{passage}\nmenu\ntwo", 2: f"three\nfour\n{passage}\nfive", 3: "six\nseven\neight\nmenu\nnine"}
+    docs = documents(spark, texts)
+    found = by_id(matched_runs(run_hashes(line_hashes(docs), 1)))
+    assert sorted(found[2].starts) == list(range(2, 14)) and 1 not in found
+    got = by_id(remove_repeated_lines(docs))
+    assert (got[2].text, got[3].text) == ("three\nfour\nfive", "six\nseven\neight\nnine")
