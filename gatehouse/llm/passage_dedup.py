@@ -113,6 +113,8 @@ def _stretches(batches: Iterator[pd.DataFrame], sketch: np.ndarray) -> Iterator[
             begins = np.flatnonzero(np.diff(at, prepend=-1))
             ends = np.append(begins[1:], len(at))
             keep = _seem_repeated(grams[at[begins]], sketch)
+            if not keep.any():
+                continue
             begins, ends = begins[keep], ends[keep]
             windows = hash_runs(words.hashes, WINDOW_WORDS).view(np.int64)
             doc = np.searchsorted(words.firsts, starts[begins], side="right") - 1

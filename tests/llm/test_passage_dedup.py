@@ -94,3 +94,9 @@ def test_words_are_hashed_by_their_bytes():
             for word, h in zip(data.split(), own, strict=True):
                 assert seen.setdefault(word, h) == h
     assert len(np.unique(list(seen.values()))) == len(seen) == 5
+
+
+def test_texts_that_repeat_nothing(spark):
+    texts = {k: " ".join(f"w{k}x{n}" for n in range(80)) for k in range(3)}
+    got = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert {k: (r.text, r.n_removed) for k, r in got.items()} == {k: (t, 0) for k, t in texts.items()}
