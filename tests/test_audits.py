@@ -58,3 +58,9 @@ def test_duplicate_calls_compare_whole_rows(spark):
     from gatehouse.operators.audits import duplicate_calls
 
     assert sorted(tuple(r) for r in duplicate_calls(log).collect()) == [(1, 2, True), (2, 2, False)]
+
+
+def test_daily_summary_carries_only_what_it_counts(spark):
+    plan = audit_jobs.daily_ingest_summary(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    work = [line for line in plan.splitlines() if "Relation [" not in line]
+    assert work and not any("run_id" in line or "source_version" in line for line in work)
