@@ -78,20 +78,12 @@ def premature_releases(
 
     When each bronze job was successful follows from the calls in time order; an
     input that succeeded before the release and failed afterwards wasn't missing."""
-    batches = _inputs(_batches(ledger, manifest), manifest)
-    # A job that requires itself is ready exactly while one of its tables is successful.
-    jobs = batches.select("job_name").distinct().select(
-        F.col("job_name").alias("silver_job"), F.array("job_name").alias("requires"),
-        F.lit(None).cast("int").alias("sla_hour_jst"), F.lit(None).cast("int").alias("sla_minute_jst"),
-    )
+    inputs = _inputs(_batches(ledger, manifest), manifest).withColumn("at", F.unix_micros("released_at"))
     states, width = history.states_in_time(stored, log)
-    spans = history.ready_intervals(history.readiness_changes(states, jobs, width), width)
-    spans = spans.withColumnRenamed("silver_job", "job_name")
-    at = F.unix_micros("released_at")
-    inside = (F.col("start") <= at) & (F.col("end").isNull() | (F.col("end") > at))
-    done = batches.join(spans, ["batch_date", "job_name"]).where(inside).select(*PAIR, "job_name")
+    found = history.next_done(inputs, history.done_spans(states, width), width)
+    missing = found.where(F.col("start").isNull() | (F.col("start") > F.col("at")))
     now_done = completion.where(F.col("status") == SUCCESS).select("batch_date", "job_name", F.lit(True).alias("done_now")).distinct()
-    missing = batches.join(done, [*PAIR, "job_name"], "left_anti").join(now_done, ["batch_date", "job_name"], "left")
+    missing = missing.join(now_done, ["batch_date", "job_name"], "left")
     return missing.groupBy(*PAIR, "released_at").agg(
         _names(F.lit(True)).alias("missing"), _names(F.col("done_now").isNull()).alias("still_missing")
     )

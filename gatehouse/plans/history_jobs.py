@@ -72,4 +72,4 @@ def silver_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def premature_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches that were released before all their inputs had succeeded."""
     i = LoadAuditInputs(spark, data_dir)
-    return releases.premature_releases(i.ledger, i.manifest, i.stored, i.log, i.completion())
+    return releases.premature_releases(i.ledger, i.manifest, i.stored, i.log, i.completion(values=["status"]))

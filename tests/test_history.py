@@ -154,3 +154,36 @@ def test_deadlines_share_their_scans_of_the_log(spark):
     i = LoadAuditInputs(spark, sf_dir("sf0.001"))
     missed = history.missed_deadlines(i.stored, i.log, i.manifest, i.ledger, [dt.date(2026, 8, 10)])
     assert missed._jdf.queryExecution().optimizedPlan().toString().count("Relation [seq#") == 1
+
+
+SPANS = "batch_date date, job_name string, start long, end long"
+DAY = dt.date(2026, 9, 1)
+
+
+@pytest.mark.parametrize("width", [None, 7])
+def test_next_span_of_a_job_that_comes_and_goes(spark, width):
+    spans = spark.createDataFrame([(DAY, "a", 10 * i, 10 * i + 5) for i in range(3)] + [(DAY, "b", 4, history.FOREVER)], SPANS)
+    points = spark.createDataFrame([(DAY, job, at) for job in "abc" for at in (-3, 0, 4, 5, 20, 25)], "batch_date date, job_name string, at long")
+    got = {(r.job_name, r.at): r.start for r in history.next_done(points, spans, width).collect()}
+    a = {-3: 0, 0: 0, 4: 0, 5: 10, 20: 20, 25: None}
+    assert got == {("a", at): start for at, start in a.items()} | {("b", at): 4 for at in a} | {("c", at): None for at in a}
+
+
+@pytest.mark.parametrize("rounds", [0, 2, 8])
+def test_first_ready_when_inputs_come_and_go(spark, monkeypatch, rounds):
+    monkeypatch.setattr(history, "ROUNDS", rounds)
+    spans = {
+        "a": [(i, i + 2) for i in range(0, 40, 4)],
+        "b": [(i + 2, i + 4) for i in range(0, 32, 4)] + [(35, history.FOREVER)],
+        "c": [(history.START, 3), (9, 12)],
+    }
+    needs = {"s_a": "a", "s_ab": "ab", "s_ac": "ac", "s_bc": "bc", "s_abc": "abc", "s_ad": "ad"}
+    manifest = spark.createDataFrame([(s, list(jobs), None, None) for s, jobs in needs.items()], "silver_job string, requires array<string>, sla_hour_jst int, sla_minute_jst int")
+    rows = spark.createDataFrame([(DAY, job, *span) for job, own in spans.items() for span in own], SPANS)
+    expected = {}
+    for silver, jobs in needs.items():
+        for pos in range(50):
+            if all(any(start <= pos < end for start, end in spans.get(job, [])) for job in jobs):
+                expected[silver] = pos
+                break
+    assert {r.silver_job: r.pos for r in history.first_ready(rows, manifest, None).collect()} == expected
