@@ -1,7 +1,7 @@
 """Uploaded CSV and JSON files whose columns nobody declared.
 
 Column names and types come from the files. Bodies are parsed by a small Python
-helper on Arrow batches; what a column holds is then summed up per file by
+helper, a hundred at a time; what a column holds is then summed up per file by
 built-in expressions, so types are settled without looking at a record twice.
 
 CSV values are text as written. JSON values are kept as JSON text until the
@@ -12,11 +12,9 @@ from __future__ import annotations
 import json
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, VariantType
 
 from gatehouse.sources import landing
@@ -80,14 +78,10 @@ def parse_upload(kind: str, body: str) -> tuple[str | None, list[str], list[list
     return None, names, [[_json_text(r.get(name)) for name in names] for r in records]
 
 
-# Shipped by value, so executors need only pandas and pyarrow, not this package.
+# Shipped by value, so executors don't need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _parse_batch(kinds: pd.Series, bodies: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([parse_upload(*pair) for pair in zip(kinds, bodies, strict=True)], columns=["problem", "names", "records"])
-
-
 def read_undeclared(files: DataFrame) -> DataFrame:
     """(file_id, path, batch_date, format, problem, names, records) of the latest
     upload of each path. Uploads with a problem are to be quarantined whole:
@@ -95,7 +89,7 @@ def read_undeclared(files: DataFrame) -> DataFrame:
     empty or occurs twice, case ignored."""
     chosen = landing.latest_uploads(files).withColumn("format", landing.suffix(F.col("path")))
     known = F.col("format").isin("csv", "json")
-    parse = pandas_udf(_parse_batch, PARSED).asNondeterministic()
+    parse = F.udf(parse_upload, PARSED, useArrow=False).asNondeterministic()
     columns = ["file_id", "path", landing.upload_date(F.col("path")).alias("batch_date"), "format"]
     parsed = chosen.where(known).select(*columns, parse("format", "body").alias("parsed")).select(
         "file_id", "path", "batch_date", "format", "parsed.*"
