@@ -28,14 +28,16 @@ from gatehouse.operators.completion import (
     KEY,
     LEDGER_COLUMNS,
     LEDGER_SCHEMA,
-    latest_completions,
+    dealt_by_date,
+    last_calls,
     rebuild_completions,
     replace_rows,
+    valid_calls,
 )
 from gatehouse.operators.gate import date_list
 from gatehouse.sources.files import path_exists
 from gatehouse.sources.versions import VersionedTables, date_folder
-from gatehouse.sources.warehouse import frozen
+from gatehouse.sources.warehouse import stored_rows
 
 APPLIED_SCHEMA = "batch_date date, job_name string, table_name string, applied_seq bigint"
 HISTORY_SCHEMA = "version bigint, batch_date date, n_rows bigint, n_inserted bigint, n_updated bigint"
@@ -100,24 +102,26 @@ class ControlStore:
         their business dates are rewritten. Returns the new contents of those dates."""
         with self.writer():
             touched = date_list(rows.select("batch_date").distinct())
-            written = self.tables.write("completion", self._with_stored(rows, touched)) if touched else {}
+            written = self.tables.write("completion", self._with_stored(rows, touched), dealt=True) if touched else {}
             if written:
                 self.tables.publish({"completion": self.tables.contents().get("completion", {}) | written})
         return self.tables.read("completion", COMPLETION_SCHEMA, only=written)
 
     def _new_calls(self, log: DataFrame) -> DataFrame:
         """The last valid call per key, unless it or a later one was applied before."""
-        last = latest_completions(log).join(self.applied(), KEY, "left")
-        return frozen(last.where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))))
+        applied = self.applied().where(F.col("batch_date").isin(date_list(valid_calls(log))))
+        last = last_calls(log).join(applied, KEY, "left")
+        return stored_rows(last.where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))))
 
     def _write_calls(self, new: DataFrame, touched: list[dt.date]) -> dict[str, dict[str, list[str]]]:
         """Write the touched dates of both tables that calls change."""
         marks = self.applied().where(F.col("batch_date").isin(touched)).unionByName(
             new.select(*KEY, F.col("seq").alias("applied_seq"))
         )
+        last_marks = dealt_by_date(marks).groupBy("part", *KEY).agg(F.max("applied_seq").alias("applied_seq"))
         return {
-            "completion": self.tables.write("completion", self._with_stored(new, touched)),
-            "applied": self.tables.write("applied", marks.groupBy(*KEY).agg(F.max("applied_seq").alias("applied_seq"))),
+            "completion": self.tables.write("completion", self._with_stored(new, touched), dealt=True),
+            "applied": self.tables.write("applied", last_marks.drop("part"), dealt=True),
         }
 
     def apply_calls(self, log: DataFrame) -> DataFrame:

@@ -72,11 +72,12 @@ class VersionedTables:
             return empty
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*empty.columns)
 
-    def write(self, table: str, rows: DataFrame) -> dict[str, list[str]]:
-        """Write rows that no version holds yet; returns their folders by date."""
+    def write(self, table: str, rows: DataFrame, dealt: bool = False) -> dict[str, list[str]]:
+        """Write rows that no version holds yet; returns their folders by date.
+        Rows that are `dealt` over tasks by date already aren't shuffled again."""
         write = f"write=w{uuid.uuid4().hex}"
         folder = f"{self.root}/{table}/{write}"
-        by_date(rows).write.partitionBy("batch_date").parquet(folder)
+        (rows if dealt else by_date(rows)).write.partitionBy("batch_date").parquet(folder)
         return {name: [write] for name in self.files.names(folder) if name.startswith("batch_date=")}
 
     def replace_dates(self, table: str, rows: DataFrame, dates: list[dt.date | None]) -> dict[str, list[str]]:

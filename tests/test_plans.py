@@ -2,13 +2,16 @@
 runs in the gate, no nested-loop joins, and the number of Spark jobs does
 not grow with the manifest."""
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
 
 from gatehouse.operators import gate
+from gatehouse.operators.completion import COMPLETION_SCHEMA, last_calls, replace_rows
 from gatehouse.plans import gate_jobs, table_jobs
 from gatehouse.plans.inputs import LoadAuditInputs
+from gatehouse.streaming.sources import LOG_SCHEMA
 from tests.conftest import sf_dir
 
 
@@ -60,3 +63,19 @@ def test_gate_job_count_does_not_grow_with_the_manifest(spark):
         return go
 
     assert _jobs_for(spark, run(wide)) == _jobs_for(spark, run(small))
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_applying_calls_shuffles_them_and_the_table_once(spark):
+    day = dt.date(2026, 9, 1)
+    log = spark.createDataFrame([(n, "2026-09-01", "a", "t", status, None, None, None, None) for n, status in enumerate(["failed", "success"])], LOG_SCHEMA)
+    stored = spark.createDataFrame([(day, job, table, "old", None, None, None, None) for job, table in [("a", "t"), ("a", "t"), ("a", None), ("b", "t")]], COMPLETION_SCHEMA)
+    last = last_calls(log)
+    assert _shuffles(last) == 1
+    new = replace_rows(stored, spark.createDataFrame(last.drop("seq").collect(), COMPLETION_SCHEMA))
+    assert _shuffles(new) == 1
+    got = {(r.job_name, r.table_name, r.status) for r in new.collect()}
+    assert got == {("a", "t", "success"), ("a", None, "old"), ("b", "t", "old")}
